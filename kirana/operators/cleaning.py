@@ -235,3 +235,119 @@ def derive_amounts(raw: DataFrame) -> DataFrame:
     return base.select("transaction_id", "src_row",
                        discount_column(base).alias("discount_percent"),
                        amount_column(base).cast("double").alias("final_amount_inr"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL for each single-step cleaner, written as the final SELECT over
+# the shared cleaning steps (``CLEAN_STEPS_SQL`` in kirana.plans.clean).
+
+_TITLE_SQL = (r"regexp_replace(array_to_string(list_transform(regexp_extract_all({c}, '(\pL+|\PL+)'), "
+              r"lambda x: upper(x[1]) || lower(x[2:])), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')")
+
+CLEAN_DATES_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.order_date AS raw_order_date,
+  coalesce(p._date, f.modal_date) AS order_date,
+  CASE WHEN p.order_date IS NULL THEN 'null'
+       WHEN p._rule = 1 THEN CASE WHEN p._date IS NULL THEN 'invalid' ELSE 'dmy_slash' END
+       WHEN p._rule = 2 THEN CASE WHEN p._date IS NULL THEN 'invalid' ELSE 'dmy_dash' END
+       WHEN p._date IS NOT NULL THEN 'iso' ELSE 'invalid' END AS status
+FROM p CROSS JOIN fills f
+"""
+
+CLEAN_PRICES_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.original_price_inr AS raw_price,
+  coalesce(p._price, f.price_median) AS price,
+  CASE WHEN p._price IS NULL THEN 'text_fallback'
+       WHEN contains(p.original_price_inr, '₹') OR contains(p.original_price_inr, ',') THEN 'symbol_stripped'
+       ELSE 'numeric' END AS status
+FROM p CROSS JOIN fills f
+"""
+
+CLEAN_RATINGS_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.product_rating AS raw_rating,
+  round_even(least(greatest(coalesce(p._rating, f.rating_median), 1.0), 5.0) * 10, 0) / 10 AS product_rating,
+  CASE WHEN p.product_rating IS NULL THEN 'null'
+       WHEN regexp_matches(p._rs, '^[0-9]+(\.[0-9]+)?\s*star') THEN 'stars_format'
+       WHEN regexp_full_match(p._rs, '[0-9]+(\.[0-9]+)?\s*/\s*5(\.0)?') THEN 'fraction_format'
+       WHEN p._rating IS NOT NULL THEN 'direct_float' ELSE 'invalid' END AS status
+FROM p CROSS JOIN fills f
+"""
+
+CLEAN_DELIVERY_DAYS_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.delivery_days AS raw_delivery,
+  CAST(round_even(least(greatest(coalesce(p._days, f.days_median), 0.0), 30.0), 0) AS INTEGER) AS delivery_days,
+  CASE WHEN p.delivery_days IS NULL THEN 'invalid'
+       WHEN contains(p._vs, 'same') OR contains(p._vs, 'next') THEN 'same_day'
+       WHEN regexp_matches(p._vs, '^[0-9]+\s*[-–]\s*[0-9]+') THEN 'range'
+       WHEN p._days IS NOT NULL THEN 'numeric' ELSE 'invalid' END AS status
+FROM p CROSS JOIN fills f
+"""
+
+CLEAN_CITIES_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.customer_city AS raw_city,
+  CASE WHEN p.customer_city IS NULL THEN 'Unknown' ELSE coalesce(m.canonical, """ + _TITLE_SQL.format(c="p.customer_city") + r""") END AS customer_city,
+  CASE WHEN m.hit = 'substring' THEN true WHEN m.hit = 'exact' THEN lower(p.customer_city) <> lower(m.canonical)
+       ELSE false END AS standardized
+FROM p LEFT JOIN city_map m ON m.k = p._ck
+"""
+
+CLEAN_CATEGORIES_SQL = r"""
+SELECT p.transaction_id, p.src_file, p.src_row, p.category AS raw_category,
+  CASE WHEN p.category IS NULL THEN 'Other' ELSE coalesce(m.canonical, """ + _TITLE_SQL.format(c="p.category") + r""") END AS category,
+  CASE WHEN m.hit = 'substring' THEN true WHEN m.hit = 'exact' THEN p._gk <> lower(m.canonical)
+       ELSE false END AS standardized
+FROM p LEFT JOIN cat_map m ON m.k = p._gk
+"""
+
+CLEAN_PAYMENTS_SQL = r"""
+SELECT r.transaction_id, r.src_file, r.src_row, r.payment_method AS raw_payment,
+  coalesce(m.canonical, 'Other') AS payment_method,
+  CASE WHEN m.hit = 'substring' THEN true WHEN m.hit = 'exact' THEN m.k <> lower(m.canonical)
+       ELSE false END AS standardized
+FROM raw r LEFT JOIN pay_map m ON m.k = lower(regexp_replace(r.payment_method, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+"""
+
+CLEAN_BOOLEANS_SQL = r"""
+SELECT transaction_id, src_file, src_row, is_prime_member, is_prime_eligible, is_festival_sale FROM filled
+"""
+
+DERIVE_CALENDAR_SQL = r"""
+SELECT transaction_id, src_row, order_date, CAST(year(order_date) AS INTEGER) AS order_year,
+  CAST(month(order_date) AS INTEGER) AS order_month, CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+  CAST(weekofyear(order_date) AS INTEGER) AS order_week, isodow(order_date) >= 6 AS is_weekend
+FROM filled
+"""
+
+DERIVE_AMOUNTS_SQL = r"""
+SELECT transaction_id, src_row, coalesce(CAST(discount_percent AS DOUBLE), 0.0) AS discount_percent,
+  final_amount_inr FROM raw
+"""
+
+DROP_EXACT_DUPLICATES_SQL = r"""
+SELECT transaction_id, customer_id, product_id, order_date, final_amount_inr, payment_method,
+  src_file, src_row, loaded_at FROM exact
+"""
+
+DROP_DUPLICATE_IDS_SQL = r"""
+SELECT transaction_id, customer_id, final_amount_inr, src_file, src_row, loaded_at FROM ids
+"""
+
+FLAG_BULK_ORDERS_SQL = r"""
+SELECT transaction_id, customer_id, product_id, order_date, final_amount_inr, is_bulk_order FROM bulk
+"""
+
+FIX_DECIMAL_SHIFT_SQL = r"""
+SELECT b.transaction_id, b.category,
+  CASE WHEN m.m > 0 AND b.original_price_inr > 80 * m.m THEN b.original_price_inr / 100
+       ELSE b.original_price_inr END AS original_price_inr,
+  coalesce(m.m > 0 AND b.original_price_inr > 80 * m.m, false) AS shifted
+FROM bulk b LEFT JOIN med m ON m.category IS NOT DISTINCT FROM b.category
+"""
+
+REPLACE_PRICE_OUTLIERS_SQL = r"""
+SELECT s.transaction_id, s.category,
+  CASE WHEN q.q2 > 0 AND s.original_price_inr > q.q3 + 3 * (q.q3 - q.q1) THEN q.q2
+       ELSE s.original_price_inr END AS original_price_inr,
+  coalesce(q.q2 > 0 AND s.original_price_inr > q.q3 + 3 * (q.q3 - q.q1), false) AS capped
+FROM shifted s LEFT JOIN quart q ON q.category IS NOT DISTINCT FROM s.category
+"""

@@ -40,6 +40,9 @@ def rfm_metrics(clean: DataFrame, as_of=None) -> DataFrame:
 def quantile_bins(metrics: DataFrame, value: str, name: str, n_bins: int = 5) -> DataFrame:
     """Quintile-style bin of ``value`` per customer, 1..k, and the top bin k.
 
+    Edges and ranks use the customers whose value is not null; a null value
+    gets a null bin.
+
     With distinct quantile edges the bin is 1 plus the number of inner edges
     strictly below the value. With repeated edges, k = min(n_bins, distinct
     values) and the bin is max(1, ceil((r - 1) * k / (n - 1))) for the rank r
@@ -58,13 +61,19 @@ def quantile_bins(metrics: DataFrame, value: str, name: str, n_bins: int = 5) ->
         b = F.lit(1)
         for e in inner:
             b = b + F.when(v > F.lit(e), F.lit(1)).otherwise(F.lit(0))
+        b = F.when(v.isNotNull(), b)
         return metrics.select("customer_id", b.cast("int").alias(name), F.lit(n_bins).alias(f"{name}_top"))
-    k = min(n_bins, metrics.select(value).distinct().count())
+    present = metrics.where(F.col(value).isNotNull())
+    k = min(n_bins, present.select(value).distinct().count())
     if n == 1:
-        return metrics.select("customer_id", F.lit(1).alias(name), F.lit(k).alias(f"{name}_top"))
-    ranked = global_rank(metrics.select("customer_id", value), [value, "customer_id"], "_r")
-    b = F.greatest(F.lit(1), F.ceil((F.col("_r") - 1) * F.lit(k) / F.lit(n - 1)))
-    return ranked.select("customer_id", b.cast("int").alias(name), F.lit(k).alias(f"{name}_top"))
+        bins = present.select("customer_id", F.lit(1).alias(name))
+    else:
+        ranked = global_rank(present.select("customer_id", value), [value, "customer_id"], "_r")
+        b = F.greatest(F.lit(1), F.ceil((F.col("_r") - 1) * F.lit(k) / F.lit(n - 1)))
+        bins = ranked.select("customer_id", b.cast("int").alias(name))
+    # Customers without a value keep a null bin.
+    return (metrics.select("customer_id").join(bins, "customer_id", "left")
+            .select("customer_id", name, F.lit(k).alias(f"{name}_top")))
 
 
 def rfm_quantile_segments(metrics: DataFrame) -> DataFrame:
@@ -190,3 +199,134 @@ def tier_revenue(clean: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("aov"), F.asc_nulls_last("tier")))
 
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over the clean table ``clean``, used to check the Spark results.
+
+RFM_METRICS_SQL = """
+SELECT customer_id, CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM clean)) AS INTEGER) AS recency,
+  count(*) AS frequency, sum(final_amount_inr) AS monetary
+FROM clean GROUP BY customer_id
+"""
+
+RFM_RULE_SEGMENTS_SQL = """
+WITH m AS (""" + RFM_METRICS_SQL + """),
+s AS (SELECT customer_id,
+  CASE WHEN recency < 200 THEN 3 WHEN recency < 400 THEN 2 ELSE 1 END AS r_score,
+  CASE WHEN frequency >= 4 THEN 3 WHEN frequency >= 2 THEN 2 ELSE 1 END AS f_score,
+  CASE WHEN monetary > 10000 THEN 3 WHEN monetary > 3000 THEN 2 ELSE 1 END AS m_score FROM m)
+SELECT *, r_score + f_score + m_score AS total,
+  CASE WHEN r_score + f_score + m_score = 9 THEN 'Champions' WHEN r_score + f_score + m_score >= 7 THEN 'Loyal'
+       WHEN r_score + f_score + m_score >= 5 THEN 'At Risk' ELSE 'Dormant' END AS segment
+FROM s
+"""
+
+
+def _quintile_sql(measure: str) -> str:
+    """Quintile bin of one RFM measure, with the rank fallback for repeated edges."""
+    return f"""
+{measure}_e AS (SELECT quantile_cont({measure}, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS e, count({measure}) AS n,
+                       least(5, count(DISTINCT {measure})) AS k FROM m),
+{measure}_b AS (
+  SELECT m.customer_id,
+    CASE WHEN m.{measure} IS NULL THEN NULL
+         WHEN len(list_distinct(x.e)) = 6
+         THEN 1 + (m.{measure} > x.e[2])::INT + (m.{measure} > x.e[3])::INT + (m.{measure} > x.e[4])::INT
+                + (m.{measure} > x.e[5])::INT
+         WHEN x.n = 1 THEN 1
+         ELSE greatest(1, CAST(ceil((row_number() OVER (ORDER BY m.{measure} NULLS LAST, m.customer_id) - 1) * x.k / (x.n - 1)) AS INT))
+    END AS b,
+    CASE WHEN m.{measure} IS NULL THEN NULL
+         WHEN len(list_distinct(x.e)) = 6 THEN 5 ELSE x.k END AS top
+  FROM m CROSS JOIN {measure}_e x)"""
+
+
+RFM_QUANTILE_SEGMENTS_SQL = "WITH m AS (" + RFM_METRICS_SQL + ")," + ",".join(
+    _quintile_sql(x) for x in ("recency", "frequency", "monetary")) + """
+, s AS (SELECT r.customer_id, r.top + 1 - r.b AS r_score, f.b AS f_score, mo.b AS m_score
+        FROM recency_b r JOIN frequency_b f USING (customer_id) JOIN monetary_b mo USING (customer_id))
+SELECT customer_id, r_score, f_score, m_score, r_score + f_score + m_score AS total,
+  CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
+       WHEN r_score + f_score + m_score >= 7 THEN 'At Risk' ELSE 'Dormant' END AS segment
+FROM s
+"""
+
+RFM_SEGMENT_MIX_SQL = "WITH q AS (" + RFM_QUANTILE_SEGMENTS_SQL + """)
+SELECT segment, count(*) AS customers, 100.0 * count(*) / sum(count(*)) OVER () AS share FROM q GROUP BY segment
+"""
+
+_LIFETIMES_SQL = """SELECT customer_id, min(order_year) AS cohort, coalesce(sum(final_amount_inr), 0) AS lifetime,
+  count(*) AS orders FROM clean GROUP BY customer_id"""
+
+COHORT_CLV_SQL = "WITH l AS (" + _LIFETIMES_SQL + """)
+SELECT cohort, count(*) AS customers, avg(lifetime) AS avg_clv, quantile_cont(lifetime, 0.5) AS median_clv
+FROM l GROUP BY cohort
+"""
+
+COHORT_ORDER_VALUE_SQL = """
+WITH c AS (SELECT customer_id, min(order_year) AS cohort FROM clean GROUP BY customer_id)
+SELECT c.cohort, count(*) AS orders, avg(t.final_amount_inr) AS avg_order,
+  quantile_cont(t.final_amount_inr, 0.5) AS median_order
+FROM clean t JOIN c USING (customer_id) GROUP BY c.cohort
+"""
+
+
+def _histogram_sql(values: str, cap_p: float, bins: int, count_name: str, extras: str) -> str:
+    return f"""
+WITH v AS ({values}),
+s AS (SELECT min(x) AS lo, quantile_cont(x, {cap_p}) AS cap {extras} FROM v),
+g AS (SELECT CASE WHEN cap > lo THEN {bins} ELSE 1 END AS nb, lo, cap FROM s),
+b AS (SELECT CASE WHEN g.cap > g.lo THEN least(CAST(floor((least(v.x, g.cap) - g.lo) / ((g.cap - g.lo) / g.nb)) AS INT) + 1, g.nb)
+                  ELSE 1 END AS bin FROM v, g),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT r.i AS bin, g.lo + (r.i - 1) * (g.cap - g.lo) / g.nb AS lower,
+  CASE WHEN r.i = g.nb THEN g.cap ELSE g.lo + r.i * (g.cap - g.lo) / g.nb END AS upper,
+  coalesce(c.n, 0) AS {count_name}"""
+
+
+CLV_DISTRIBUTION_SQL = _histogram_sql(
+    "SELECT coalesce(sum(final_amount_inr), 0) AS x FROM clean GROUP BY customer_id", 0.95, 40, "customers",
+    ", quantile_cont(x, 0.5) AS med") + """, s.med AS median_uncapped
+FROM g, s, range(1, g.nb + 1) r(i) LEFT JOIN c ON c.bin = r.i
+"""
+
+PURCHASE_FREQUENCY_SQL = _histogram_sql(
+    "SELECT CAST(count(*) AS DOUBLE) AS x FROM clean GROUP BY customer_id", 0.95, 40, "customers",
+    ", avg(x) AS mean, quantile_cont(x, 0.5) AS med") + """, s.mean AS mean_uncapped, s.med AS median_uncapped
+FROM g, s, range(1, g.nb + 1) r(i) LEFT JOIN c ON c.bin = r.i
+"""
+
+PRIME_COMPARISON_SQL = """
+SELECT CASE WHEN is_prime_member THEN 'Member' ELSE 'Non-member' END AS membership,
+  count(DISTINCT customer_id) AS customers, count(*) AS orders, sum(final_amount_inr) / count(final_amount_inr) AS aov,
+  sum(final_amount_inr) AS revenue, avg(customer_rating) AS avg_customer_rating
+FROM clean GROUP BY 1
+"""
+
+PRIME_TREND_SQL = """
+SELECT order_year, CASE WHEN is_prime_member THEN 'Member' ELSE 'Non-member' END AS membership,
+  sum(final_amount_inr) AS revenue
+FROM clean GROUP BY 1, 2
+"""
+
+AGE_BEHAVIOR_SQL = """
+SELECT age_group, count(DISTINCT customer_id) AS customers, count(*) AS orders,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, sum(final_amount_inr) AS revenue
+FROM clean GROUP BY age_group
+"""
+
+AGE_CATEGORY_MIX_SQL = """
+WITH r AS (SELECT * FROM clean WHERE age_group IS NOT NULL),
+ages AS (SELECT DISTINCT age_group FROM r), cats AS (SELECT DISTINCT category FROM r),
+pair AS (SELECT a.age_group, k.category,
+           coalesce((SELECT sum(final_amount_inr) FROM r WHERE r.age_group = a.age_group AND r.category = k.category), 0) AS rev
+         FROM ages a CROSS JOIN cats k)
+SELECT age_group, category, 100.0 * rev / nullif(sum(rev) OVER (PARTITION BY age_group), 0) AS pct FROM pair
+"""
+
+TIER_REVENUE_SQL = """
+SELECT customer_spending_tier AS tier, count(DISTINCT customer_id) AS customers, count(*) AS orders,
+  sum(final_amount_inr) AS revenue, sum(final_amount_inr) / count(final_amount_inr) AS aov
+FROM clean GROUP BY customer_spending_tier
+"""

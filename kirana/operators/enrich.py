@@ -106,3 +106,48 @@ def sample_rows(clean: DataFrame, n: int = 2500, seed: int = 42) -> DataFrame:
     """
     key = F.xxhash64(F.lit(seed), F.col("transaction_id"))
     return clean.orderBy(key, F.col("transaction_id")).limit(n)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over the clean table ``clean``, used to check the Spark results.
+
+FILTER_TRANSACTIONS_SQL = """
+SELECT transaction_id, order_year, category, is_prime_member, final_amount_inr FROM clean
+WHERE order_year BETWEEN 2019 AND 2023 AND category = 'Electronics' AND is_prime_member
+"""
+
+FILTER_DOMAINS_SQL = """
+SELECT 'year' AS dimension, CAST(order_year AS VARCHAR) AS value, count(*) AS rows
+FROM clean WHERE order_year IS NOT NULL GROUP BY order_year
+UNION ALL SELECT 'category', category, count(*) FROM clean WHERE category IS NOT NULL GROUP BY category
+UNION ALL SELECT 'year_min', CAST(min(order_year) AS VARCHAR), NULL FROM clean
+UNION ALL SELECT 'year_max', CAST(max(order_year) AS VARCHAR), NULL FROM clean
+UNION ALL SELECT 'total', NULL, count(*) FROM clean
+"""
+
+ASSIGN_SPENDING_TIER_SQL = """
+SELECT transaction_id, final_amount_inr,
+  CASE WHEN final_amount_inr IS NULL THEN NULL WHEN final_amount_inr < 500 THEN 'Budget'
+       WHEN final_amount_inr < 2000 THEN 'Mid-range' WHEN final_amount_inr < 8000 THEN 'Premium' ELSE 'Luxury' END AS spending_tier,
+  CASE WHEN final_amount_inr IS NULL THEN NULL WHEN final_amount_inr < 500 THEN 1
+       WHEN final_amount_inr < 2000 THEN 2 WHEN final_amount_inr < 8000 THEN 3 ELSE 4 END AS tier_order
+FROM clean
+"""
+
+ENRICH_GEOGRAPHY_SQL = """
+SELECT c.transaction_id, c.customer_city, g.state, g.tier FROM clean c LEFT JOIN city_geo g ON g.city = c.customer_city
+"""
+
+TAG_FESTIVALS_SQL = """
+SELECT c.transaction_id, c.order_month, f.month IS NOT NULL AS festival, f.festival_name AS festival_label
+FROM clean c LEFT JOIN festival_calendar f ON f.month = c.order_month
+"""
+
+FILTERED_KPIS_SQL = """
+SELECT count(*) AS orders, sum(final_amount_inr) AS revenue,
+  sum(final_amount_inr) / nullif(count(final_amount_inr), 0) AS aov,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products,
+  floor(100.0 * count(*) FILTER (WHERE is_prime_member) / nullif(count(*), 0) * 10 + 0.5) / 10 AS member_pct,
+  floor(100.0 * count(*) FILTER (WHERE is_festival_sale) / nullif(count(*), 0) * 10 + 0.5) / 10 AS festival_pct
+FROM clean WHERE order_year BETWEEN 2019 AND 2023 AND category = 'Electronics' AND is_prime_member
+"""

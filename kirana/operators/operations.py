@@ -130,3 +130,91 @@ def free_vs_paid_delivery(clean: DataFrame) -> DataFrame:
     """Orders, aov and revenue for free against paid delivery."""
     kind = F.when(F.col("delivery_charges") > 0, F.lit("Paid")).otherwise(F.lit("Free"))
     return clean.groupBy(kind.alias("delivery")).agg(orders(), aov(), revenue()).orderBy("delivery")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over the clean table ``clean``, used to check the Spark results.
+
+TOP_CITIES_SQL = """
+SELECT customer_city, min(customer_state) AS state, min(city_tier) AS tier, sum(final_amount_inr) AS revenue,
+  count(*) AS orders, avg(delivery_days) AS avg_delivery_days, sum(final_amount_inr) / count(final_amount_inr) AS aov
+FROM clean GROUP BY customer_city ORDER BY revenue DESC NULLS LAST, customer_city LIMIT 15
+"""
+
+TOP_STATES_SQL = """
+SELECT customer_state, sum(final_amount_inr) AS revenue FROM clean GROUP BY customer_state
+ORDER BY revenue DESC NULLS LAST, customer_state NULLS LAST LIMIT 12
+"""
+
+DELIVERY_PERFORMANCE_SQL = """
+SELECT customer_city, min(city_tier) AS tier, count(*) AS orders, floor(avg(delivery_days) * 10 + 0.5) / 10 AS avg_days,
+  floor(100.0 * count(*) FILTER (WHERE delivery_days <= 3) / count(*) * 10 + 0.5) / 10 AS fast_pct
+FROM clean WHERE delivery_days IS NOT NULL GROUP BY customer_city HAVING count(*) > 30
+"""
+
+FASTEST_CITIES_SQL = """
+SELECT customer_city, avg(delivery_days) AS avg_days FROM clean GROUP BY customer_city HAVING count(*) > 30
+ORDER BY avg_days, customer_city LIMIT 10
+"""
+
+DELIVERY_DISTRIBUTION_SQL = """
+WITH v AS (SELECT CAST(delivery_days AS DOUBLE) AS x FROM clean WHERE delivery_days IS NOT NULL),
+s AS (SELECT min(x) AS lo, quantile_cont(x, 0.97) AS cap, avg(x) AS mean, quantile_cont(x, 0.5) AS med FROM v),
+g AS (SELECT CASE WHEN cap > lo THEN 35 ELSE 1 END AS nb, lo, cap FROM s),
+b AS (SELECT CASE WHEN g.cap > g.lo THEN least(CAST(floor((least(v.x, g.cap) - g.lo) / ((g.cap - g.lo) / g.nb)) AS INT) + 1, g.nb)
+                  ELSE 1 END AS bin FROM v, g),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT r.i AS bin, g.lo + (r.i - 1) * (g.cap - g.lo) / g.nb AS lower,
+  CASE WHEN r.i = g.nb THEN g.cap ELSE g.lo + r.i * (g.cap - g.lo) / g.nb END AS upper,
+  coalesce(c.n, 0) AS orders, s.mean AS mean_uncapped, s.med AS median_uncapped
+FROM g, s, range(1, g.nb + 1) r(i) LEFT JOIN c ON c.bin = r.i
+"""
+
+RETURNS_BY_CATEGORY_SQL = """
+SELECT category, count(*) AS total, count(*) FILTER (WHERE return_status = 'Returned') AS returned,
+  floor(100.0 * count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 100 + 0.5) / 100 AS rate
+FROM clean GROUP BY category
+"""
+
+RETURNS_BY_PRICE_SEGMENT_SQL = """
+WITH s AS (SELECT *, CASE WHEN original_price_inr > 0 AND original_price_inr <= 500 THEN 'Budget'
+    WHEN original_price_inr > 500 AND original_price_inr <= 2000 THEN 'Mid'
+    WHEN original_price_inr > 2000 AND original_price_inr <= 8000 THEN 'Premium'
+    WHEN original_price_inr > 8000 AND original_price_inr <= 1e9 THEN 'Luxury' END AS segment FROM clean)
+SELECT segment, count(*) AS total, count(*) FILTER (WHERE return_status = 'Returned') AS returned,
+  100.0 * count(*) FILTER (WHERE return_status = 'Returned') / count(*) AS rate
+FROM s WHERE segment IS NOT NULL GROUP BY segment
+"""
+
+PAYMENT_TREND_SQL = """
+SELECT order_year, payment_method, count(*) AS orders,
+  floor(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY order_year) * 100 + 0.5) / 100 AS share_pct
+FROM clean GROUP BY order_year, payment_method
+"""
+
+TOP_PAYMENT_SHARES_SQL = """
+WITH s AS (SELECT order_year, payment_method, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY order_year) AS share
+           FROM clean GROUP BY order_year, payment_method),
+top AS (SELECT payment_method FROM s GROUP BY payment_method ORDER BY sum(share) DESC, payment_method LIMIT 6),
+yrs AS (SELECT DISTINCT order_year FROM clean)
+SELECT y.order_year, t.payment_method, coalesce(s.share, 0) AS share
+FROM yrs y CROSS JOIN top t
+LEFT JOIN s ON s.order_year IS NOT DISTINCT FROM y.order_year AND s.payment_method = t.payment_method
+"""
+
+DIGITAL_PAYMENT_ADOPTION_SQL = """
+WITH s AS (SELECT order_year, payment_method, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY order_year) AS pct
+           FROM clean GROUP BY order_year, payment_method)
+SELECT * FROM s WHERE payment_method IN ('UPI', 'Credit Card', 'Wallet')
+"""
+
+PAYMENT_REVENUE_SQL = """
+SELECT payment_method, sum(final_amount_inr) AS revenue FROM clean GROUP BY payment_method
+ORDER BY revenue DESC NULLS LAST, payment_method LIMIT 6
+"""
+
+FREE_VS_PAID_DELIVERY_SQL = """
+SELECT CASE WHEN delivery_charges > 0 THEN 'Paid' ELSE 'Free' END AS delivery, count(*) AS orders,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, sum(final_amount_inr) AS revenue
+FROM clean GROUP BY 1
+"""

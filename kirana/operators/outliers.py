@@ -34,8 +34,10 @@ def fix_decimal_shift(df: DataFrame, price: str = "original_price_inr",
     joined = join_stats(df, med, keys, "left")
     hit = (F.col("_m") > 0) & (F.col(price) > F.lit(DECIMAL_SHIFT_FACTOR) * F.col("_m"))
     hit = F.coalesce(hit, F.lit(False))
-    return (joined.withColumn(price, F.when(hit, F.col(price) / 100.0).otherwise(F.col(price)))
-            .withColumn("shifted", hit).drop("_m"))
+    # Flag first: the test must see the price before it is divided.
+    flagged = joined.withColumn("shifted", hit)
+    return (flagged.withColumn(price, F.when(F.col("shifted"), F.col(price) / 100.0).otherwise(F.col(price)))
+            .drop("_m"))
 
 
 def replace_price_outliers(df: DataFrame, price: str = "original_price_inr",
@@ -51,5 +53,6 @@ def replace_price_outliers(df: DataFrame, price: str = "original_price_inr",
     joined = join_stats(df, q, keys, "left")
     fence = F.col("_q3") + F.lit(FENCE_IQR) * (F.col("_q3") - F.col("_q1"))
     hit = F.coalesce((F.col("_med") > 0) & (F.col(price) > fence), F.lit(False))
-    return (joined.withColumn(price, F.when(hit, F.col("_med")).otherwise(F.col(price)))
-            .withColumn("capped", hit).drop("_q1", "_med", "_q3"))
+    flagged = joined.withColumn("capped", hit)
+    return (flagged.withColumn(price, F.when(F.col("capped"), F.col("_med")).otherwise(F.col(price)))
+            .drop("_q1", "_med", "_q3"))

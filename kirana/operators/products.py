@@ -152,3 +152,115 @@ def rating_box_stats(clean: DataFrame, top: int = 6) -> DataFrame:
     cats = busiest_categories(clean, top)
     rows = clean.where(F.col("category").isin(*cats)).select("category", "product_rating")
     return box_stats(rows, "product_rating", "category").orderBy("category")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over the clean table ``clean``, used to check the Spark results.
+
+CATEGORY_PERFORMANCE_SQL = """
+SELECT category, sum(final_amount_inr) AS revenue, count(*) AS orders,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, avg(product_rating) AS avg_rating,
+  floor(100.0 * count(*) / sum(count(*)) OVER () * 100 + 0.5) / 100 AS order_share
+FROM clean GROUP BY category
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = """
+WITH c AS (SELECT category, sum(final_amount_inr) AS revenue, count(*) AS orders,
+                  sum(final_amount_inr) / count(final_amount_inr) AS aov
+           FROM clean GROUP BY category ORDER BY revenue DESC NULLS LAST, category LIMIT 6)
+SELECT category, revenue, orders, aov, 100.0 * revenue / sum(revenue) OVER () AS revenue_share FROM c
+"""
+
+CATEGORY_YEARLY_REVENUE_SQL = """
+SELECT order_year, category, sum(final_amount_inr) AS revenue FROM clean GROUP BY order_year, category
+"""
+
+CATEGORY_LIFECYCLE_SQL = """
+WITH top AS (SELECT category FROM clean GROUP BY category ORDER BY sum(final_amount_inr) DESC NULLS LAST, category LIMIT 6),
+yrs AS (SELECT DISTINCT order_year FROM clean)
+SELECT y.order_year, t.category, coalesce((SELECT sum(final_amount_inr) FROM clean c
+  WHERE c.order_year IS NOT DISTINCT FROM y.order_year AND c.category = t.category), 0) AS revenue
+FROM yrs y CROSS JOIN top t
+"""
+
+CATEGORY_CORRELATION_SQL = """
+WITH yrs AS (SELECT DISTINCT order_year FROM clean),
+cats AS (SELECT DISTINCT category FROM clean),
+s AS (SELECT y.order_year, k.category, coalesce(sum(c.final_amount_inr), 0) AS r
+      FROM yrs y CROSS JOIN cats k LEFT JOIN clean c
+        ON c.order_year IS NOT DISTINCT FROM y.order_year AND c.category = k.category
+      GROUP BY y.order_year, k.category),
+pairs AS (SELECT a.category AS category_a, b.category AS category_b,
+                 covar_samp(a.r, b.r) AS cv, stddev_samp(a.r) AS sa, stddev_samp(b.r) AS sb
+          FROM s a JOIN s b ON a.order_year IS NOT DISTINCT FROM b.order_year GROUP BY 1, 2)
+SELECT category_a, category_b,
+  CASE WHEN sa IS NULL OR sb IS NULL OR sa = 0 OR sb = 0 THEN NULL
+       WHEN category_a = category_b THEN 1.0 ELSE cv / (sa * sb) END AS corr
+FROM pairs
+"""
+
+TOP_BRANDS_SQL = """
+SELECT brand, sum(final_amount_inr) AS revenue, count(*) AS orders, avg(product_rating) AS avg_rating
+FROM clean GROUP BY brand ORDER BY revenue DESC NULLS LAST, brand NULLS LAST LIMIT 15
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT product_name, sum(final_amount_inr) AS revenue, count(*) AS orders
+FROM clean GROUP BY product_name ORDER BY revenue DESC NULLS LAST, product_name NULLS LAST LIMIT 15
+"""
+
+_PRICE_BAND_SQL = """CASE WHEN original_price_inr > 0 AND original_price_inr <= 500 THEN 1
+    WHEN original_price_inr > 500 AND original_price_inr <= 1000 THEN 2
+    WHEN original_price_inr > 1000 AND original_price_inr <= 2000 THEN 3
+    WHEN original_price_inr > 2000 AND original_price_inr <= 5000 THEN 4
+    WHEN original_price_inr > 5000 AND original_price_inr <= 10000 THEN 5
+    WHEN original_price_inr > 10000 AND original_price_inr <= 50000 THEN 6
+    WHEN original_price_inr > 50000 AND original_price_inr <= 1e9 THEN 7 END"""
+_PRICE_LABELS_SQL = "['<500', '500-1K', '1K-2K', '2K-5K', '5K-10K', '10K-50K', '50K+']"
+
+BUCKETIZE_SQL = f"""
+WITH b AS (SELECT transaction_id, original_price_inr, {_PRICE_BAND_SQL} AS band_order FROM clean)
+SELECT transaction_id, original_price_inr, {_PRICE_LABELS_SQL}[band_order] AS price_band, band_order FROM b
+"""
+
+PRICE_DEMAND_SQL = f"""
+WITH b AS (SELECT *, {_PRICE_BAND_SQL} AS band_order FROM clean)
+SELECT {_PRICE_LABELS_SQL}[band_order] AS price_band, band_order, count(*) AS orders,
+  sum(final_amount_inr) AS revenue, sum(final_amount_inr) / count(final_amount_inr) AS aov
+FROM b WHERE band_order IS NOT NULL GROUP BY band_order
+"""
+
+RATING_IMPACT_SQL = """
+WITH b AS (SELECT *, CASE WHEN product_rating > 0 AND product_rating <= 2 THEN 1
+    WHEN product_rating > 2 AND product_rating <= 3 THEN 2 WHEN product_rating > 3 AND product_rating <= 4 THEN 3
+    WHEN product_rating > 4 AND product_rating <= 4.5 THEN 4 WHEN product_rating > 4.5 AND product_rating <= 5.01 THEN 5
+    END AS band_order FROM clean)
+SELECT ['0-2', '2-3', '3-4', '4-4.5', '4.5-5'][band_order] AS rating_band, band_order, count(*) AS orders,
+  sum(final_amount_inr) AS revenue
+FROM b WHERE band_order IS NOT NULL GROUP BY band_order
+"""
+
+_BOX_SQL = """
+q AS (SELECT category, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM vals GROUP BY category),
+w AS (SELECT q.category, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM vals JOIN q USING (category) GROUP BY q.category)
+SELECT q.category, n, q1, median, q3, whisker_low, whisker_high,
+  (SELECT count(*) FROM vals x WHERE x.category = q.category AND (x.v < w.whisker_low OR x.v > w.whisker_high)) AS outliers,
+  median - 1.57 * (q3 - q1) / sqrt(n) AS notch_low, median + 1.57 * (q3 - q1) / sqrt(n) AS notch_high
+FROM q JOIN w USING (category)
+"""
+
+PRICE_BOX_STATS_SQL = """
+WITH top AS (SELECT category FROM clean GROUP BY category ORDER BY count(*) DESC, category LIMIT 6),
+base AS (SELECT category, original_price_inr AS v FROM clean WHERE category IN (SELECT category FROM top)),
+cap AS (SELECT quantile_cont(v, 0.92) AS c FROM base),
+vals AS (SELECT category, least(v, c) AS v FROM base, cap WHERE v IS NOT NULL),
+""" + _BOX_SQL
+
+RATING_BOX_STATS_SQL = """
+WITH top AS (SELECT category FROM clean GROUP BY category ORDER BY count(*) DESC, category LIMIT 6),
+vals AS (SELECT category, product_rating AS v FROM clean
+         WHERE category IN (SELECT category FROM top) AND product_rating IS NOT NULL),
+""" + _BOX_SQL

@@ -178,3 +178,103 @@ def revenue_forecast(clean: DataFrame, horizon: int = 3) -> DataFrame:
             "order_year int, kind string, actual double")
         fitted = fitted.unionByName(future)
     return fitted.select("order_year", "kind", "actual", value.cast("double").alias("value")).orderBy("order_year")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over the clean table (a relation named ``clean``), one per
+# analysis above, used to check the Spark results.
+
+KPIS_SQL = """
+SELECT count(*) AS orders, sum(final_amount_inr) AS revenue,
+  sum(final_amount_inr) / nullif(count(final_amount_inr), 0) AS aov,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products,
+  floor(100.0 * count(*) FILTER (WHERE is_prime_member) / nullif(count(*), 0) * 10 + 0.5) / 10 AS member_pct,
+  floor(100.0 * count(*) FILTER (WHERE is_festival_sale) / nullif(count(*), 0) * 10 + 0.5) / 10 AS festival_pct
+FROM clean
+"""
+
+HEALTH_GAUGES_SQL = """
+SELECT floor(100.0 * count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 10 + 0.5) / 10 AS return_rate,
+  floor(avg(delivery_days) * 10 + 0.5) / 10 AS avg_delivery_days,
+  floor(avg(customer_rating) * 10 + 0.5) / 10 AS avg_customer_rating
+FROM clean
+"""
+
+YEARLY_REVENUE_SQL = """
+SELECT order_year, sum(final_amount_inr) AS revenue, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, avg(discount_percent) AS avg_discount
+FROM clean GROUP BY order_year
+"""
+
+REVENUE_GROWTH_SQL = """
+WITH y AS (SELECT order_year, sum(final_amount_inr) AS revenue FROM clean GROUP BY order_year),
+g AS (SELECT *, lag(revenue) OVER (ORDER BY order_year) AS prev FROM y)
+SELECT order_year, revenue, revenue / 1e7 AS revenue_crore,
+  CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE 100.0 * (revenue - prev) / prev END AS growth_pct
+FROM g
+"""
+
+YEARLY_SCORECARD_SQL = """
+SELECT order_year, sum(final_amount_inr) AS revenue, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, avg(product_rating) AS avg_product_rating,
+  avg(delivery_days) AS avg_delivery_days
+FROM clean GROUP BY order_year
+"""
+
+QUARTERLY_REVENUE_SQL = """
+SELECT order_year, order_quarter, CAST(order_year AS VARCHAR) || ' Q' || CAST(order_quarter AS VARCHAR) AS label,
+  sum(final_amount_inr) AS revenue
+FROM clean GROUP BY order_year, order_quarter
+"""
+
+MONTHLY_REVENUE_SQL = """
+SELECT order_year, order_month, strftime(make_date(2000, order_month, 1), '%b') AS month_name,
+  sum(final_amount_inr) AS revenue, count(*) AS orders
+FROM clean GROUP BY order_year, order_month
+"""
+
+SEASONAL_MATRIX_SQL = "SELECT order_year, " + ", ".join(
+    f"coalesce(sum(final_amount_inr) FILTER (WHERE order_month = {m}), 0) / 1e5 AS m{m:02d}" for m in range(1, 13)
+) + " FROM clean GROUP BY order_year"
+
+MONTH_PROFILE_SQL = """
+SELECT order_month, sum(final_amount_inr) / count(final_amount_inr) AS aov, count(*) AS orders,
+  order_month IN (SELECT month FROM festival_calendar) AS is_festival_month
+FROM clean GROUP BY order_month
+"""
+
+FESTIVAL_IMPACT_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_replace(festival_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS t FROM clean)
+SELECT CASE WHEN t IS NULL OR t = '' OR t = 'None' THEN 'Regular' ELSE t END AS festival,
+  count(*) AS orders, sum(final_amount_inr) AS revenue, sum(final_amount_inr) / count(final_amount_inr) AS aov,
+  avg(discount_percent) AS avg_discount
+FROM f GROUP BY 1
+"""
+
+FESTIVAL_VS_REGULAR_SQL = """
+SELECT CASE WHEN is_festival_sale THEN 'Festival' ELSE 'Regular' END AS period, sum(final_amount_inr) AS revenue,
+  sum(final_amount_inr) / count(final_amount_inr) AS aov, count(*) AS orders
+FROM clean GROUP BY 1
+"""
+
+DISCOUNT_EFFECTIVENESS_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN discount_percent = 0 THEN 1 WHEN discount_percent > 0 AND discount_percent <= 10 THEN 2
+    WHEN discount_percent > 10 AND discount_percent <= 20 THEN 3 WHEN discount_percent > 20 AND discount_percent <= 30 THEN 4
+    WHEN discount_percent > 30 AND discount_percent <= 50 THEN 5 WHEN discount_percent > 50 AND discount_percent <= 100 THEN 6
+    END AS band_order FROM clean)
+SELECT ['0%', '1-10%', '11-20%', '21-30%', '31-50%', '51%+'][band_order] AS band, band_order, count(*) AS orders,
+  sum(final_amount_inr) AS revenue, sum(final_amount_inr) / count(final_amount_inr) AS aov
+FROM b WHERE band_order IS NOT NULL GROUP BY band_order
+"""
+
+REVENUE_FORECAST_SQL = """
+WITH y AS (SELECT order_year, sum(final_amount_inr) AS revenue FROM clean WHERE order_year IS NOT NULL GROUP BY 1),
+fit AS (SELECT regr_slope(revenue, order_year) AS b, regr_intercept(revenue, order_year) AS a,
+               max(order_year) AS last, count(*) AS n FROM y),
+yrs AS (SELECT order_year, 'fitted' AS kind, revenue AS actual FROM y
+        UNION ALL SELECT last + i, 'forecast', NULL FROM fit, range(1, 4) t(i))
+SELECT yrs.order_year, kind, actual, CASE WHEN fit.n >= 2 THEN fit.a + fit.b * yrs.order_year END AS value
+FROM yrs, fit
+"""

@@ -278,3 +278,172 @@ def quality_report(run: CleaningRun) -> DataFrame:
                       [(f"distribution:{x['m']}", x["n"], x["m"]) for x in sorted(dist, key=lambda x: x["m"])])
     schema = "step string, column_name string, metric string, value double, text_value string"
     return spark.createDataFrame(rows, schema)
+
+
+# DuckDB SQL computing the same clean table from the landing tables
+# ``txn_raw`` and ``alias_map``; used to check the Spark job. The common
+# table expressions are shared with the single-step checks.
+CLEAN_STEPS_SQL = r"""
+raw AS (SELECT * FROM txn_raw),
+t AS (
+  SELECT *,
+    regexp_replace(order_date, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS _ds,
+    regexp_replace(original_price_inr, '[₹,\s\pZ]', '', 'g') AS _ps,
+    lower(regexp_replace(product_rating, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS _rs,
+    lower(regexp_replace(delivery_days, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS _vs,
+    lower(regexp_replace(regexp_replace(customer_city, '[/\\|]', ' ', 'g'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS _ck,
+    lower(regexp_replace(category, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS _gk
+  FROM raw
+),
+d AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(_ds, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN 1
+         WHEN regexp_full_match(_ds, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}') THEN 2 ELSE 3 END AS _rule
+  FROM t
+),
+p AS (
+  SELECT *,
+    CASE _rule
+      WHEN 1 THEN CASE WHEN CAST(split_part(_ds, '/', 3) AS INT) >= 1 THEN
+        try(make_date(CAST(split_part(_ds, '/', 3) AS INT), CAST(split_part(_ds, '/', 2) AS INT),
+                      CAST(split_part(_ds, '/', 1) AS INT))) END
+      WHEN 2 THEN try(make_date(
+        CAST(split_part(_ds, '-', 3) AS INT) + CASE WHEN CAST(split_part(_ds, '-', 3) AS INT) <= 30 THEN 2000 ELSE 1900 END,
+        CAST(split_part(_ds, '-', 2) AS INT), CAST(split_part(_ds, '-', 1) AS INT)))
+      ELSE coalesce(
+        CASE WHEN regexp_full_match(_ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?')
+             THEN CAST(try_strptime(substr(_ds, 1, 10), '%Y-%m-%d') AS DATE) END,
+        CASE WHEN regexp_full_match(_ds, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN CAST(try_strptime(_ds, '%Y/%m/%d') AS DATE) END,
+        CASE WHEN regexp_full_match(_ds, '[0-9]{8}') THEN CAST(try_strptime(_ds, '%Y%m%d') AS DATE) END,
+        CASE WHEN regexp_full_match(_ds, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+             THEN coalesce(CAST(try_strptime(_ds, '%m-%d-%Y') AS DATE), CAST(try_strptime(_ds, '%d-%m-%Y') AS DATE)) END,
+        CASE WHEN regexp_full_match(_ds, '[0-9]{1,2} [A-Za-z]{3} [0-9]{4}') THEN CAST(try_strptime(_ds, '%d %b %Y') AS DATE) END)
+    END AS _date,
+    CASE WHEN original_price_inr IS NULL OR regexp_matches(lower(original_price_inr), 'request|call|contact|na') THEN NULL
+         WHEN regexp_full_match(_ps, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(_ps AS DOUBLE) END AS _price,
+    CASE WHEN regexp_matches(_rs, '^[0-9]+(\.[0-9]+)?\s*star')
+           THEN least(CAST(regexp_extract(_rs, '^([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE), 5.0)
+         WHEN regexp_full_match(_rs, '[0-9]+(\.[0-9]+)?\s*/\s*5(\.0)?')
+           THEN least(CAST(regexp_extract(_rs, '^([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE), 5.0)
+         WHEN regexp_full_match(_rs, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND CAST(_rs AS DOUBLE) BETWEEN 1 AND 5
+           THEN round_even(CAST(_rs AS DOUBLE) * 10, 0) / 10 END AS _rating,
+    CASE WHEN contains(_vs, 'same') OR contains(_vs, 'next') THEN 0.0
+         WHEN regexp_matches(_vs, '^[0-9]+\s*[-–]\s*[0-9]+')
+           THEN (CAST(regexp_extract(_vs, '^([0-9]+)\s*[-–]\s*([0-9]+)', 1) AS DOUBLE)
+                 + CAST(regexp_extract(_vs, '^([0-9]+)\s*[-–]\s*([0-9]+)', 2) AS DOUBLE)) / 2
+         WHEN regexp_matches(_vs, '^-?[0-9]+') AND try_cast(regexp_extract(_vs, '^(-?[0-9]+)', 1) AS BIGINT) BETWEEN 0 AND 30
+           THEN CAST(regexp_extract(_vs, '^(-?[0-9]+)', 1) AS DOUBLE) END AS _days
+  FROM d
+),
+aliases AS (SELECT domain, lower(alias) AS alias, canonical, priority FROM alias_map),
+city_keys AS (SELECT DISTINCT _ck AS k FROM p WHERE _ck IS NOT NULL),
+city_map AS (
+  SELECT k.k, coalesce(e.canonical, s.canonical) AS canonical,
+    CASE WHEN e.canonical IS NOT NULL THEN 'exact' WHEN s.canonical IS NOT NULL THEN 'substring' END AS hit FROM city_keys k
+  LEFT JOIN (SELECT alias, canonical FROM aliases WHERE domain = 'city') e ON e.alias = k.k
+  LEFT JOIN (SELECT k2.k, arg_min(a.canonical, (a.priority, a.alias)) AS canonical FROM city_keys k2
+             JOIN aliases a ON a.domain = 'city' AND contains(k2.k, a.alias) GROUP BY k2.k) s ON s.k = k.k
+),
+cat_keys AS (SELECT DISTINCT _gk AS k FROM p WHERE _gk IS NOT NULL),
+cat_map AS (
+  SELECT k.k, coalesce(e.canonical, s.canonical) AS canonical,
+    CASE WHEN e.canonical IS NOT NULL THEN 'exact' WHEN s.canonical IS NOT NULL THEN 'substring' END AS hit FROM cat_keys k
+  LEFT JOIN (SELECT alias, canonical FROM aliases WHERE domain = 'category') e ON e.alias = k.k
+  LEFT JOIN (SELECT k2.k, arg_min(a.canonical, (a.priority, a.alias)) AS canonical FROM cat_keys k2
+             JOIN aliases a ON a.domain = 'category' AND contains(k2.k, a.alias) GROUP BY k2.k) s ON s.k = k.k
+),
+fills AS (
+  SELECT
+    coalesce((SELECT _date FROM p WHERE _date IS NOT NULL GROUP BY _date ORDER BY count(*) DESC, _date LIMIT 1),
+             DATE '2020-01-01') AS modal_date,
+    (SELECT quantile_cont(_price, 0.5) FROM p) AS price_median,
+    (SELECT round_even(quantile_cont(_rating, 0.5) * 10, 0) / 10 FROM p) AS rating_median,
+    (SELECT quantile_cont(_days, 0.5) FROM p) AS days_median
+),
+filled AS (
+  SELECT
+    p.transaction_id, p.customer_id, p.product_id,
+    coalesce(p._date, f.modal_date) AS order_date,
+    p.order_year, p.order_month, p.order_quarter, p.product_name,
+    CASE WHEN p.category IS NULL THEN 'Other'
+         ELSE coalesce(cm.canonical, regexp_replace(array_to_string(list_transform(
+           regexp_extract_all(p.category, '(\pL+|\PL+)'), lambda x: upper(x[1]) || lower(x[2:])), ''),
+           '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) END AS category,
+    p.subcategory, p.brand,
+    round_even(least(greatest(coalesce(p._rating, f.rating_median), 1.0), 5.0) * 10, 0) / 10 AS product_rating,
+    coalesce(p._price, f.price_median) AS original_price_inr,
+    p.discount_percent, p.final_amount_inr, p.delivery_charges,
+    CASE WHEN p.customer_city IS NULL THEN 'Unknown'
+         ELSE coalesce(ct.canonical, regexp_replace(array_to_string(list_transform(
+           regexp_extract_all(p.customer_city, '(\pL+|\PL+)'), lambda x: upper(x[1]) || lower(x[2:])), ''),
+           '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) END AS customer_city,
+    p.customer_state, p.city_tier, p.age_group,
+    coalesce(lower(regexp_replace(p.is_prime_member, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('true', 'yes', '1', 'y', 't'), false) AS is_prime_member,
+    coalesce(lower(regexp_replace(p.is_prime_eligible, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('true', 'yes', '1', 'y', 't'), false) AS is_prime_eligible,
+    coalesce(lower(regexp_replace(p.is_festival_sale, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('true', 'yes', '1', 'y', 't'), false) AS is_festival_sale,
+    p.festival_name, p.payment_method,
+    CAST(round_even(least(greatest(coalesce(p._days, f.days_median), 0.0), 30.0), 0) AS INTEGER) AS delivery_days,
+    p.return_status, p.customer_rating, p.customer_spending_tier,
+    p.src_file, p.src_row, p.loaded_at
+  FROM p CROSS JOIN fills f
+  LEFT JOIN city_map ct ON ct.k = p._ck
+  LEFT JOIN cat_map cm ON cm.k = p._gk
+),
+exact AS (
+  SELECT * FROM filled
+  QUALIFY row_number() OVER (
+    PARTITION BY transaction_id, customer_id, product_id, order_date, order_year, order_month, order_quarter,
+      product_name, category, subcategory, brand, product_rating, original_price_inr, discount_percent,
+      final_amount_inr, delivery_charges, customer_city, customer_state, city_tier, age_group, is_prime_member,
+      is_prime_eligible, is_festival_sale, festival_name, payment_method, delivery_days, return_status,
+      customer_rating, customer_spending_tier
+    ORDER BY loaded_at, src_file, src_row) = 1
+),
+ids AS (
+  SELECT * FROM exact
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at, src_file, src_row) = 1
+),
+bulk AS (
+  SELECT *, count(*) OVER (PARTITION BY customer_id, product_id, order_date, final_amount_inr) > 1 AS is_bulk_order
+  FROM ids
+),
+med AS (SELECT category, quantile_cont(original_price_inr, 0.5) AS m FROM bulk GROUP BY category),
+shifted AS (
+  SELECT b.* REPLACE (CASE WHEN m.m > 0 AND b.original_price_inr > 80 * m.m THEN b.original_price_inr / 100
+                          ELSE b.original_price_inr END AS original_price_inr)
+  FROM bulk b LEFT JOIN med m ON m.category IS NOT DISTINCT FROM b.category
+),
+quart AS (
+  SELECT category, quantile_cont(original_price_inr, 0.25) AS q1, quantile_cont(original_price_inr, 0.5) AS q2,
+         quantile_cont(original_price_inr, 0.75) AS q3
+  FROM shifted GROUP BY category
+),
+capped AS (
+  SELECT s.* REPLACE (CASE WHEN q.q2 > 0 AND s.original_price_inr > q.q3 + 3 * (q.q3 - q.q1) THEN q.q2
+                          ELSE s.original_price_inr END AS original_price_inr)
+  FROM shifted s LEFT JOIN quart q ON q.category IS NOT DISTINCT FROM s.category
+),
+pay_keys AS (SELECT DISTINCT lower(regexp_replace(payment_method, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS k FROM raw),
+pay_map AS (
+  SELECT k.k, coalesce(e.canonical, s.canonical) AS canonical,
+    CASE WHEN e.canonical IS NOT NULL THEN 'exact' WHEN s.canonical IS NOT NULL THEN 'substring' END AS hit FROM pay_keys k
+  LEFT JOIN (SELECT alias, canonical FROM aliases WHERE domain = 'payment') e ON e.alias = k.k
+  LEFT JOIN (SELECT k2.k, arg_min(a.canonical, (a.priority, a.alias)) AS canonical FROM pay_keys k2
+             JOIN aliases a ON a.domain = 'payment' AND contains(k2.k, a.alias) GROUP BY k2.k) s ON s.k = k.k
+)
+"""
+
+CLEAN_TRANSACTIONS_SQL = "WITH " + CLEAN_STEPS_SQL + r"""
+SELECT
+  c.transaction_id, c.customer_id, c.product_id, c.order_date,
+  CAST(year(c.order_date) AS INTEGER) AS order_year, CAST(month(c.order_date) AS INTEGER) AS order_month,
+  CAST(quarter(c.order_date) AS INTEGER) AS order_quarter, CAST(weekofyear(c.order_date) AS INTEGER) AS order_week,
+  isodow(c.order_date) >= 6 AS is_weekend,
+  c.product_name, c.category, c.subcategory, c.brand, c.product_rating, c.original_price_inr,
+  coalesce(CAST(c.discount_percent AS DOUBLE), 0.0) AS discount_percent, c.final_amount_inr, c.delivery_charges,
+  c.customer_city, c.customer_state, c.city_tier, c.age_group, c.is_prime_member, c.is_prime_eligible,
+  c.is_festival_sale, c.festival_name, coalesce(pm.canonical, 'Other') AS payment_method, c.delivery_days,
+  c.return_status, c.customer_rating, c.customer_spending_tier, c.is_bulk_order, c.src_file, c.src_row, c.loaded_at
+FROM capped c
+LEFT JOIN pay_map pm ON pm.k = lower(regexp_replace(c.payment_method, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+"""
