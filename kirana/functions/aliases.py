@@ -82,7 +82,18 @@ def canonicalize(key: Column, aliases: AliasDictionary, substring: bool = True):
     return canonical, hit
 
 
-def clean_city_value(raw: Column, aliases: AliasDictionary, substring: bool = True):
+def city_key(raw: Column) -> Column:
+    """Lookup form of a city: separators to spaces, trimmed, lower-case."""
+    return F.lower(strip_ws(F.regexp_replace(raw, r"[/\\|]", " ")))
+
+
+def label_key(raw: Column) -> Column:
+    """Lookup form of a category or payment label: trimmed, lower-case."""
+    return F.lower(strip_ws(raw))
+
+
+def clean_city_value(raw: Column, aliases: AliasDictionary, substring: bool = True,
+                     key: Column | None = None):
     """Canonical city and whether the value was standardised.
 
     Slashes, backslashes and vertical bars become spaces before matching.
@@ -90,7 +101,7 @@ def clean_city_value(raw: Column, aliases: AliasDictionary, substring: bool = Tr
     An exact hit counts as standardised when the raw value differs from the
     canonical by more than case (surrounding padding counts as a difference).
     """
-    key = F.lower(strip_ws(F.regexp_replace(raw, r"[/\\|]", " ")))
+    key = city_key(raw) if key is None else key
     canonical, hit = canonicalize(key, aliases, substring)
     value = (F.when(raw.isNull(), F.lit("Unknown"))
              .otherwise(F.coalesce(canonical, strip_ws(title_case(raw)))))
@@ -100,10 +111,10 @@ def clean_city_value(raw: Column, aliases: AliasDictionary, substring: bool = Tr
     return value, standardized
 
 
-def clean_category_value(raw: Column, aliases: AliasDictionary, substring: bool = True):
+def clean_category_value(raw: Column, aliases: AliasDictionary, substring: bool = True,
+                         key: Column | None = None):
     """Canonical category; null is ``Other``; no match is the title-cased original."""
-    trimmed = strip_ws(raw)
-    key = F.lower(trimmed)
+    key = label_key(raw) if key is None else key
     canonical, hit = canonicalize(key, aliases, substring)
     value = (F.when(raw.isNull(), F.lit("Other"))
              .otherwise(F.coalesce(canonical, strip_ws(title_case(raw)))))
@@ -113,10 +124,10 @@ def clean_category_value(raw: Column, aliases: AliasDictionary, substring: bool
     return value, standardized
 
 
-def clean_payment_value(raw: Column, aliases: AliasDictionary, substring: bool = True):
+def clean_payment_value(raw: Column, aliases: AliasDictionary, substring: bool = True,
+                        key: Column | None = None):
     """Canonical payment method; null, empty and unmatched are ``Other``."""
-    trimmed = strip_ws(raw)
-    key = F.lower(trimmed)
+    key = label_key(raw) if key is None else key
     canonical, hit = canonicalize(key, aliases, substring)
     value = F.coalesce(canonical, F.lit("Other"))
     standardized = (F.when(hit == "substring", F.lit(True))

@@ -35,7 +35,7 @@ def _make_date(y: Column, m: Column, d: Column) -> Column:
     return F.when(y >= 1, ts.cast("date"))
 
 
-def parse_order_date(raw: Column):
+def parse_order_date(raw: Column, trimmed: Column | None = None):
     """Parse one order-date text.
 
     Rules, first match wins, on the trimmed text:
@@ -48,8 +48,9 @@ def parse_order_date(raw: Column):
        ``d-M-yyyy``, and ``d MMM yyyy`` with an English month abbreviation.
 
     Anything else, including empty text, is ``invalid``; null is ``null``.
+    ``trimmed`` may pass the already trimmed text.
     """
-    s = strip_ws(raw)
+    s = strip_ws(raw) if trimmed is None else trimmed
     slash = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
     dash = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})$"
     is_slash = s.rlike(slash)
@@ -82,7 +83,12 @@ def parse_order_date(raw: Column):
     return value, status
 
 
-def parse_price(raw: Column):
+def strip_price_text(raw: Column) -> Column:
+    """Price text without rupee signs, commas and white space."""
+    return F.regexp_replace(raw, r"(?U)[₹,\s]", "")
+
+
+def parse_price(raw: Column, stripped: Column | None = None):
     """Parse one list-price text such as ``1200``, ``₹1,25,000`` or ``₹ 1200.00``.
 
     Null text, or text mentioning request/call/contact/na in any case, is
@@ -91,7 +97,8 @@ def parse_price(raw: Column):
     ``symbol_stripped`` (a rupee sign or comma was present) or
     ``text_fallback`` for every missing value.
     """
-    stripped = F.regexp_replace(raw, r"(?U)[₹,\s]", "")
+    if stripped is None:
+        stripped = strip_price_text(raw)
     usable = raw.isNotNull() & ~raw.rlike(PRICE_MISSING_WORDS) & stripped.rlike(DECIMAL_NUMBER)
     value = F.when(usable, stripped.try_cast("double"))
     had_symbol = raw.contains("₹") | raw.contains(",")
@@ -101,15 +108,16 @@ def parse_price(raw: Column):
     return value, status
 
 
-def parse_rating(raw: Column):
+def parse_rating(raw: Column, key: Column | None = None):
     """Parse one product-rating text onto the 1-5 scale (before filling).
 
     ``4 stars`` (any case or suffix) is the number capped at 5
     (``stars_format``); a whole ``n/5`` or ``n/5.0`` is n capped at 5
     (``fraction_format``); a bare decimal in [1, 5] is rounded to one place
     half to even (``direct_float``). Null is ``null``; the rest is ``invalid``.
+    ``key`` may pass the already trimmed, lower-cased text.
     """
-    s = norm_key(raw)
+    s = norm_key(raw) if key is None else key
     stars = r"^([0-9]+(\.[0-9]+)?)\s*star"
     frac = r"^([0-9]+(\.[0-9]+)?)\s*/\s*5(\.0)?$"
     is_stars = s.rlike(stars)
@@ -127,15 +135,15 @@ def parse_rating(raw: Column):
     return value, status
 
 
-def parse_delivery_days(raw: Column):
+def parse_delivery_days(raw: Column, key: Column | None = None):
     """Parse one delivery-time text into days (before filling and clipping).
 
     Text containing ``same`` or ``next`` is 0 (``same_day``); a leading
     ``a-b`` (hyphen or en dash) is the midpoint (``range``, unbounded); a
     leading integer must lie in [0, 30] (``numeric``; ``3.7`` is 3). The rest,
-    null included, is ``invalid``.
+    null included, is ``invalid``. ``key`` may pass the normalised text.
     """
-    s = norm_key(raw)
+    s = norm_key(raw) if key is None else key
     rng = r"^([0-9]+)\s*[-–]\s*([0-9]+)"
     lead = r"^(-?[0-9]+)"
     is_same = s.contains("same") | s.contains("next")

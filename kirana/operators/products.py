@@ -53,37 +53,47 @@ def category_lifecycle(clean: DataFrame, top: int = 6) -> DataFrame:
             .orderBy("order_year", "category"))
 
 
+# Most categories correlated pairwise (the matrix is this size squared).
+MAX_CORRELATED = 1000
+
+
 def category_correlation(clean: DataFrame) -> DataFrame:
     """Pearson correlation of zero-filled yearly revenue for every category pair.
 
-    The yearly table is pivoted to one column per category (the label count is
-    checked) and every pair's covariance is one aggregate over the years.
+    The yearly revenue table (years x categories, the label count checked)
+    becomes one vector per year and Spark ML computes the correlation
+    matrix; a constant series or fewer than two years gives null.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     spark = clean.sparkSession
     yearly = clean.groupBy("order_year", "category").agg(F.sum(AMOUNT).alias("_r"))
-    cats = sorted(collect_labels(yearly, "category"), key=lambda c: (c is None, c))
+    # The result has one row per pair, so the category count is capped.
+    cats = sorted(collect_labels(yearly, "category", MAX_CORRELATED), key=lambda c: (c is None, c))
+    schema = "category_a string, category_b string, corr double"
     if not cats:
-        return spark.createDataFrame([], "category_a string, category_b string, corr double")
+        return spark.createDataFrame([], schema)
     names = [f"_c{i}" for i in range(len(cats))]
     wide = (yearly.groupBy("order_year").pivot("category", cats).agg(F.sum("_r"))
             .toDF("order_year", *names)
-            .select("order_year", *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names]))
-    aggs = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            if j < i:
-                continue
-            r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            aggs.append(r.alias(f"r_{i}_{j}"))
-    row = wide.agg(*aggs).first()
-    out = []
+            .select(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names]))
+    stats = wide.agg(F.count(F.lit(1)).alias("years"),
+                     *[F.stddev_samp(n).alias(n) for n in names]).first()
+    usable = [stats["years"] >= 2 and (stats[n] or 0.0) > 0 for n in names]
+    matrix = None
+    if stats["years"] >= 2:
+        vectors = VectorAssembler(inputCols=names, outputCol="_v").transform(wide).select("_v")
+        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(cats):
         for j, b in enumerate(cats):
-            v = row[f"r_{min(i, j)}_{max(i, j)}"]
-            out.append((a, b, None if v is None else float(v)))
-    return spark.createDataFrame(out, "category_a string, category_b string, corr double")
+            if matrix is None or not (usable[i] and usable[j]):
+                v = None
+            else:
+                v = 1.0 if i == j else float(matrix[i][j])
+            rows.append((a, b, v))
+    return spark.createDataFrame(rows, schema)
 
 
 def top_by_revenue(clean: DataFrame, key: str, n: int, extra=()) -> DataFrame:

@@ -74,7 +74,7 @@ def small_domain_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """
     keys = _cols(by)
     agg = F.percentile(F.col(value), list(probs))
-    out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(agg.alias("_qs"))
+    out = df.groupBy(*keys).agg(agg.alias("_qs"))
     return out.select(*keys, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
@@ -103,9 +103,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
     nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     v = F.col(value).cast("double")
     key_cols = [F.col(k) for k in user_keys] or [F.lit(0).alias("_g")]
+    # Counting non-null values (rather than filtering nulls first) keeps
+    # the value expression from being pushed below a repartition and
+    # evaluated twice; the null group gets weight 0 and is dropped after.
     vc = (df.select(*key_cols, v.alias("_v"))
-          .where(F.col("_v").isNotNull())
-          .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")))
+          .groupBy(*keys, "_v").agg(F.count("_v").alias("_w"))
+          .where(F.col("_w") > 0))
 
     fractions = [i / nb for i in range(1, nb)]
     probe = vc.agg(F.count(F.lit(1)).alias("distinct"),
@@ -186,9 +189,9 @@ def mode_value(df: DataFrame, value: str):
     Values are counted map-side first, then the top row is taken with a
     distributed top-1, so no task sees more than its share of values.
     """
-    top = (df.where(F.col(value).isNotNull()).groupBy(value).count()
-           .orderBy(F.desc("count"), F.asc(value)).limit(1).collect())
-    return top[0][value] if top else None
+    top = (df.groupBy(value).agg(F.count(value).alias("_n"))
+           .orderBy(F.desc("_n"), F.asc_nulls_last(value)).limit(1).collect())
+    return top[0][value] if top and top[0]["_n"] > 0 else None
 
 
 def share_of_total(df: DataFrame, part: str, by=None, name: str = "share") -> DataFrame:

@@ -23,11 +23,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.functions.aliases import (clean_category_value, clean_city_value,
-                                      clean_payment_value)
+from kirana.functions.aliases import (city_key, clean_category_value,
+                                      clean_city_value, clean_payment_value,
+                                      label_key)
 from kirana.functions.parsers import (parse_delivery_days, parse_flag,
                                       parse_order_date, parse_price,
-                                      parse_rating)
+                                      parse_rating, strip_price_text)
+from kirana.functions.text import norm_key, strip_ws
 from kirana.operators.cleaning import (FLAG_COLUMNS, Dictionaries, FillValues,
                                        amount_column, calendar_columns,
                                        discount_column, fit_bounded_medians,
@@ -53,25 +55,42 @@ def parse_raw(raw: DataFrame, dicts: Dictionaries, substring: bool = True) -> Da
 
     Adds status columns ``_st_<step>`` and ``_std_<step>`` for the report.
     Columns absent from the input are skipped; other columns pass through.
+    Each dirty text is normalised once, in its own projection, and every
+    rule then reads that column instead of repeating the normalisation.
     """
     cols = raw.columns
+    keys = {}
+    if "order_date" in cols:
+        keys["_k_date"] = strip_ws(F.col("order_date"))
+    if "original_price_inr" in cols:
+        keys["_k_price"] = strip_price_text(F.col("original_price_inr"))
+    if "product_rating" in cols:
+        keys["_k_rating"] = norm_key(F.col("product_rating"))
+    if "customer_city" in cols:
+        keys["_k_city"] = city_key(F.col("customer_city"))
+    if "category" in cols:
+        keys["_k_category"] = label_key(F.col("category"))
+    if "delivery_days" in cols:
+        keys["_k_delivery"] = norm_key(F.col("delivery_days"))
     out = {}
     if "order_date" in cols:
-        out["order_date"], out["_st_date"] = parse_order_date(F.col("order_date"))
+        out["order_date"], out["_st_date"] = parse_order_date(F.col("order_date"), F.col("_k_date"))
     if "original_price_inr" in cols:
-        out["original_price_inr"], out["_st_price"] = parse_price(F.col("original_price_inr"))
+        out["original_price_inr"], out["_st_price"] = parse_price(F.col("original_price_inr"), F.col("_k_price"))
     if "product_rating" in cols:
-        out["product_rating"], out["_st_rating"] = parse_rating(F.col("product_rating"))
+        out["product_rating"], out["_st_rating"] = parse_rating(F.col("product_rating"), F.col("_k_rating"))
     if "customer_city" in cols:
-        out["customer_city"], out["_std_city"] = clean_city_value(F.col("customer_city"), dicts.city, substring)
+        out["customer_city"], out["_std_city"] = clean_city_value(
+            F.col("customer_city"), dicts.city, substring, F.col("_k_city"))
     for flag in FLAG_COLUMNS:
         if flag in cols:
             out[flag] = parse_flag(F.col(flag))
     if "category" in cols:
-        out["category"], out["_std_category"] = clean_category_value(F.col("category"), dicts.category, substring)
+        out["category"], out["_std_category"] = clean_category_value(
+            F.col("category"), dicts.category, substring, F.col("_k_category"))
     if "delivery_days" in cols:
-        out["delivery_days"], out["_st_delivery"] = parse_delivery_days(F.col("delivery_days"))
-    return raw.withColumns(out)
+        out["delivery_days"], out["_st_delivery"] = parse_delivery_days(F.col("delivery_days"), F.col("_k_delivery"))
+    return raw.withColumns(keys).withColumns(out).drop(*keys)
 
 
 def fit_fills(parsed: DataFrame, fill: bool = True) -> FillValues:
@@ -138,10 +157,24 @@ class CleaningRun:
         return self._report
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Use every core for parsing when the scan yields too few partitions.
+
+    A landing file with few row groups is read by few tasks, and parsing is
+    the costly per-row work. Large inputs already split into many scan
+    partitions and are left as they are.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def clean_transactions_run(raw: DataFrame, alias_map: DataFrame, substring: bool = True,
                            fill: bool = True, checkpoint: bool = True) -> CleaningRun:
     """Run the cleaning job and keep its intermediate tables for reporting."""
     dicts = Dictionaries.from_table(alias_map)
+    raw = spread(raw)
     parsed = parse_raw(raw, dicts, substring)
     fills = fit_fills(parsed, fill)
     filled = apply_fills(parsed, fills)
@@ -251,8 +284,11 @@ def quality_report(run: CleaningRun) -> DataFrame:
             ("total", total, None), ("invalid_filled", filled, None),
             ("fill_value", None if med is None else int(med), None)])
     # Duplicates and outliers, over the filled rows.
-    filled_rows = run.filled.select(*data_columns(run.filled))
-    distinct_data = filled_rows.distinct().count()
+    # Exact repeats share their id, so distinct data rows are counted as
+    # distinct (id, 64-bit hash of the data columns) pairs: the shuffle
+    # carries two columns instead of twenty-nine.
+    data_hash = F.xxhash64(*[F.col(c) for c in data_columns(run.filled)])
+    distinct_data = run.filled.select("transaction_id", data_hash.alias("_h")).distinct().count()
     repaired = run.repaired
     r = repaired.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_if(F.col("is_bulk_order")).alias("bulk"),
