@@ -78,38 +78,72 @@ def small_domain_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return out.select(*keys, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
+def value_counts(df: DataFrame, value: str, by=None) -> DataFrame:
+    """(group keys, ``_v``, ``_w``): each distinct non-null value and its count.
+
+    Counting non-null values (rather than filtering nulls first) keeps the
+    value expression from being pushed below a repartition and evaluated
+    twice; the null group gets weight 0 and is dropped after the aggregate.
+    Without ``by`` a constant key ``_g`` stands in for the group.
+    """
+    user_keys = _cols(by)
+    keys = user_keys or ["_g"]
+    key_cols = [F.col(k) for k in user_keys] or [F.lit(0).alias("_g")]
+    return (df.select(*key_cols, F.col(value).cast("double").alias("_v"))
+            .groupBy(*keys, "_v").agg(F.count("_v").alias("_w"))
+            .where(F.col("_w") > 0))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
                     buckets: int | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group, at scale.
 
     Result: one row per group with columns ``n`` (non-null count) and
     ``q0, q1, ...`` in ``probs`` order (null when the group has no values).
-
-    How it stays distributed:
-
-    1. Values are reduced to (group, value, count): duplicates collapse
-       map-side, so a hot value costs one row.
-    2. A sketch (``percentile_approx``) over those distinct values picks
-       bucket boundaries; every (group, bucket) holds a bounded slice.
-    3. Bucket sizes are summed per group and turned into starting ranks with
-       a window over the small bucket table.
-    4. A window inside each (group, bucket) gives each distinct value its
-       rank range; the ranks needed by each quantile are joined in.
+    See :func:`weighted_quantiles` for how the work stays distributed.
     """
+    return weighted_quantiles(value_counts(df, value, by), probs, by, buckets)
+
+
+def weighted_quantiles(vc: DataFrame, probs: Sequence[float], by=None,
+                       buckets: int | None = None) -> DataFrame:
+    """Exact quantiles from a (group, ``_v``, ``_w``) value-count table.
+
+    1. Values arrive reduced to (group, value, count): duplicates collapsed
+       map-side, so a hot value costs one row. The table is persisted while
+       the steps below read it.
+    2. If the number of distinct (group, value) pairs is within a checked
+       bound, one weighted ``percentile`` aggregate is exact and its
+       per-group buffer is bounded by that count.
+    3. Otherwise a sketch (``percentile_approx``) over the distinct values
+       picks bucket boundaries; bucket sizes are summed per group and turned
+       into starting ranks with a window over the small bucket table; a
+       window inside each (group, bucket) gives each distinct value its rank
+       range, and the ranks each quantile needs are joined in.
+
+    The result (one row per group) is computed eagerly and returned as a
+    small table, so the value counts can be released.
+    """
+    from pyspark.storagelevel import StorageLevel
+
     user_keys = _cols(by)
-    # A constant group key keeps every join below an equi-join.
     keys = user_keys or ["_g"]
-    spark = df.sparkSession
+    spark = vc.sparkSession
     nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
-    v = F.col(value).cast("double")
-    key_cols = [F.col(k) for k in user_keys] or [F.lit(0).alias("_g")]
-    # Counting non-null values (rather than filtering nulls first) keeps
-    # the value expression from being pushed below a repartition and
-    # evaluated twice; the null group gets weight 0 and is dropped after.
-    vc = (df.select(*key_cols, v.alias("_v"))
-          .groupBy(*keys, "_v").agg(F.count("_v").alias("_w"))
-          .where(F.col("_w") > 0))
-
+    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _quantiles_from_counts(vc, keys, user_keys, probs, nb)
+        rows = result.limit(BROADCAST_ROWS + 1).collect()
+        if len(rows) <= BROADCAST_ROWS:
+            return spark.createDataFrame(rows, result.schema)
+        from kirana.session import stored_copy
+        return stored_copy(result, "quantiles")
+    finally:
+        vc.unpersist()
+
+
+def _quantiles_from_counts(vc: DataFrame, keys, user_keys, probs, nb) -> DataFrame:
+    spark = vc.sparkSession
     fractions = [i / nb for i in range(1, nb)]
     probe = vc.agg(F.count(F.lit(1)).alias("distinct"),
                    F.percentile_approx("_v", fractions, 10 * nb).alias("s")).first()

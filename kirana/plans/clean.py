@@ -18,6 +18,7 @@ broadcast tables whose size has been checked.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,8 @@ from kirana.functions.parsers import (parse_delivery_days, parse_flag,
                                       parse_order_date, parse_price,
                                       parse_rating, strip_price_text)
 from kirana.functions.text import norm_key, strip_ws
-from kirana.operators.cleaning import (FLAG_COLUMNS, Dictionaries, FillValues,
+from kirana.operators.cleaning import (DEFAULT_FILL_DATE, FLAG_COLUMNS,
+                                       Dictionaries, FillValues,
                                        amount_column, calendar_columns,
                                        discount_column, fit_bounded_medians,
                                        fit_date_fill, fit_price_fill,
@@ -40,8 +42,9 @@ from kirana.operators.cleaning import (FLAG_COLUMNS, Dictionaries, FillValues,
 from kirana.operators.dedup import (data_columns, flag_bulk_orders,
                                     keep_first)
 from kirana.operators.outliers import fix_decimal_shift, replace_price_outliers
+from kirana.operators.stats import value_counts, weighted_quantiles
 from kirana.schema import CLEAN_COLUMNS, DATA_COLUMNS
-from kirana.session import cut_lineage
+from kirana.session import stored_copy
 
 # Parse statuses per step, in report order.
 DATE_STATUSES = ["dmy_slash", "dmy_dash", "iso", "invalid", "null"]
@@ -93,22 +96,87 @@ def parse_raw(raw: DataFrame, dicts: Dictionaries, substring: bool = True) -> Da
     return raw.withColumns(keys).withColumns(out).drop(*keys)
 
 
-def fit_fills(parsed: DataFrame, fill: bool = True) -> FillValues:
-    """Table-wide fill values over all parsed rows (one small job each)."""
-    fills = FillValues()
-    if not fill:
-        return fills
+_EPOCH = "1970-01-01"
+
+# Profile kinds whose values feed the fill statistics.
+VALUE_KINDS = ["date", "price", "rating", "delivery"]
+
+
+def profile_pairs(parsed: DataFrame) -> DataFrame:
+    """One (kind, label, value) pair per row and profiled column.
+
+    Value kinds carry the parsed date (days since 1970), price, rating and
+    delivery time; the other kinds carry a label: each parse status, each
+    standardisation and flag outcome, and each canonical city and category.
+    """
     cols = parsed.columns
+    parts = [("total", F.lit(""), None)]
     if "order_date" in cols:
-        fills.modal_date = fit_date_fill(parsed, "order_date")
-    if "original_price_inr" in cols:
-        fills.price_median = fit_price_fill(parsed, "original_price_inr")
-    bounded = [c for c in ("product_rating", "delivery_days") if c in cols]
-    medians = fit_bounded_medians(parsed, bounded)
-    if "product_rating" in medians:
-        fills.rating_median = rating_fill_value(medians["product_rating"])
-    fills.delivery_median = medians.get("delivery_days")
-    return fills
+        parts.append(("date", None, F.datediff(F.col("order_date"), F.lit(_EPOCH).cast("date"))))
+    for kind, col in (("price", "original_price_inr"), ("rating", "product_rating"),
+                      ("delivery", "delivery_days")):
+        if col in cols:
+            parts.append((kind, None, F.col(col)))
+    for st in ("_st_date", "_st_price", "_st_rating", "_st_delivery", "_std_city", "_std_category"):
+        if st in cols:
+            parts.append((st, F.col(st).cast("string"), None))
+    for flag in FLAG_COLUMNS:
+        if flag in cols:
+            parts.append((f"true:{flag}", F.col(flag).cast("string"), None))
+    for col in ("customer_city", "category"):
+        if col in cols:
+            parts.append((f"unique:{col}", F.col(col), None))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"),
+                 (label if label is not None else F.lit(None)).cast("string").alias("label"),
+                 (value if value is not None else F.lit(None)).cast("double").alias("_v"))
+        for k, label, value in parts])).alias("_p")
+    return parsed.select(pairs).select("_p.*")
+
+
+def profile_counts(parsed: DataFrame) -> DataFrame:
+    """(kind, label, ``_v``, ``_w``): the profile pairs counted map-side."""
+    return profile_pairs(parsed).groupBy("kind", "label", "_v").agg(F.count(F.lit(1)).alias("_w"))
+
+
+def fit_fills(parsed: DataFrame, fill: bool = True):
+    """Fill values and the parse profile over all parsed rows, from one pass.
+
+    Every row contributes its profile pairs, reduced map-side to a small
+    (kind, label, value, count) table. The most frequent date and the
+    medians are read from that table, and so are the counts the quality
+    report needs, so the raw rows are parsed once for all of them.
+    Returns ``(FillValues, profile)`` where ``profile`` maps (kind, label)
+    to a count, and ("distinct", column) to the number of distinct values.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    fills = FillValues()
+    cols = parsed.columns
+    counts = profile_counts(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled = (counts.where(~F.col("kind").isin(*VALUE_KINDS) & ~F.col("kind").startswith("unique:"))
+                    .select("kind", "label", "_w").limit(100_000).collect())
+        profile = {(r["kind"], r["label"]): r["_w"] for r in labelled}
+        for r in (counts.where(F.col("kind").startswith("unique:")).groupBy("kind")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()):
+            profile[("distinct", r["kind"].split(":", 1)[1])] = r["n"]
+        if fill:
+            values = counts.where(F.col("kind").isin(*VALUE_KINDS) & F.col("_v").isNotNull())
+            if "order_date" in cols:
+                top = (values.where(F.col("kind") == "date").orderBy(F.desc("_w"), F.asc("_v"))
+                       .limit(1).collect())
+                fills.modal_date = (dt.date(1970, 1, 1) + dt.timedelta(days=int(top[0]["_v"]))
+                                    if top else DEFAULT_FILL_DATE)
+            medians = {r["kind"]: r["q0"] for r in weighted_quantiles(
+                values.where(F.col("kind") != "date").select("kind", "_v", "_w"), [0.5], "kind").collect()}
+            fills.price_median = medians.get("price")
+            if "product_rating" in cols:
+                fills.rating_median = rating_fill_value(medians.get("rating"))
+            fills.delivery_median = medians.get("delivery")
+    finally:
+        counts.unpersist()
+    return fills, profile
 
 
 def apply_fills(parsed: DataFrame, fills: FillValues) -> DataFrame:
@@ -147,6 +215,7 @@ class CleaningRun:
     clean: DataFrame
     fills: FillValues
     dicts: Dictionaries
+    profile: dict = field(default_factory=dict)
     substring: bool = True
     _report: DataFrame | None = field(default=None, repr=False)
 
@@ -176,14 +245,14 @@ def clean_transactions_run(raw: DataFrame, alias_map: DataFrame, substring: bool
     dicts = Dictionaries.from_table(alias_map)
     raw = spread(raw)
     parsed = parse_raw(raw, dicts, substring)
-    fills = fit_fills(parsed, fill)
+    fills, profile = fit_fills(parsed, fill)
     filled = apply_fills(parsed, fills)
     # The earliest arrival per id also survives exact de-duplication (its
     # exact repeats share the id and arrive no earlier), so one keep-first
     # per id gives the result of both steps.
     deduped = keep_first(filled.drop(*_report_columns(filled)), ["transaction_id"])
     if checkpoint:
-        deduped = cut_lineage(deduped)
+        deduped = stored_copy(deduped, "deduped")
     bulk = flag_bulk_orders(deduped)
     if "original_price_inr" in bulk.columns:
         repaired = replace_price_outliers(fix_decimal_shift(bulk))
@@ -191,7 +260,7 @@ def clean_transactions_run(raw: DataFrame, alias_map: DataFrame, substring: bool
         repaired = bulk.withColumn("shifted", F.lit(False)).withColumn("capped", F.lit(False))
     clean = finish(repaired, dicts, substring)
     return CleaningRun(raw=raw, filled=filled, deduped=deduped, repaired=repaired,
-                       clean=clean, fills=fills, dicts=dicts, substring=substring)
+                       clean=clean, fills=fills, dicts=dicts, profile=profile, substring=substring)
 
 
 def finish(repaired: DataFrame, dicts: Dictionaries, substring: bool = True) -> DataFrame:
@@ -226,26 +295,29 @@ def _rows(step, column, metrics):
 def quality_report(run: CleaningRun) -> DataFrame:
     """Per-step parse outcomes, fill values, duplicate and outlier counts.
 
-    Long form: (step, column_name, metric, value, text_value). Counts come
-    from one aggregate pass over the parsed rows, one distinct count of the
-    data columns, and one pass over the repaired rows.
+    Long form: (step, column_name, metric, value, text_value). Parse counts
+    come from the profile taken with the fill statistics; duplicates need one
+    distinct count of the data columns and outliers one pass over the
+    repaired rows.
     """
     spark = run.raw.sparkSession
-    parsed = parse_raw(run.raw, run.dicts, run.substring)
-    cols = parsed.columns
-    aggs = [F.count(F.lit(1)).alias("total")]
-    status_sets = {"_st_date": DATE_STATUSES, "_st_price": PRICE_STATUSES,
-                   "_st_rating": RATING_STATUSES, "_st_delivery": DELIVERY_STATUSES}
-    for st, values in status_sets.items():
-        if st in cols:
-            aggs += [F.count_if(F.col(st) == v).alias(f"{st}:{v}") for v in values]
-    for std in ("_std_city", "_std_category"):
-        if std in cols:
-            aggs.append(F.count_if(F.col(std)).alias(std))
-    flags = [c for c in FLAG_COLUMNS if c in cols]
-    aggs += [F.count_if(F.col(c)).alias(f"true:{c}") for c in flags]
-    a = parsed.agg(*aggs).first()
-    total = a["total"]
+    cols = run.filled.columns
+    prof = run.profile
+
+    class _Counts(dict):
+        def __missing__(self, key):
+            return 0
+
+    a = _Counts()
+    for (kind, label), n in prof.items():
+        if kind.startswith("_std_"):
+            if label == "true":
+                a[kind] = n
+        elif kind.startswith("_st_"):
+            a[f"{kind}:{label}"] = n
+        elif kind.startswith("true:") and label == "true":
+            a[kind] = n
+    total = prof.get(("total", ""), 0)
     f = run.fills
     rows = []
     if "_st_date" in cols:
@@ -266,16 +338,17 @@ def quality_report(run: CleaningRun) -> DataFrame:
         rows += _rows("ratings", "product_rating", counts + [
             ("total", total, None), ("null_filled", filled, None), ("fill_value", f.rating_median, None)])
     if "_std_city" in cols:
-        uniq = parsed.select("customer_city").distinct().count()
         rows += _rows("cities", "customer_city", [
-            ("total", total, None), ("standardized", a["_std_city"], None), ("unique_after", uniq, None)])
+            ("total", total, None), ("standardized", a["_std_city"], None),
+            ("unique_after", prof.get(("distinct", "customer_city"), 0), None)])
+    flags = [c for c in FLAG_COLUMNS if c in cols]
     for c in flags:
         rows += _rows("booleans", c, [("true_count", a[f"true:{c}"], None),
                                       ("false_count", total - a[f"true:{c}"], None)])
     if "_std_category" in cols:
-        uniq = parsed.select("category").distinct().count()
         rows += _rows("categories", "category", [
-            ("total", total, None), ("standardized", a["_std_category"], None), ("unique_after", uniq, None)])
+            ("total", total, None), ("standardized", a["_std_category"], None),
+            ("unique_after", prof.get(("distinct", "category"), 0), None)])
     if "_st_delivery" in cols:
         counts = [(s, a[f"_st_delivery:{s}"], None) for s in DELIVERY_STATUSES]
         med = f.delivery_median
@@ -298,11 +371,11 @@ def quality_report(run: CleaningRun) -> DataFrame:
         ("before", total, None), ("exact_removed", total - distinct_data, None),
         ("txnid_removed", distinct_data - r["rows"], None),
         ("bulk_orders_flagged", r["bulk"], None), ("final_rows", r["rows"], None)])
-    if "original_price_inr" in cols:
+    if "original_price_inr" in run.raw.columns:
         rows += _rows("outliers", "original_price_inr", [
             ("decimal_shift_corrected", r["shifted"], None), ("extreme_capped", r["capped"], None),
             ("total_corrected", r["shifted"] + r["capped"], None)])
-    if "payment_method" in cols:
+    if "payment_method" in run.raw.columns:
         pay_value, pay_std = clean_payment_value(F.col("payment_method"), run.dicts.payment, run.substring)
         pay = repaired.select(pay_value.alias("m"), pay_std.alias("s"))
         dist = pay.groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s")).alias("s")).collect()

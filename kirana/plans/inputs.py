@@ -2,8 +2,9 @@
 
 Analyses read clean order lines. Cleaning is the expensive part (parsing,
 fill statistics, de-duplication), so a session cleans a landing folder once,
-checkpoints the result to the shared checkpoint folder and lets every
-analysis read that copy, as a nightly job that writes the clean table would.
+stores the result as a Parquet table partitioned by order year in the shared
+checkpoint folder and lets every analysis read that copy, as a nightly job
+that writes the clean table would: each analysis reads only its columns.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.plans.clean import CleaningRun, clean_transactions_run
-from kirana.session import cut_lineage
+from kirana.session import stored_copy
 from kirana.sources import (read_alias_map, read_catalog, read_city_geo,
                             read_festival_calendar, read_txn_raw)
 
@@ -33,7 +34,7 @@ def cleaning_run(spark: SparkSession, base: str) -> CleaningRun:
         run = _RUNS.get(key)
         if run is None:
             run = clean_transactions_run(read_txn_raw(spark, base), read_alias_map(spark, base))
-            run.clean = cut_lineage(run.clean)
+            run.clean = stored_copy(run.clean, "clean", partition_by="order_year")
             _RUNS[key] = run
         return run
 

@@ -76,14 +76,15 @@ def dashboard_session(clean: DataFrame, festival_months: list[int], page: str =
                       year_from=None, year_to=None, category=None, membership: str = "all") -> DataFrame:
     """Apply the user's filter once, then build every chart table of ``page``.
 
-    The filtered rows are checkpointed so the page's charts read them once
-    instead of re-filtering the whole table per chart.
+    The filtered rows are stored once (columnar, in the shared checkpoint
+    folder) so the page's charts read them instead of re-filtering the whole
+    table per chart.
     """
-    from kirana.session import cut_lineage
+    from kirana.session import stored_copy
 
     if page not in PAGES:
         raise ValueError(f"unknown page {page!r}; pages: {sorted(PAGES)}")
-    filtered = cut_lineage(filter_transactions(clean, year_from, year_to, category, membership))
+    filtered = stored_copy(filter_transactions(clean, year_from, year_to, category, membership), "filtered")
     return as_sections(PAGES[page](filtered, festival_months))
 
 

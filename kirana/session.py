@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Like :func:`cut_lineage` this cuts the lineage on shared storage, but the
+    copy is columnar: later jobs read only the columns they use, push
+    filters into the scan and, with ``partition_by``, skip whole partitions.
+    Each call writes a new folder, so a copy in use is never overwritten.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "kirana-tables", f"{name}-{uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        df = df.sortWithinPartitions(partition_by)
+        writer = df.write.mode("errorifexists").partitionBy(partition_by)
+    writer.parquet(path)
+    out = spark.read.parquet(path)
+    return out.select(*df.columns)
