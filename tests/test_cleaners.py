@@ -119,3 +119,13 @@ def test_amounts_derived_only_when_absent(spark):
     assert [(r["discount_percent"], r["final_amount_inr"]) for r in kept] == [(15.0, None), (0.0, 5.0)]
     derived = K.derive_amounts(raw.drop("final_amount_inr")).orderBy("src_row").collect()
     assert [r["final_amount_inr"] for r in derived] == [850.0, 999.0]
+
+
+def test_no_break_and_ideographic_spaces_are_trimmed(spark):
+    dicts = K.Dictionaries.from_table(alias_table(spark, ALIASES))
+    raw = raw_rows(spark, [{"customer_city": " Mumbai　", "category": "\tFashion ",
+                            "order_date": " 2020-03-05 "}])
+    city = K.clean_cities(raw, dicts).collect()[0]
+    assert (city["customer_city"], city["standardized"]) == ("Mumbai", True)
+    assert K.clean_categories(raw, dicts).collect()[0]["category"] == "Fashion"
+    assert K.clean_dates(raw).collect()[0]["status"] == "iso"
