@@ -6,18 +6,21 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kirana.sources import read_alias_map
 from kirana.streaming import daily, ingest, late
 
 
-def _landing(data_root, scratch, parts):
-    """Copy the small raw table into ``parts`` arrival-ordered landing files."""
+def _landing(data_root, scratch, parts, newest_first=False):
+    """Copy the small raw table into ``parts`` landing files, in arrival order
+    (or newest first, so later files hold earlier arrivals of the same ids)."""
     src = os.path.join(data_root, "odd")
     land = os.path.join(scratch, "landing")
     os.makedirs(land)
-    table = pq.read_table(os.path.join(src, "txn_raw.parquet")).sort_by("loaded_at")
+    order = "descending" if newest_first else "ascending"
+    table = pq.read_table(os.path.join(src, "txn_raw.parquet")).sort_by([("loaded_at", order)])
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
         pq.write_table(table.slice(i * step, step), os.path.join(land, f"txn_raw_{i:03d}.parquet"))
@@ -57,8 +60,14 @@ def test_restart_after_new_files_arrive(spark, data_root, scratch):
     shutil.move(os.path.join(held, "txn_raw_002.parquet"), os.path.join(land, "txn_raw_002.parquet"))
     after = daily.run_daily_revenue(spark, land, aliases, table, dtab, ck)
     fresh = daily.daily_revenue(ingest.read_ingested(spark, table))
-    assert _rows(after) == _rows(fresh.select("order_date", F.col("orders").cast("long"), "revenue",
-                                              F.col("late_rows").cast("long")))
+    got = {r["order_date"]: (r["orders"], r["revenue"], r["late_rows"]) for r in after.collect()}
+    want = {r["order_date"]: (r["orders"], r["revenue"], r["late_rows"]) for r in fresh.collect()}
+    assert got.keys() == want.keys()
+    for day, (orders, revenue, late_rows) in want.items():
+        assert got[day][0] == orders and got[day][2] == late_rows
+        assert (got[day][1] is None) == (revenue is None)
+        if revenue is not None:
+            assert got[day][1] == pytest.approx(revenue, rel=1e-9, abs=1e-6)
 
 
 def test_late_report_counts_every_raw_row(spark, data_root, scratch):
@@ -67,3 +76,28 @@ def test_late_report_counts_every_raw_row(spark, data_root, scratch):
     raw = spark.read.parquet(os.path.join(land, "txn_raw_000.parquet"), os.path.join(land, "txn_raw_001.parquet"))
     parsed = late.delay_columns(raw)
     assert out.agg(F.sum("rows")).first()[0] == parsed.count()
+
+
+def test_daily_table_matches_a_full_recompute_over_many_batches(spark, data_root, scratch):
+    land = _landing(data_root, scratch, 5)
+    aliases = read_alias_map(spark, land)
+    table, ck, dtab = os.path.join(scratch, "t"), os.path.join(scratch, "ck"), os.path.join(scratch, "d")
+    out = daily.run_daily_revenue(spark, land, aliases, table, dtab, ck)
+    fresh = daily.daily_revenue(ingest.read_ingested(spark, table))
+    got = {r["order_date"]: (r["orders"], r["late_rows"]) for r in out.collect()}
+    assert got == {r["order_date"]: (r["orders"], r["late_rows"]) for r in fresh.collect()}
+
+
+def test_earlier_arrival_in_a_later_batch_wins(spark, data_root, scratch):
+    land = _landing(data_root, scratch, 4, newest_first=True)
+    aliases = read_alias_map(spark, land)
+    table, ck, dtab = os.path.join(scratch, "t"), os.path.join(scratch, "ck"), os.path.join(scratch, "d")
+    out = daily.run_daily_revenue(spark, land, aliases, table, dtab, ck)
+    ingested = ingest.read_ingested(spark, table)
+    raw = spark.read.parquet(*[os.path.join(land, f) for f in sorted(os.listdir(land)) if f.startswith("txn_raw")])
+    first = raw.groupBy("transaction_id").agg(F.min(F.struct("loaded_at", "src_file", "src_row")).alias("k"))
+    winners = ingested.join(first, "transaction_id").where(F.col("loaded_at") != F.col("k.loaded_at"))
+    assert winners.count() == 0
+    fresh = daily.daily_revenue(ingested)
+    got = {r["order_date"]: (r["orders"], r["late_rows"]) for r in out.collect()}
+    assert got == {r["order_date"]: (r["orders"], r["late_rows"]) for r in fresh.collect()}
