@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kirana.functions.bands import (PRICE_SEGMENT_EDGES, PRICE_SEGMENT_LABELS,
                                     right_closed_band)
 from kirana.functions.numeric import round_half_up
-from kirana.operators.measures import (AMOUNT, aov, mean, orders, revenue,
+from kirana.operators.measures import (aov, mean, orders, revenue,
                                        zero_filled_grid)
 from kirana.operators.stats import capped_histogram, exact_quantiles
 

@@ -278,3 +278,8 @@ yrs AS (SELECT order_year, 'fitted' AS kind, revenue AS actual FROM y
 SELECT yrs.order_year, kind, actual, CASE WHEN fit.n >= 2 THEN fit.a + fit.b * yrs.order_year END AS value
 FROM yrs, fit
 """
+
+SQL_MONTHLY_REVENUE_SQL = """
+SELECT order_year, order_month, sum(final_amount_inr) AS revenue, count(*) AS orders
+FROM clean WHERE order_year = 2023 GROUP BY order_year, order_month
+"""

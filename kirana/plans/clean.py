@@ -34,16 +34,14 @@ from kirana.functions.text import norm_key, strip_ws
 from kirana.operators.cleaning import (DEFAULT_FILL_DATE, FLAG_COLUMNS,
                                        Dictionaries, FillValues,
                                        amount_column, calendar_columns,
-                                       discount_column, fit_bounded_medians,
-                                       fit_date_fill, fit_price_fill,
-                                       filled_date, filled_delivery,
-                                       filled_price, filled_rating,
-                                       rating_fill_value)
+                                       discount_column, filled_date,
+                                       filled_delivery, filled_price,
+                                       filled_rating, rating_fill_value)
 from kirana.operators.dedup import (data_columns, flag_bulk_orders,
                                     keep_first)
 from kirana.operators.outliers import fix_decimal_shift, replace_price_outliers
-from kirana.operators.stats import value_counts, weighted_quantiles
-from kirana.schema import CLEAN_COLUMNS, DATA_COLUMNS
+from kirana.operators.stats import weighted_quantiles
+from kirana.schema import CLEAN_COLUMNS
 from kirana.session import stored_copy
 
 # Parse statuses per step, in report order.

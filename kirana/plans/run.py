@@ -432,6 +432,14 @@ def run_build_warehouse(spark: SparkSession, base: str) -> DataFrame:
                               read_festival_calendar(spark, base), root)
 
 
+def run_sql_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Load the warehouse, then run a parameterised SQL statement over it (year 2023)."""
+    root = table_folder(spark, "sql_monthly_revenue", base, "")
+    WH.build_warehouse(spark, clean_rows(spark, base), read_catalog(spark, base),
+                       read_festival_calendar(spark, base), root)
+    return WH.sql_over_warehouse(spark, root, WH.MONTHLY_REVENUE_STATEMENT, {"year": 2023})
+
+
 def run_refresh_analytics(spark: SparkSession, base: str) -> DataFrame:
     root = table_folder(spark, "refresh_analytics", base, "")
     clean = clean_rows(spark, base)

@@ -45,16 +45,20 @@ def read_festival_calendar(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, base, "festival_calendar", FESTIVAL_SCHEMA)
 
 
-def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, paths: str | list[str], null_value: str = "") -> DataFrame:
     """Read landing CSV files (with a header) as raw order lines.
 
     Every column is read as text and then cast to the raw schema, so a file
     whose header lists the columns in another order, or lacks some, still
     lines up by name. Each row keeps its file and its line position within
     that file, which later decide which of two repeated rows came first.
+    Surrounding white space is kept (it is part of the dirt the cleaners
+    measure); fields equal to ``null_value`` are null.
     """
     text = (spark.read.option("header", True).option("multiLine", False)
-            .option("mode", "PERMISSIVE").csv(paths))
+            .option("mode", "PERMISSIVE").option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", null_value).csv(paths))
     cols = []
     for field in RAW_TXN_SCHEMA.fields:
         if field.name in text.columns:

@@ -55,6 +55,7 @@ _CLEAN_QUERIES = {
     "kpis": R.KPIS_SQL,
     "filtered_kpis": E.FILTERED_KPIS_SQL,
     "build_warehouse": R.KPIS_SQL,
+    "sql_monthly_revenue": R.SQL_MONTHLY_REVENUE_SQL,
     "health_gauges": R.HEALTH_GAUGES_SQL,
     "yearly_revenue": R.YEARLY_REVENUE_SQL,
     "revenue_growth": R.REVENUE_GROWTH_SQL,

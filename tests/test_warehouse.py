@@ -62,3 +62,28 @@ def test_upsert_catalog_versions(spark, data_root, scratch):
     second = WH.upsert_catalog(spark, feed, scratch)
     assert first.count() <= second.count() == feed.select("product_id").distinct().count()
     assert {p.split("=")[0] for p in os.listdir(scratch) if not p.startswith(("_", "."))} == {"version"}
+
+
+def test_sql_with_bound_parameters(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    clean = clean_rows(spark, folder)
+    WH.build_warehouse(spark, clean, read_catalog(spark, folder), read_festival_calendar(spark, folder), scratch)
+    out = WH.sql_over_warehouse(spark, scratch, "SELECT COUNT(*) AS n FROM transactions WHERE order_year = :y",
+                                {"y": 2020}).collect()[0]["n"]
+    assert out == clean.where(F.col("order_year") == 2020).count()
+
+
+def test_csv_landing_round_trip(spark, data_root, scratch):
+    from kirana.sources import read_raw_csv, read_txn_raw, write_csv
+
+    raw = read_txn_raw(spark, os.path.join(data_root, "odd")).limit(300)
+    path = os.path.join(scratch, "landing_csv")
+    write_csv(raw, path, null_value="\\N")
+    back = read_raw_csv(spark, path, null_value="\\N")
+    assert back.schema == raw.schema
+    key = ["src_file", "src_row", "transaction_id", "loaded_at"]
+    cols = [c for c in raw.columns if c not in ("loaded_at",)]
+    a = sorted((tuple(r) for r in raw.select(*cols).collect()), key=str)
+    b = sorted((tuple(r) for r in back.select(*cols).collect()), key=str)
+    assert len(a) == len(b) and key
+    assert sum(1 for x, y in zip(a, b) if x != y) == 0
