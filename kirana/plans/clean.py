@@ -360,29 +360,35 @@ def quality_report(run: CleaningRun) -> DataFrame:
     # carries two columns instead of twenty-nine.
     data_hash = F.xxhash64(*[F.col(c) for c in data_columns(run.filled)])
     distinct_data = run.filled.select("transaction_id", data_hash.alias("_h")).distinct().count()
+    # One grouped pass over the repaired rows gives the duplicate, outlier
+    # and payment figures: grouped by canonical payment method (a handful of
+    # groups), summed here.
     repaired = run.repaired
-    r = repaired.agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_if(F.col("is_bulk_order")).alias("bulk"),
-                     F.count_if(F.col("shifted")).alias("shifted"),
-                     F.count_if(F.col("capped")).alias("capped")).first()
+    has_pay = "payment_method" in run.raw.columns
+    if has_pay:
+        pay_value, pay_std = clean_payment_value(F.col("payment_method"), run.dicts.payment, run.substring)
+    else:
+        pay_value, pay_std = F.lit(None).cast("string"), F.lit(False)
+    groups = (repaired.select(pay_value.alias("m"), pay_std.alias("s"), "is_bulk_order", "shifted", "capped")
+              .groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s")).alias("s"),
+                                F.count_if(F.col("is_bulk_order")).alias("bulk"),
+                                F.count_if(F.col("shifted")).alias("shifted"),
+                                F.count_if(F.col("capped")).alias("capped"))
+              .collect())
+    r = {k: sum(g[k] for g in groups) for k in ("n", "s", "bulk", "shifted", "capped")}
     rows += _rows("duplicates", "transaction_id", [
         ("before", total, None), ("exact_removed", total - distinct_data, None),
-        ("txnid_removed", distinct_data - r["rows"], None),
-        ("bulk_orders_flagged", r["bulk"], None), ("final_rows", r["rows"], None)])
+        ("txnid_removed", distinct_data - r["n"], None),
+        ("bulk_orders_flagged", r["bulk"], None), ("final_rows", r["n"], None)])
     if "original_price_inr" in run.raw.columns:
         rows += _rows("outliers", "original_price_inr", [
             ("decimal_shift_corrected", r["shifted"], None), ("extreme_capped", r["capped"], None),
             ("total_corrected", r["shifted"] + r["capped"], None)])
-    if "payment_method" in run.raw.columns:
-        pay_value, pay_std = clean_payment_value(F.col("payment_method"), run.dicts.payment, run.substring)
-        pay = repaired.select(pay_value.alias("m"), pay_std.alias("s"))
-        dist = pay.groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("s")).alias("s")).collect()
+    if has_pay:
         rows += _rows("payments", "payment_method", [
-            ("total", sum(x["n"] for x in dist), None),
-            ("standardized", sum(x["s"] for x in dist), None),
-            ("unique_after", len(dist), None)])
+            ("total", r["n"], None), ("standardized", r["s"], None), ("unique_after", len(groups), None)])
         rows += _rows("payments", "payment_method",
-                      [(f"distribution:{x['m']}", x["n"], x["m"]) for x in sorted(dist, key=lambda x: x["m"])])
+                      [(f"distribution:{g['m']}", g["n"], g["m"]) for g in sorted(groups, key=lambda g: g["m"])])
     schema = "step string, column_name string, metric string, value double, text_value string"
     return spark.createDataFrame(rows, schema)
 
