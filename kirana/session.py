@@ -41,7 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a scratch one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is; a local scratch folder is only a fallback for single-machine runs.
+    is (and must be set); a scratch folder is only a fallback for local-mode
+    sessions, where every task runs on this machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="kirana-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
