@@ -41,49 +41,66 @@ def quantile_bins(metrics: DataFrame, value: str, name: str, n_bins: int = 5) ->
     """Quintile-style bin of ``value`` per customer, 1..k, and the top bin k.
 
     Edges and ranks use the customers whose value is not null; a null value
-    gets a null bin.
+    gets a null bin. Returns (customer_id, ``name``, ``name``_top).
+    """
+    bin_col, top, ranked = _bin_plan(metrics, value, n_bins)
+    if ranked is None:
+        return metrics.select("customer_id", bin_col.alias(name), F.lit(top).alias(f"{name}_top"))
+    return (metrics.select("customer_id").join(ranked, "customer_id", "left")
+            .select("customer_id", F.col("_bin").alias(name), F.lit(top).alias(f"{name}_top")))
+
+
+def _bin_plan(metrics: DataFrame, value: str, n_bins: int = 5):
+    """How to bin ``value``: (bin column, top bin, ranked table or None).
 
     With distinct quantile edges the bin is 1 plus the number of inner edges
-    strictly below the value. With repeated edges, k = min(n_bins, distinct
-    values) and the bin is max(1, ceil((r - 1) * k / (n - 1))) for the rank r
-    by (value, customer_id); that rank is computed across tasks.
+    strictly below the value: a plain column expression. With repeated edges,
+    k = min(n_bins, distinct values) and the bin is
+    max(1, ceil((r - 1) * k / (n - 1))) for the rank r by (value,
+    customer_id); that rank is computed across tasks and returned as a
+    (customer_id, ``_bin``) table.
     """
     probs = [i / n_bins for i in range(n_bins + 1)]
     q = exact_quantiles(metrics, value, probs).first()
     n = q["n"] or 0
     edges = [q[f"q{i}"] for i in range(len(probs))]
+    v = F.col(value)
     if n == 0:
-        return metrics.select("customer_id", F.lit(None).cast("int").alias(name),
-                              F.lit(n_bins).alias(f"{name}_top"))
+        return F.lit(None).cast("int"), n_bins, None
     if len(set(edges)) == len(edges):
-        inner = edges[1:-1]
-        v = F.col(value)
         b = F.lit(1)
-        for e in inner:
+        for e in edges[1:-1]:
             b = b + F.when(v > F.lit(e), F.lit(1)).otherwise(F.lit(0))
-        b = F.when(v.isNotNull(), b)
-        return metrics.select("customer_id", b.cast("int").alias(name), F.lit(n_bins).alias(f"{name}_top"))
-    present = metrics.where(F.col(value).isNotNull())
+        return F.when(v.isNotNull(), b).cast("int"), n_bins, None
+    present = metrics.where(v.isNotNull())
     k = min(n_bins, present.select(value).distinct().count())
     if n == 1:
-        bins = present.select("customer_id", F.lit(1).alias(name))
-    else:
-        ranked = global_rank(present.select("customer_id", value), [value, "customer_id"], "_r")
-        b = F.greatest(F.lit(1), F.ceil((F.col("_r") - 1) * F.lit(k) / F.lit(n - 1)))
-        bins = ranked.select("customer_id", b.cast("int").alias(name))
-    # Customers without a value keep a null bin.
-    return (metrics.select("customer_id").join(bins, "customer_id", "left")
-            .select("customer_id", name, F.lit(k).alias(f"{name}_top")))
+        return F.when(v.isNotNull(), F.lit(1)), k, None
+    ranked = global_rank(present.select("customer_id", value), [value, "customer_id"], "_r")
+    b = F.greatest(F.lit(1), F.ceil((F.col("_r") - 1) * F.lit(k) / F.lit(n - 1)))
+    return None, k, ranked.select("customer_id", b.cast("int").alias("_bin"))
 
 
 def rfm_quantile_segments(metrics: DataFrame) -> DataFrame:
-    """Segments from summed quintile scores; recent, frequent, big spenders score high."""
-    r = quantile_bins(metrics, "recency", "_rb")
-    f = quantile_bins(metrics, "frequency", "f_score")
-    m = quantile_bins(metrics, "monetary", "m_score")
-    scored = (metrics.select("customer_id").join(r, "customer_id").join(f, "customer_id")
-              .join(m, "customer_id")
-              .withColumn("r_score", (F.col("_rb_top") + 1 - F.col("_rb")).cast("int")))
+    """Segments from summed quintile scores; recent, frequent, big spenders score high.
+
+    The per-customer metrics are stored once (columnar) and read by each
+    measure's quantiles. Bins are column expressions on that table; only a
+    measure whose quantile edges repeat needs its ranked bins joined back.
+    """
+    from kirana.session import stored_copy
+
+    metrics = stored_copy(metrics.select("customer_id", "recency", "frequency", "monetary"), "rfm")
+    scored = metrics
+    tops = {}
+    for measure, name in (("recency", "_rb"), ("frequency", "f_score"), ("monetary", "m_score")):
+        bin_col, top, ranked = _bin_plan(metrics, measure)
+        tops[name] = top
+        if ranked is None:
+            scored = scored.withColumn(name, bin_col)
+        else:
+            scored = scored.join(ranked.withColumnRenamed("_bin", name), "customer_id", "left")
+    scored = scored.withColumn("r_score", (F.lit(tops["_rb"] + 1) - F.col("_rb")).cast("int"))
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.select("customer_id", "r_score", "f_score", "m_score", total.cast("int").alias("total"),
                          segment_of(total, [(13, "Champions"), (10, "Loyal"), (7, "At Risk")]).alias("segment"))
