@@ -1,13 +1,13 @@
-"""Shared statistics: exact quantiles at scale, histograms, box statistics,
-shares of a total, top-k and small lookup joins.
+"""Shared statistics: exact quantiles at scale, a global rank, histograms,
+box statistics and size-checked lookup joins.
 
 Exact quantiles are the one place where Spark's built-ins do not scale by
 themselves: ``percentile`` keeps every distinct value of a group in one
 task's memory. :func:`exact_quantiles` instead ranks values across many tasks
 (value buckets from a sketch, prefix sums of bucket sizes, then a window
 inside each bucket), so no task holds more than one bucket of distinct
-values. Columns with a small known domain (ratings, delivery days) use
-:func:`small_domain_quantiles`, a single aggregate.
+values; when the distinct values are few (a checked count) one weighted
+aggregate does the same exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A statistics table with at most this many rows is shipped to every task
@@ -64,20 +64,6 @@ def join_stats(df: DataFrame, stats: DataFrame, by, how: str = "left") -> DataFr
     return df.join(renamed, cond, how).drop(*[f"__k_{k}" for k in keys])
 
 
-def small_domain_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                           by=None) -> DataFrame:
-    """Exact linear-interpolation quantiles for a column with few distinct values.
-
-    Returns one row per group with columns ``q0, q1, ...`` in ``probs`` order.
-    Memory per group is proportional to its distinct values, so use this only
-    for bounded domains (ratings, day counts).
-    """
-    keys = _cols(by)
-    agg = F.percentile(F.col(value), list(probs))
-    out = df.groupBy(*keys).agg(agg.alias("_qs"))
-    return out.select(*keys, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
-
-
 def value_counts(df: DataFrame, value: str, by=None) -> DataFrame:
     """(group keys, ``_v``, ``_w``): each distinct non-null value and its count.
 
@@ -228,23 +214,6 @@ def mode_value(df: DataFrame, value: str):
     return top[0][value] if top and top[0]["_n"] > 0 else None
 
 
-def share_of_total(df: DataFrame, part: str, by=None, name: str = "share") -> DataFrame:
-    """Add ``100 * part / sum(part)`` over the ``by`` groups (or all rows).
-
-    Meant for small aggregated tables (years, categories, segments): the
-    window over the whole table runs in one task.
-    """
-    keys = _cols(by)
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    total = F.sum(part).over(w)
-    return df.withColumn(name, F.try_divide(F.col(part).cast("double") * 100.0, total.cast("double")))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows by ``order`` (a distributed top-k, no full sort)."""
-    return df.orderBy(*order).limit(n)
-
-
 def capped_histogram(values: DataFrame, value: str, bins: int, cap_p: float,
                      count_name: str = "count", extra_stats: dict | None = None) -> DataFrame:
     """Equal-width histogram of ``value`` after capping at its ``cap_p`` quantile.
