@@ -463,6 +463,7 @@ def run_stream_ingest_transactions(spark: SparkSession, base: str) -> DataFrame:
     root = table_folder(spark, "stream_ingest", base, "")
     table = os.path.join(root, "clean")
     ingest.ingest_stream(spark, base, read_alias_map(spark, base), table, os.path.join(root, "_checkpoint"))
+    ingest.compact_ingested(spark, table)
     return ingest.read_ingested(spark, table)
 
 

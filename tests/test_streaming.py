@@ -101,3 +101,26 @@ def test_earlier_arrival_in_a_later_batch_wins(spark, data_root, scratch):
     fresh = daily.daily_revenue(ingested)
     got = {r["order_date"]: (r["orders"], r["late_rows"]) for r in out.collect()}
     assert got == {r["order_date"]: (r["orders"], r["late_rows"]) for r in fresh.collect()}
+
+
+def test_compaction_keeps_the_table_and_prunes_reads(spark, data_root, scratch):
+    land = _landing(data_root, scratch, 4, newest_first=True)
+    aliases = read_alias_map(spark, land)
+    table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
+    held = os.path.join(scratch, "held")
+    os.makedirs(held)
+    shutil.move(os.path.join(land, "txn_raw_003.parquet"), os.path.join(held, "txn_raw_003.parquet"))
+    ingest.ingest_stream(spark, land, aliases, table, ck)
+    before = _rows(ingest.read_ingested(spark, table))
+    through = ingest.compact_ingested(spark, table)
+    assert through is not None
+    assert _rows(ingest.read_ingested(spark, table)) == before
+    # A later batch (holding earlier arrivals) still competes with the compacted copy.
+    shutil.move(os.path.join(held, "txn_raw_003.parquet"), os.path.join(land, "txn_raw_003.parquet"))
+    ingest.ingest_stream(spark, land, aliases, table, ck)
+    after = ingest.read_ingested(spark, table)
+    fresh_table, fresh_ck = os.path.join(scratch, "t2"), os.path.join(scratch, "ck2")
+    ingest.ingest_stream(spark, land, aliases, fresh_table, fresh_ck, files_per_trigger=100)
+    assert _rows(after) == _rows(ingest.read_ingested(spark, fresh_table))
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
