@@ -124,3 +124,14 @@ def test_compaction_keeps_the_table_and_prunes_reads(spark, data_root, scratch):
     assert _rows(after) == _rows(ingest.read_ingested(spark, fresh_table))
     plan = after._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_daily_table_with_compaction_between_batches(spark, data_root, scratch):
+    land = _landing(data_root, scratch, 5, newest_first=True)
+    aliases = read_alias_map(spark, land)
+    table, ck, dtab = os.path.join(scratch, "t"), os.path.join(scratch, "ck"), os.path.join(scratch, "d")
+    out = daily.run_daily_revenue(spark, land, aliases, table, dtab, ck, compact_every=2)
+    assert os.path.isdir(os.path.join(table, ingest.COMPACTED))
+    fresh = daily.daily_revenue(ingest.read_ingested(spark, table))
+    got = {r["order_date"]: (r["orders"], r["late_rows"]) for r in out.collect()}
+    assert got == {r["order_date"]: (r["orders"], r["late_rows"]) for r in fresh.collect()}
