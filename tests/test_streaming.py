@@ -135,3 +135,16 @@ def test_daily_table_with_compaction_between_batches(spark, data_root, scratch):
     fresh = daily.daily_revenue(ingest.read_ingested(spark, table))
     got = {r["order_date"]: (r["orders"], r["late_rows"]) for r in out.collect()}
     assert got == {r["order_date"]: (r["orders"], r["late_rows"]) for r in fresh.collect()}
+
+
+def test_delays_do_not_depend_on_the_session_zone(spark, data_root):
+    from kirana.sources import read_txn_raw
+
+    raw = read_txn_raw(spark, os.path.join(data_root, "odd"))
+    utc = _rows(late.late_arrivals(late.delay_columns(raw)))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = _rows(late.late_arrivals(late.delay_columns(raw)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
