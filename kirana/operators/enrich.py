@@ -11,8 +11,6 @@ from kirana.operators.stats import join_stats
 
 MEMBERSHIP = ("all", "members", "non-members")
 
-# Most rows a lookup dimension (cities, festival months) may have.
-MAX_DIMENSION_ROWS = 10_000
 
 
 def filter_transactions(clean: DataFrame, year_from: int | None = None, year_to: int | None = None,
@@ -74,15 +72,10 @@ def enrich_geography(clean: DataFrame, city_geo: DataFrame) -> DataFrame:
 
 
 def festival_months(calendar: DataFrame) -> dict:
-    """Month number -> festival name from the sale calendar (size-checked)."""
-    rows = (calendar.where(F.col("month").isNotNull()).select("month", "festival_name")
-            .limit(MAX_DIMENSION_ROWS + 1).collect())
-    if len(rows) > MAX_DIMENSION_ROWS:
-        raise ValueError("festival calendar too large")
-    out = {}
-    for r in sorted(rows, key=lambda r: (r["month"], r["festival_name"] or "")):
-        out.setdefault(int(r["month"]), r["festival_name"])
-    return out
+    """Month number -> festival name from the sale calendar, the first name of each month."""
+    rows = (calendar.where(F.col("month").between(1, 12)).groupBy("month")
+            .agg(F.min_by("festival_name", F.coalesce("festival_name", F.lit(""))).alias("name")).collect())
+    return {int(r["month"]): r["name"] for r in sorted(rows, key=lambda r: r["month"])}
 
 
 def tag_festivals(clean: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def fit_fills(parsed: DataFrame, fill: bool = True):
     counts = profile_counts(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labelled = (counts.where(~F.col("kind").isin(*VALUE_KINDS) & ~F.col("kind").startswith("unique:"))
-                    .select("kind", "label", "_w").limit(100_000).collect())
+                    .select("kind", "label", "_w").collect())
         profile = {(r["kind"], r["label"]): r["_w"] for r in labelled}
         for r in (counts.where(F.col("kind").startswith("unique:")).groupBy("kind")
                   .agg(F.count(F.lit(1)).alias("n")).collect()):
@@ -358,7 +358,9 @@ def quality_report(run: CleaningRun) -> DataFrame:
     # Exact repeats share their id, so distinct data rows are counted as
     # distinct (id, 64-bit hash of the data columns) pairs: the shuffle
     # carries two columns instead of twenty-nine.
-    data_hash = F.xxhash64(*[F.col(c) for c in data_columns(run.filled)])
+    # A hash passes over nulls, so their places are hashed too.
+    data = [F.col(c) for c in data_columns(run.filled)]
+    data_hash = F.xxhash64(*data, *[c.isNull() for c in data])
     distinct_data = run.filled.select("transaction_id", data_hash.alias("_h")).distinct().count()
     # One grouped pass over the repaired rows gives the duplicate, outlier
     # and payment figures: grouped by canonical payment method (a handful of

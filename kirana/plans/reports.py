@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.operators import customers as U
@@ -25,8 +25,9 @@ def as_sections(sections: dict) -> DataFrame:
     out = None
     for name, df in sections.items():
         part = df.select(F.lit(name).alias("section"),
-                         F.monotonically_increasing_id().alias("position"),
-                         F.to_json(F.struct(*df.columns)).alias("row_json"))
+                         (F.row_number().over(Window.orderBy(F.monotonically_increasing_id())) - 1)
+                         .cast("long").alias("position"),
+                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -46,7 +47,7 @@ def executive_summary(clean: DataFrame, festival_months: list[int]) -> DataFrame
 PAGES = {
     "executive": lambda c, fm: {
         "kpis": R.kpis(c), "revenue_growth": R.revenue_growth(c),
-        "category_revenue_share": P.category_revenue_share(c, 6), "top_cities": O.top_cities(c, 10),
+        "category_revenue_share": P.category_revenue_share(c, None), "top_cities": O.top_cities(c, 10),
         "seasonal_matrix": R.seasonal_matrix(c), "health_gauges": R.health_gauges(c)},
     "revenue": lambda c, fm: {
         "quarterly_revenue": R.quarterly_revenue(c), "monthly_revenue": R.monthly_revenue(c),

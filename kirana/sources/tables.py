@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +73,17 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], null_value: str =
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return text.select(*cols)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there yet.
+
+    Any other failure is raised: a table that can't be read must not pass for
+    a missing one, or the next write would replace it.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
