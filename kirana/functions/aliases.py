@@ -3,13 +3,14 @@
 The dictionary is a small table of (domain, alias, canonical, priority). A
 value is trimmed and lower-cased; an exact alias hit gives its canonical
 name, otherwise the first alias by priority that occurs anywhere in the value
-wins. The dictionary becomes a literal map plus an ordered chain of
-``contains`` tests, so matching stays a JVM expression evaluated per row with
-no join and no Python.
+wins. The dictionary, kept by hand and so small beside the data, goes into the
+plan as two constants, a map and an ordered list. The plan is the same however
+many aliases there are, and matching stays a JVM expression with no join.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,6 @@ from pyspark.sql import functions as F
 
 from kirana.functions.text import strip_ws, title_case
 
-# A dictionary larger than this is refused: it is turned into an expression
-# shipped with every task, so its size must stay bounded.
-MAX_ALIASES = 5000
-
 
 @dataclass(frozen=True)
 class AliasDictionary:
@@ -31,7 +28,7 @@ class AliasDictionary:
 
     @classmethod
     def from_table(cls, alias_map: DataFrame, domain: str) -> "AliasDictionary":
-        """Load one domain of the alias table (bounded; checked on load)."""
+        """Load one domain of the alias table."""
         return load_dictionaries(alias_map, [domain])[domain]
 
     @classmethod
@@ -46,13 +43,10 @@ class AliasDictionary:
 
 
 def load_dictionaries(alias_map: DataFrame, domains) -> dict:
-    """Collect the alias table once (its size is checked) and split by domain."""
+    """Collect the alias table once and split it by domain."""
     rows = (alias_map.where(F.col("domain").isin(*domains))
             .select("domain", "alias", "canonical", "priority")
-            .where(F.col("alias").isNotNull() & F.col("canonical").isNotNull())
-            .limit(MAX_ALIASES + 1).collect())
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"alias table exceeds {MAX_ALIASES} entries")
+            .where(F.col("alias").isNotNull() & F.col("canonical").isNotNull()).collect())
     out = {}
     for d in domains:
         mine = [(r["alias"], r["canonical"], r["priority"] if r["priority"] is not None else 1 << 30)
@@ -66,19 +60,14 @@ def canonicalize(key: Column, aliases: AliasDictionary, substring: bool = True):
 
     ``hit`` is ``'exact'``, ``'substring'`` or null when nothing matched.
     """
-    if not aliases.entries:
-        return F.lit(None).cast("string"), F.lit(None).cast("string")
-    exact_map = F.create_map(*[x for a, c in aliases.entries for x in (F.lit(a), F.lit(c))])
-    exact = F.try_element_at(exact_map, key)
-    sub = None
-    if substring:
-        for alias, canonical in aliases.entries:
-            cond = key.contains(alias)
-            sub = F.when(cond, F.lit(canonical)) if sub is None else sub.when(cond, F.lit(canonical))
-    canonical = exact if sub is None else F.coalesce(exact, sub)
+    exact_map = F.from_json(F.lit(json.dumps(dict(aliases.entries))), "map<string,string>")
+    canonical = exact = F.try_element_at(exact_map, key)
     hit = F.when(exact.isNotNull(), F.lit("exact"))
-    if sub is not None:
-        hit = hit.when(sub.isNotNull(), F.lit("substring"))
+    if substring:
+        ordered = F.from_json(F.lit(json.dumps(aliases.entries)), "array<array<string>>")
+        found = F.get(F.get(F.filter(ordered, lambda entry: key.contains(entry[0])), F.lit(0)), F.lit(1))
+        canonical = F.coalesce(exact, found)
+        hit = hit.when(found.isNotNull(), F.lit("substring"))
     return canonical, hit
 
 

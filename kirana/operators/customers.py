@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.measures import (AMOUNT, aov, collect_labels, customers,
-                                       mean, orders, revenue,
-                                       zero_filled_grid)
+from kirana.operators.measures import (AMOUNT, aov, customers, mean,
+                                       orders, revenue, zero_filled_grid)
 from kirana.operators.stats import (capped_histogram, exact_quantiles,
                                     global_rank, join_stats)
+from kirana.session import stored_copy
+
 
 def membership() -> F.Column:
     """'Member' when the row's membership flag is true, else 'Non-member'."""
@@ -81,26 +82,27 @@ def _bin_plan(metrics: DataFrame, value: str, n_bins: int = 5):
     return None, k, ranked.select("customer_id", b.cast("int").alias("_bin"))
 
 
-def rfm_quantile_segments(metrics: DataFrame) -> DataFrame:
+def rfm_quantile_segments(metrics: DataFrame, inverted: bool = False) -> DataFrame:
     """Segments from summed quintile scores; recent, frequent, big spenders score high.
 
+    With ``inverted``, every score is turned round: long absent, rare and
+    low-spending customers score high. A customer without any amount has spent 0.
+
     The per-customer metrics are stored once (columnar) and read by each
     measure's quantiles. Bins are column expressions on that table; only a
     measure whose quantile edges repeat needs its ranked bins joined back.
     """
-    from kirana.session import stored_copy
-
-    metrics = stored_copy(metrics.select("customer_id", "recency", "frequency", "monetary"), "rfm")
+    spend = F.coalesce("monetary", F.lit(0.0)).alias("monetary")
+    metrics = stored_copy(metrics.select("customer_id", "recency", "frequency", spend), "rfm")
     scored = metrics
-    tops = {}
-    for measure, name in (("recency", "_rb"), ("frequency", "f_score"), ("monetary", "m_score")):
+    for measure, name in (("recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
         bin_col, top, ranked = _bin_plan(metrics, measure)
-        tops[name] = top
         if ranked is None:
             scored = scored.withColumn(name, bin_col)
         else:
             scored = scored.join(ranked.withColumnRenamed("_bin", name), "customer_id", "left")
-    scored = scored.withColumn("r_score", (F.lit(tops["_rb"] + 1) - F.col("_rb")).cast("int"))
+        if (measure == "recency") != inverted:
+            scored = scored.withColumn(name, (F.lit(top + 1) - F.col(name)).cast("int"))
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.select("customer_id", "r_score", "f_score", "m_score", total.cast("int").alias("total"),
                          segment_of(total, [(13, "Champions"), (10, "Loyal"), (7, "At Risk")]).alias("segment"))
@@ -114,17 +116,26 @@ def segment_of(total, rules) -> F.Column:
     return expr.otherwise(F.lit("Dormant"))
 
 
-def rfm_rule_segments(metrics: DataFrame) -> DataFrame:
-    """Segments from fixed recency, frequency and spend thresholds."""
+def _with_rule_scores(metrics: DataFrame) -> DataFrame:
     r = F.when(F.col("recency") < 200, 3).when(F.col("recency") < 400, 2).otherwise(1)
     f = F.when(F.col("frequency") >= 4, 3).when(F.col("frequency") >= 2, 2).otherwise(1)
     m = F.when(F.col("monetary") > 10000, 3).when(F.col("monetary") > 3000, 2).otherwise(1)
     total = r + f + m
     seg = (F.when(total == 9, "Champions").when(total >= 7, "Loyal").when(total >= 5, "At Risk")
            .otherwise("Dormant"))
-    return metrics.select("customer_id", r.cast("int").alias("r_score"), f.cast("int").alias("f_score"),
-                          m.cast("int").alias("m_score"), total.cast("int").alias("total"),
-                          seg.alias("segment"))
+    return metrics.withColumns({"r_score": r.cast("int"), "f_score": f.cast("int"), "m_score": m.cast("int"),
+                                "total": total.cast("int"), "segment": seg})
+
+
+def rfm_rule_segments(metrics: DataFrame) -> DataFrame:
+    """Segments from fixed recency, frequency and spend thresholds."""
+    return _with_rule_scores(metrics).select("customer_id", "r_score", "f_score", "m_score", "total", "segment")
+
+
+def rfm_scatter(metrics: DataFrame) -> DataFrame:
+    """Customers and their mean spend per rule-based segment and number of orders."""
+    return _with_rule_scores(metrics).groupBy("segment", "frequency").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg(F.coalesce("monetary", F.lit(0.0))).alias("monetary"))
 
 
 def rfm_segment_mix(segments: DataFrame) -> DataFrame:
@@ -163,21 +174,53 @@ def cohort_order_value(clean: DataFrame) -> DataFrame:
             .orderBy("cohort"))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Per cohort and later year: customers that still buy, their percent of the cohort and their spend."""
+    yearly = clean.groupBy("customer_id", "order_year").agg(F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("_r"))
+    cohort = F.min("order_year").over(Window.partitionBy("customer_id"))
+    cells = stored_copy(yearly.withColumn("cohort", cohort).groupBy("cohort", "order_year").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("_r").alias("revenue")), "cohort-years")
+    sizes = cells.where("cohort = order_year").select("cohort", F.col("active").alias("cohort_size"))
+    # One row per cohort and year is the size of the result.
+    grid = sizes.crossJoin(cells.select("order_year").distinct()).where("order_year >= cohort")
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(cells, ["cohort", "order_year"], "left").select(
+        "cohort", "order_year", "cohort_size", active.alias("active"),
+        (active * 100.0 / F.col("cohort_size")).alias("retention_pct"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue")).orderBy("cohort", "order_year")
+
+
+def customer_profiles(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """One row per customer: history, favourite category and payment method, latest city, segment.
+
+    Favourites are the most frequent values, the smallest text on a tie. The
+    latest order is the one with the greatest date, then transaction id.
+    """
+    latest = F.max(F.struct("order_date", "transaction_id", "customer_city", "is_prime_member"))
+    profiles = clean.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"), orders(),
+        F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("revenue"),
+        (F.count_if(F.col("return_status") == "Returned") * 100.0 / F.count(F.lit(1))).alias("return_pct"),
+        latest.alias("_latest"))
+    for column, name in (("category", "top_category"), ("payment_method", "top_payment")):
+        counts = clean.groupBy("customer_id", column).agg(F.count(F.lit(1)).alias("_n"))
+        top = counts.groupBy("customer_id").agg(F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(name))
+        profiles = profiles.join(top, "customer_id")
+    return profiles.join(segments.select("customer_id", "segment"), "customer_id").select(
+        "customer_id", "first_order", "last_order", "orders", "revenue", "return_pct", "top_category", "top_payment",
+        F.col("_latest.customer_city").alias("city"), F.col("_latest.is_prime_member").alias("is_member"), "segment")
+
+
 def clv_distribution(clean: DataFrame, bins: int = 40, cap_p: float = 0.95) -> DataFrame:
     """Histogram of lifetime spend capped at its 95th percentile; uncapped median."""
-    life = customer_lifetimes(clean)
-    hist = capped_histogram(life, "lifetime", bins, cap_p, "customers")
-    med = exact_quantiles(life, "lifetime", [0.5]).first()["q0"]
-    return hist.withColumn("median_uncapped", F.lit(med).cast("double"))
+    life = stored_copy(customer_lifetimes(clean).select("lifetime"), "lifetimes")
+    return capped_histogram(life, "lifetime", bins, cap_p, "customers", median=True)
 
 
 def purchase_frequency(clean: DataFrame, bins: int = 40, cap_p: float = 0.95) -> DataFrame:
     """Histogram of orders per customer capped at the 95th percentile."""
-    counts = clean.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("orders"))
-    hist = capped_histogram(counts, "orders", bins, cap_p, "customers",
-                            {"mean_uncapped": F.avg("_v")})
-    med = exact_quantiles(counts, "orders", [0.5]).first()["q0"]
-    return hist.withColumn("median_uncapped", F.lit(med).cast("double"))
+    counts = stored_copy(customer_lifetimes(clean).select("orders"), "order-counts")
+    return capped_histogram(counts, "orders", bins, cap_p, "customers", mean=True, median=True)
 
 
 def prime_comparison(clean: DataFrame) -> DataFrame:
@@ -201,8 +244,7 @@ def age_behavior(clean: DataFrame) -> DataFrame:
 def age_category_mix(clean: DataFrame) -> DataFrame:
     """Each category's percent of an age group's revenue, zero-filled."""
     rows = clean.where(F.col("age_group").isNotNull()).select("age_group", "category", AMOUNT)
-    cats = sorted([c for c in collect_labels(rows, "category") if c is not None])
-    grid = zero_filled_grid(rows, "age_group", "category", AMOUNT, cats)
+    grid = zero_filled_grid(rows, "age_group", "category", AMOUNT)
     group_total = F.sum(AMOUNT).over(Window.partitionBy("age_group"))
     return (grid.select("age_group", "category",
                         F.try_divide(F.col(AMOUNT) * 100.0, F.nullif(group_total, F.lit(0.0))).alias("pct"))
@@ -259,7 +301,8 @@ def _quintile_sql(measure: str) -> str:
   FROM m CROSS JOIN {measure}_e x)"""
 
 
-RFM_QUANTILE_SEGMENTS_SQL = "WITH m AS (" + RFM_METRICS_SQL + ")," + ",".join(
+RFM_QUANTILE_SEGMENTS_SQL = """WITH m AS (SELECT * REPLACE (coalesce(monetary, 0) AS monetary)
+  FROM (""" + RFM_METRICS_SQL + "))," + ",".join(
     _quintile_sql(x) for x in ("recency", "frequency", "monetary")) + """
 , s AS (SELECT r.customer_id, r.top + 1 - r.b AS r_score, f.b AS f_score, mo.b AS m_score
         FROM recency_b r JOIN frequency_b f USING (customer_id) JOIN monetary_b mo USING (customer_id))
@@ -269,6 +312,10 @@ SELECT customer_id, r_score, f_score, m_score, r_score + f_score + m_score AS to
 FROM s
 """
 
+RFM_QUANTILE_SEGMENTS_INVERTED_SQL = RFM_QUANTILE_SEGMENTS_SQL.replace(
+    "r.top + 1 - r.b AS r_score, f.b AS f_score, mo.b AS m_score",
+    "r.b AS r_score, f.top + 1 - f.b AS f_score, mo.top + 1 - mo.b AS m_score")
+
 RFM_SEGMENT_MIX_SQL = "WITH q AS (" + RFM_QUANTILE_SEGMENTS_SQL + """)
 SELECT segment, count(*) AS customers, 100.0 * count(*) / sum(count(*)) OVER () AS share FROM q GROUP BY segment
 """
@@ -347,3 +394,30 @@ SELECT customer_spending_tier AS tier, count(DISTINCT customer_id) AS customers,
   sum(final_amount_inr) AS revenue, sum(final_amount_inr) / count(final_amount_inr) AS aov
 FROM clean GROUP BY customer_spending_tier
 """
+
+COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, min(order_year) AS cohort FROM clean GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+yrs AS (SELECT DISTINCT order_year FROM clean),
+a AS (SELECT c.cohort, t.order_year, count(DISTINCT t.customer_id) AS active, sum(t.final_amount_inr) AS revenue
+      FROM clean t JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT s.cohort, y.order_year, s.cohort_size, coalesce(a.active, 0) AS active,
+  100.0 * coalesce(a.active, 0) / s.cohort_size AS retention_pct, coalesce(a.revenue, 0) AS revenue
+FROM sizes s JOIN yrs y ON y.order_year >= s.cohort LEFT JOIN a ON a.cohort = s.cohort AND a.order_year = y.order_year
+"""
+
+CUSTOMER_PROFILES_SQL = "WITH seg AS (" + RFM_QUANTILE_SEGMENTS_SQL + """),
+cat AS (SELECT customer_id, category FROM clean GROUP BY customer_id, category
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, category) = 1),
+pay AS (SELECT customer_id, payment_method FROM clean GROUP BY customer_id, payment_method
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, payment_method) = 1),
+last AS (SELECT customer_id, customer_city, is_prime_member FROM clean
+         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, transaction_id DESC) = 1),
+h AS (SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order, count(*) AS orders,
+        coalesce(sum(final_amount_inr), 0) AS revenue,
+        100.0 * count(*) FILTER (WHERE return_status = 'Returned') / count(*) AS return_pct
+      FROM clean GROUP BY customer_id)
+SELECT h.*, cat.category AS top_category, pay.payment_method AS top_payment, last.customer_city AS city,
+  last.is_prime_member AS is_member, seg.segment
+FROM h JOIN cat USING (customer_id) JOIN pay USING (customer_id) JOIN last USING (customer_id) JOIN seg USING (customer_id)
+"""

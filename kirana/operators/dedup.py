@@ -76,8 +76,7 @@ def flag_bulk_orders(df: DataFrame) -> DataFrame:
     """Add ``is_bulk_order``: the row's bulk key occurs in more than one row.
 
     Counting happens in an aggregate (hot keys collapse map-side); only the
-    repeated keys, normally few, are joined back - broadcast when their
-    number is within the broadcast limit, shuffled otherwise.
+    repeated keys, normally few, are joined back.
     """
     keys = bulk_keys(df)
     if not keys:

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 AMOUNT = "final_amount_inr"
 
-# Most distinct labels a zero-filled grid may pivot into columns.
-MAX_PIVOT_VALUES = 10_000
-
 
 def revenue(col: str = AMOUNT) -> Column:
     return F.sum(F.col(col)).cast("double").alias("revenue")
@@ -37,28 +34,20 @@ def mean(col: str, name: str) -> Column:
     return F.avg(F.col(col).cast("double")).alias(name)
 
 
-def collect_labels(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Distinct values of a label column of a small aggregate, size-checked."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"too many distinct {col} values for a grid")
-    return [r[0] for r in rows]
-
-
 def zero_filled_grid(df: DataFrame, row_key: str, col_key: str, value: str,
-                     col_values: Sequence, fill=0.0) -> DataFrame:
-    """Long (row_key, col_key, value) for every row_key present x col_values.
+                     col_values: Sequence | None = None) -> DataFrame:
+    """Long (row_key, col_key, value): the sum for every row_key present and every col_key.
 
-    Pivots on the listed column values (one aggregation, no pairing of
-    rows) and unpivots back, so absent pairs come back as ``fill``.
+    ``col_values`` lists the column keys, else all that are present. Pairs
+    without rows are 0. Rows are summed first, so that only keys are paired,
+    which is the size of the result.
     """
-    if not col_values:
-        return df.select(row_key, col_key, value).limit(0)
-    names = [f"_c{i}" for i in range(len(col_values))]
-    wide = (df.groupBy(row_key).pivot(col_key, list(col_values)).agg(F.sum(value))
-            .toDF(row_key, *names))
-    pairs = F.array(*[F.struct(F.lit(v).alias(col_key),
-                               F.coalesce(F.col(n).cast("double"), F.lit(fill)).alias(value))
-                      for v, n in zip(col_values, names)])
-    return wide.select(row_key, F.explode(pairs).alias("_p")).select(
-        row_key, f"_p.{col_key}", f"_p.{value}")
+    sums = df.groupBy(row_key, col_key).agg(F.sum(value).cast("double").alias("_sum"))
+    rows = df.select(row_key).distinct()
+    if col_values is None:
+        grid = rows.crossJoin(df.select(col_key).distinct())
+    else:
+        grid = rows.crossJoin(df.sparkSession.createDataFrame([(v,) for v in col_values], df.select(col_key).schema))
+    same = F.col(f"g.{row_key}").eqNullSafe(F.col(f"s.{row_key}")) & F.col(f"g.{col_key}").eqNullSafe(F.col(f"s.{col_key}"))
+    return grid.alias("g").join(sums.alias("s"), same, "left").select(
+        f"g.{row_key}", f"g.{col_key}", F.coalesce("_sum", F.lit(0.0)).alias(value))

@@ -10,7 +10,7 @@ from kirana.functions.bands import (PRICE_SEGMENT_EDGES, PRICE_SEGMENT_LABELS,
 from kirana.functions.numeric import round_half_up
 from kirana.operators.measures import (aov, mean, orders, revenue,
                                        zero_filled_grid)
-from kirana.operators.stats import capped_histogram, exact_quantiles
+from kirana.operators.stats import capped_histogram
 
 # Payment methods counted as digital in the adoption view.
 DIGITAL_METHODS = ["UPI", "Credit Card", "Wallet"]
@@ -56,19 +56,23 @@ def fastest_cities(clean: DataFrame, n: int = 10, min_orders: int = 30) -> DataF
 
 def delivery_distribution(clean: DataFrame, bins: int = 35, cap_p: float = 0.97) -> DataFrame:
     """Histogram of delivery days capped at the 97th percentile."""
-    days = clean.select(F.col("delivery_days").cast("double").alias("d")).where(F.col("d").isNotNull())
-    hist = capped_histogram(days, "d", bins, cap_p, "orders", {"mean_uncapped": F.avg("_v")})
-    med = exact_quantiles(days, "d", [0.5]).first()["q0"]
-    return hist.withColumn("median_uncapped", F.lit(med).cast("double"))
+    return capped_histogram(clean, "delivery_days", bins, cap_p, "orders", mean=True, median=True)
 
 
 def returns_by_category(clean: DataFrame) -> DataFrame:
     """Per category: orders, exact 'Returned' count and return rate (2 places)."""
-    per = clean.groupBy("category").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("return_status") == RETURNED).alias("returned"))
-    return (per.select("category", "total", "returned",
-                       round_half_up(F.col("returned") * 100.0 / F.col("total"), 2).alias("rate"))
-            .orderBy(F.desc("rate"), "category"))
+    per = _returns(clean, F.col("return_status") == RETURNED)
+    return per.withColumn("rate", round_half_up(F.col("rate"), 2)).orderBy(F.desc("rate"), "category")
+
+
+def returns_by_category_contains(clean: DataFrame) -> DataFrame:
+    """The return rate of older charts: every status that contains 'return' counts, 'Not Returned' too."""
+    return _returns(clean, F.lower("return_status").contains("return")).orderBy(F.desc("rate"), "category")
+
+
+def _returns(clean: DataFrame, returned) -> DataFrame:
+    per = clean.groupBy("category").agg(F.count(F.lit(1)).alias("total"), F.count_if(returned).alias("returned"))
+    return per.withColumn("rate", F.col("returned") * 100.0 / F.col("total"))
 
 
 def returns_by_price_segment(clean: DataFrame) -> DataFrame:
@@ -111,6 +115,14 @@ def top_payment_shares(clean: DataFrame, n: int = 6) -> DataFrame:
     return grid.orderBy("order_year", "payment_method")
 
 
+def payment_leaders_by_orders(clean: DataFrame, n: int = 5) -> DataFrame:
+    """Yearly share of all orders for the methods with most orders over all years (ties by name)."""
+    per = _yearly_method_orders(clean)
+    leaders = (per.groupBy("payment_method").agg(F.sum("orders").alias("_n"))
+               .orderBy(F.desc("_n"), F.asc_nulls_last("payment_method")).limit(n).collect())
+    return digital_payment_adoption(clean, [r["payment_method"] for r in leaders]).withColumnRenamed("pct", "share")
+
+
 def digital_payment_adoption(clean: DataFrame, methods=DIGITAL_METHODS) -> DataFrame:
     """Yearly share of all orders for each listed method that has orders."""
     per = _yearly_method_orders(clean)
@@ -126,6 +138,12 @@ def payment_revenue(clean: DataFrame, n: int = 6) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("payment_method")).limit(n))
 
 
+def rating_by_delivery(clean: DataFrame) -> DataFrame:
+    """Rated orders and their mean customer rating per category and delivery time."""
+    return clean.where(F.col("customer_rating").isNotNull()).groupBy("category", "delivery_days").agg(
+        orders(), mean("customer_rating", "customer_rating"))
+
+
 def free_vs_paid_delivery(clean: DataFrame) -> DataFrame:
     """Orders, aov and revenue for free against paid delivery."""
     kind = F.when(F.col("delivery_charges") > 0, F.lit("Paid")).otherwise(F.lit("Free"))
@@ -170,12 +188,20 @@ SELECT r.i AS bin, g.lo + (r.i - 1) * (g.cap - g.lo) / g.nb AS lower,
 FROM g, s, range(1, g.nb + 1) r(i) LEFT JOIN c ON c.bin = r.i
 """
 
+DELIVERY_DISTRIBUTION_30_SQL = DELIVERY_DISTRIBUTION_SQL.replace("35", "30")
+
 RETURNS_BY_CATEGORY_SQL = """
 SELECT category, count(*) AS total, count(*) FILTER (WHERE return_status = 'Returned') AS returned,
   floor(100.0 * count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 100 + 0.5) / 100 AS rate
 FROM clean GROUP BY category
 """
 
+RETURNS_BY_CATEGORY_CONTAINS_SQL = """
+SELECT category, count(*) AS total, count(*) FILTER (WHERE return_status ILIKE '%return%') AS returned,
+  100.0 * count(*) FILTER (WHERE return_status ILIKE '%return%') / count(*) AS rate
+FROM clean GROUP BY category
+"""
+
 RETURNS_BY_PRICE_SEGMENT_SQL = """
 WITH s AS (SELECT *, CASE WHEN original_price_inr > 0 AND original_price_inr <= 500 THEN 'Budget'
     WHEN original_price_inr > 500 AND original_price_inr <= 2000 THEN 'Mid'
@@ -202,6 +228,13 @@ FROM yrs y CROSS JOIN top t
 LEFT JOIN s ON s.order_year IS NOT DISTINCT FROM y.order_year AND s.payment_method = t.payment_method
 """
 
+PAYMENT_LEADERS_BY_ORDERS_SQL = """
+WITH s AS (SELECT order_year, payment_method, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY order_year) AS share
+           FROM clean GROUP BY order_year, payment_method)
+SELECT * FROM s WHERE payment_method IN
+  (SELECT payment_method FROM clean GROUP BY payment_method ORDER BY count(*) DESC, payment_method LIMIT 5)
+"""
+
 DIGITAL_PAYMENT_ADOPTION_SQL = """
 WITH s AS (SELECT order_year, payment_method, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY order_year) AS pct
            FROM clean GROUP BY order_year, payment_method)

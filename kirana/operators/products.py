@@ -9,9 +9,10 @@ from kirana.functions.bands import (PRICE_BAND_EDGES, PRICE_BAND_LABELS,
                                     RATING_BAND_EDGES, RATING_BAND_LABELS,
                                     right_closed_band)
 from kirana.functions.numeric import round_half_up
-from kirana.operators.measures import (AMOUNT, aov, collect_labels, mean,
-                                       orders, revenue, zero_filled_grid)
+from kirana.operators.measures import (AMOUNT, aov, mean, orders, revenue,
+                                       zero_filled_grid)
 from kirana.operators.stats import box_stats, exact_quantiles
+from kirana.session import stored_copy
 
 
 def category_performance(clean: DataFrame) -> DataFrame:
@@ -44,56 +45,42 @@ def category_yearly_revenue(clean: DataFrame) -> DataFrame:
     return clean.groupBy("order_year", "category").agg(revenue()).orderBy("order_year", "category")
 
 
-def category_lifecycle(clean: DataFrame, top: int = 6) -> DataFrame:
-    """Yearly revenue of the top categories, zero-filled for every year present."""
+def category_lifecycle(clean: DataFrame, top: int = 6, zero_rows: bool = True) -> DataFrame:
+    """Yearly revenue of the top categories; with ``zero_rows``, for every year present."""
     leaders = [r["category"] for r in top_categories_by_revenue(clean, top).collect()]
+    if not zero_rows:
+        return category_yearly_revenue(clean.where(F.col("category").isin(leaders)))
     grid = zero_filled_grid(clean.select("order_year", "category", AMOUNT),
                             "order_year", "category", AMOUNT, leaders)
     return (grid.select("order_year", "category", F.col(AMOUNT).alias("revenue"))
             .orderBy("order_year", "category"))
 
 
-# Most categories correlated pairwise (the matrix is this size squared).
-MAX_CORRELATED = 1000
-
-
 def category_correlation(clean: DataFrame) -> DataFrame:
     """Pearson correlation of zero-filled yearly revenue for every category pair.
 
-    The yearly revenue table (years x categories, the label count checked)
-    becomes one vector per year and Spark ML computes the correlation
-    matrix; a constant series or fewer than two years gives null.
+    Revenue is summed per year and category first; each category then holds
+    its distances from its own mean, one per year, and pairs of categories,
+    which are the rows of the result, multiply theirs. A constant series or
+    fewer than two years gives null.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    spark = clean.sparkSession
-    yearly = clean.groupBy("order_year", "category").agg(F.sum(AMOUNT).alias("_r"))
-    # The result has one row per pair, so the category count is capped.
-    cats = sorted(collect_labels(yearly, "category", MAX_CORRELATED), key=lambda c: (c is None, c))
-    schema = "category_a string, category_b string, corr double"
-    if not cats:
-        return spark.createDataFrame([], schema)
-    names = [f"_c{i}" for i in range(len(cats))]
-    wide = (yearly.groupBy("order_year").pivot("category", cats).agg(F.sum("_r"))
-            .toDF("order_year", *names)
-            .select(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names]))
-    stats = wide.agg(F.count(F.lit(1)).alias("years"),
-                     *[F.stddev_samp(n).alias(n) for n in names]).first()
-    usable = [stats["years"] >= 2 and (stats[n] or 0.0) > 0 for n in names]
-    matrix = None
-    if stats["years"] >= 2:
-        vectors = VectorAssembler(inputCols=names, outputCol="_v").transform(wide).select("_v")
-        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
-    rows = []
-    for i, a in enumerate(cats):
-        for j, b in enumerate(cats):
-            if matrix is None or not (usable[i] and usable[j]):
-                v = None
-            else:
-                v = 1.0 if i == j else float(matrix[i][j])
-            rows.append((a, b, v))
-    return spark.createDataFrame(rows, schema)
+    yearly = stored_copy(zero_filled_grid(clean, "order_year", "category", AMOUNT), "category-years")
+    series = yearly.groupBy("category").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("order_year", F.lit(-1)).alias("y"), F.col(AMOUNT).alias("r")))).alias("_s"),
+        F.avg(AMOUNT).alias("_mean"), (F.min(AMOUNT) < F.max(AMOUNT)).alias("_varies"))
+    off = F.transform("_s", lambda x: x["r"] - F.col("_mean"))
+
+    def total(products):
+        return F.aggregate(products, F.lit(0.0), lambda a, x: a + x)
+
+    series = series.select("category", "_varies", off.alias("_off")).withColumn(
+        "_norm", F.sqrt(total(F.transform("_off", lambda x: x * x))))
+    a, b = (series.select(*[F.col(c).alias(f"{c}_{side}") for c in series.columns]) for side in "ab")
+    product = total(F.zip_with("_off_a", "_off_b", lambda x, y: x * y))
+    corr = (F.when(~(F.col("_varies_a") & F.col("_varies_b")), F.lit(None))
+            .when(F.col("category_a").eqNullSafe(F.col("category_b")), F.lit(1.0))
+            .otherwise(product / (F.col("_norm_a") * F.col("_norm_b"))))
+    return a.crossJoin(b).select("category_a", "category_b", corr.cast("double").alias("corr"))
 
 
 def top_by_revenue(clean: DataFrame, key: str, n: int, extra=()) -> DataFrame:
@@ -164,6 +151,45 @@ def rating_box_stats(clean: DataFrame, top: int = 6) -> DataFrame:
     return box_stats(rows, "product_rating", "category").orderBy("category")
 
 
+def product_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product that is listed or has sold: its list entry beside its sales.
+
+    Sales without a product id form one row. Sales are summed per product
+    before the join, so a best seller is one row there.
+    """
+    sold = clean.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(AMOUNT).alias("revenue"),
+        F.count_if(F.col("return_status") == "Returned").alias("returned"), F.max("order_date").alias("last_order"))
+    listed = products.select("product_id", F.lit(True).alias("in_catalog"), "product_name", "category", "brand",
+                             "launch_year", F.col("base_price_2015").alias("list_price"))
+    return listed.join(sold, "product_id", "full").select(
+        "product_id", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "product_name", "category", "brand",
+        "launch_year", "list_price", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("returned", F.lit(0)).alias("returned"),
+        "last_order")
+
+
+def price_against_catalog(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each order's list price beside the catalog price in force on its day.
+
+    A catalog version holds from its UTC day until the day of the next one;
+    of several on one day the latest counts. These spans don't overlap, so an
+    order meets one at most, and the join adds no rows.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / 86400).cast("int"))
+    versions = (catalog.groupBy("product_id", day.alias("_from"))
+                .agg(F.max(F.struct("updated_at", "base_price_2015")).alias("_v"))
+                .select(F.col("product_id").alias("_id"), "_from", F.col("_v.updated_at").alias("version_time"),
+                        F.col("_v.base_price_2015").alias("catalog_price"),
+                        F.lead("_from").over(Window.partitionBy("product_id").orderBy("_from")).alias("_until")))
+    in_force = ((F.col("product_id") == F.col("_id")) & (F.col("order_date") >= F.col("_from"))
+                & (F.col("_until").isNull() | (F.col("order_date") < F.col("_until"))))
+    off = F.col("original_price_inr") - F.col("catalog_price")
+    return clean.join(versions, in_force, "left").select(
+        "transaction_id", "product_id", "order_date", "original_price_inr", "version_time", "catalog_price",
+        F.try_divide(off * 100.0, F.col("catalog_price")).alias("deviation_pct"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL over the clean table ``clean``, used to check the Spark results.
 
@@ -274,3 +300,23 @@ WITH top AS (SELECT category FROM clean GROUP BY category ORDER BY count(*) DESC
 vals AS (SELECT category, product_rating AS v FROM clean
          WHERE category IN (SELECT category FROM top) AND product_rating IS NOT NULL),
 """ + _BOX_SQL
+
+PRODUCT_SALES_REPORT_SQL = """
+WITH p AS (SELECT * FROM catalog QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) = 1),
+s AS (SELECT product_id, count(*) AS orders, sum(final_amount_inr) AS revenue,
+        count(*) FILTER (WHERE return_status = 'Returned') AS returned, max(order_date) AS last_order
+      FROM clean GROUP BY product_id)
+SELECT coalesce(p.product_id, s.product_id) AS product_id, p.product_id IS NOT NULL AS in_catalog, p.product_name,
+  p.category, p.brand, p.launch_year, p.base_price_2015 AS list_price, coalesce(orders, 0) AS orders,
+  coalesce(revenue, 0) AS revenue, coalesce(returned, 0) AS returned, last_order
+FROM p FULL JOIN s ON p.product_id = s.product_id
+"""
+
+PRICE_AGAINST_CATALOG_SQL = """
+WITH v AS (SELECT DISTINCT product_id, updated_at, base_price_2015 FROM catalog),
+j AS (SELECT c.transaction_id, c.product_id, c.order_date, c.original_price_inr, v.updated_at AS version_time,
+        v.base_price_2015 AS catalog_price
+      FROM clean c LEFT JOIN v ON v.product_id = c.product_id AND CAST(v.updated_at AS DATE) <= c.order_date
+      QUALIFY row_number() OVER (PARTITION BY c.transaction_id ORDER BY v.updated_at DESC NULLS LAST) = 1)
+SELECT *, 100.0 * (original_price_inr - catalog_price) / nullif(catalog_price, 0) AS deviation_pct FROM j
+"""

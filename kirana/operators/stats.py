@@ -1,13 +1,11 @@
 """Shared statistics: exact quantiles at scale, a global rank, histograms,
-box statistics and size-checked lookup joins.
+box statistics and lookup joins.
 
 Exact quantiles are the one place where Spark's built-ins do not scale by
 themselves: ``percentile`` keeps every distinct value of a group in one
 task's memory. :func:`exact_quantiles` instead ranks values across many tasks
 (value buckets from a sketch, prefix sums of bucket sizes, then a window
-inside each bucket), so no task holds more than one bucket of distinct
-values; when the distinct values are few (a checked count) one weighted
-aggregate does the same exactly.
+inside each bucket), so no task holds more than one bucket of distinct values.
 """
 
 from __future__ import annotations
@@ -18,13 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A statistics table with at most this many rows is shipped to every task
-# (broadcast); a larger one is joined with a shuffle instead.
-BROADCAST_ROWS = 100_000
-
-# Up to this many distinct (group, value) pairs, exact quantiles use one
-# weighted aggregate; beyond it, values are ranked across tasks.
-IN_MEMORY_DISTINCT = 2_000_000
+from kirana.session import cut_lineage, stored_copy
 
 
 def _cols(by) -> list[str]:
@@ -36,32 +28,18 @@ def _cols(by) -> list[str]:
 def join_stats(df: DataFrame, stats: DataFrame, by, how: str = "left") -> DataFrame:
     """Attach a per-group statistics table to ``df`` by the ``by`` keys.
 
-    The statistics are collected once with a row limit; within the limit they
-    become a broadcast table (their size is then known), beyond it a regular
-    shuffle join is used. Keys match null to null. Without keys the single
-    statistics row is attached as literal columns.
+    Keys match null to null. Spark picks the join by the sizes it sees.
+    Without keys the single statistics row is attached as literal columns.
     """
     keys = _cols(by)
-    spark = df.sparkSession
-    rows = stats.limit(BROADCAST_ROWS + 1).collect()
     if not keys:
-        if len(rows) != 1:
-            raise ValueError("global statistics must have exactly one row")
-        row = rows[0]
-        return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
-                                for f in stats.schema.fields])
-    if len(rows) <= BROADCAST_ROWS:
-        small = F.broadcast(spark.createDataFrame(rows, stats.schema))
-    else:
-        small = stats
-    renamed = small
+        row = stats.first()
+        return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields])
+    renamed = stats.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    same = F.lit(True)
     for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__k_{k}")
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, how).drop(*[f"__k_{k}" for k in keys])
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    return df.join(renamed, same, how).drop(*[f"__k_{k}" for k in keys])
 
 
 def value_counts(df: DataFrame, value: str, by=None) -> DataFrame:
@@ -96,111 +74,51 @@ def weighted_quantiles(vc: DataFrame, probs: Sequence[float], by=None,
     """Exact quantiles from a (group, ``_v``, ``_w``) value-count table.
 
     1. Values arrive reduced to (group, value, count): duplicates collapsed
-       map-side, so a hot value costs one row. The table is persisted while
-       the steps below read it.
-    2. If the number of distinct (group, value) pairs is within a checked
-       bound, one weighted ``percentile`` aggregate is exact and its
-       per-group buffer is bounded by that count.
-    3. Otherwise a sketch (``percentile_approx``) over the distinct values
-       picks bucket boundaries; bucket sizes are summed per group and turned
-       into starting ranks with a window over the small bucket table; a
-       window inside each (group, bucket) gives each distinct value its rank
-       range, and the ranks each quantile needs are joined in.
-
-    The result (one row per group) is computed eagerly and returned as a
-    small table, so the value counts can be released.
+       map-side, so a hot value costs one row. The table is stored, as the
+       steps below read it more than once.
+    2. A sketch over the distinct values picks bucket boundaries. Bucket
+       sizes, summed per group, give the rank at which each bucket starts and
+       so the few buckets that hold a wanted rank.
+    3. Only those buckets are sorted, each by itself, to find the values at
+       the wanted ranks.
+
+    The result has one row per group. The group is carried as one struct, in
+    which nulls equal each other, so a null group has its quantiles too.
     """
-    from pyspark.storagelevel import StorageLevel
-
-    user_keys = _cols(by)
-    keys = user_keys or ["_g"]
-    spark = vc.sparkSession
-    nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
-    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _quantiles_from_counts(vc, keys, user_keys, probs, nb)
-        rows = result.limit(BROADCAST_ROWS + 1).collect()
-        if len(rows) <= BROADCAST_ROWS:
-            return spark.createDataFrame(rows, result.schema)
-        from kirana.session import stored_copy
-        return stored_copy(result, "quantiles")
-    finally:
-        vc.unpersist()
-
-
-def _quantiles_from_counts(vc: DataFrame, keys, user_keys, probs, nb) -> DataFrame:
-    spark = vc.sparkSession
-    fractions = [i / nb for i in range(1, nb)]
-    probe = vc.agg(F.count(F.lit(1)).alias("distinct"),
-                   F.percentile_approx("_v", fractions, 10 * nb).alias("s")).first()
-    if probe["distinct"] <= IN_MEMORY_DISTINCT:
-        # Few distinct (group, value) pairs in total: one weighted aggregate,
-        # whose per-group buffer is bounded by that checked count.
-        return _weighted_percentiles(vc, keys, user_keys, probs)
-    cuts = sorted(set(probe["s"] or []))
-    splits = [float("-inf")] + cuts + [float("inf")]
-    if len(splits) < 3:
-        splits = [float("-inf"), 0.0, float("inf")]
-    bucketed = (Bucketizer(splits=splits, inputCol="_v", outputCol="_bd").transform(vc)
-                .withColumn("_b", F.col("_bd").cast("int")).drop("_bd"))
-
-    sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
-    by_group = Window.partitionBy(*keys)
-    starts = sizes.select(
-        *keys, "_b",
-        (F.sum("_bw").over(by_group.orderBy("_b")) - F.col("_bw")).alias("_start"),
-        F.col("_bw"),
-        F.sum("_bw").over(by_group).alias("_n"))
-
-    # Ranks (0-based) each quantile needs: floor and ceil of (n - 1) * p.
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (starts.groupBy(*keys).agg(F.max("_n").alias("_n"))
-               .select(*keys, "_n", F.posexplode(prob_arr).alias("_i", "_p"))
-               .withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p"))
-               .withColumn("_lo", F.floor("_h").cast("long"))
-               .withColumn("_hi", F.ceil("_h").cast("long")))
-    wanted = (targets.select(*keys, "_i", F.explode(F.array(
-                F.struct(F.lit(0).alias("_end"), F.col("_lo").alias("_r")),
-                F.struct(F.lit(1).alias("_end"), F.col("_hi").alias("_r")))).alias("_t"))
-              .select(*keys, "_i", "_t._end", "_t._r"))
-    # The bucket that holds each wanted rank.
-    wanted_b = (wanted.join(starts, keys, "inner")
-                .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bw")))
-                .select(*keys, "_i", "_end", "_r", "_b"))
-
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = (bucketed.join(starts.select(*keys, "_b", "_start"), keys + ["_b"], "inner")
-              .withColumn("_first", F.col("_start") + F.sum("_w").over(in_bucket) - F.col("_w")))
-    picked = (ranked.join(wanted_b, keys + ["_b"], "inner")
-              .where((F.col("_r") >= F.col("_first")) & (F.col("_r") < F.col("_first") + F.col("_w")))
-              .groupBy(*keys, "_i")
-              .agg(F.max(F.when(F.col("_end") == 0, F.col("_v"))).alias("_vlo"),
-                   F.max(F.when(F.col("_end") == 1, F.col("_v"))).alias("_vhi")))
-    qs = (targets.join(picked, keys + ["_i"], "left")
-          .withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
-    wide = qs.groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])
-    if not user_keys:
-        # A global quantile over an empty input still yields one row.
-        empty = spark.createDataFrame([(0, 0)], "_g int, n long").select(
-            "_g", "n", *[F.lit(None).cast("double").alias(f"q{i}") for i in range(len(probs))])
-        return wide.unionByName(empty).orderBy(F.desc("n")).limit(1).drop("_g")
-    return wide
-
-
-def _weighted_percentiles(vc: DataFrame, keys, user_keys, probs) -> DataFrame:
-    out = vc.groupBy(*keys).agg(
-        F.sum("_w").alias("n"),
-        F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_w")).alias("_qs"))
-    out = out.select(*user_keys, F.col("n").cast("long").alias("n"),
-                     *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
-    if not user_keys:
-        spark = vc.sparkSession
-        empty = spark.createDataFrame([(0,)], "n long").select(
-            "n", *[F.lit(None).cast("double").alias(f"q{i}") for i in range(len(probs))])
-        return out.unionByName(empty).orderBy(F.desc("n")).limit(1)
-    return out
+    keys = _cols(by)
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_g"))
+    nb = buckets or max(int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    vc = stored_copy(vc.select(group.alias("_k"), "_v", "_w"), "value-counts")
+    cuts = vc.agg(F.percentile_approx("_v", [i / nb for i in range(1, nb)], 10 * nb)).first()[0]
+    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
+    placed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(vc)
+
+    whole = Window.partitionBy("_k")
+    starts = placed.groupBy("_k", "_b").agg(F.sum("_w").alias("_size")).select(
+        "_k", "_b", "_size", F.sum("_size").over(whole).alias("_n"),
+        (F.sum("_size").over(whole.orderBy("_b")) - F.col("_size")).alias("_start"))
+    # The 0-based rank of each quantile may lie between two values.
+    ranks = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.array_distinct(F.array(*[end(r).cast("long") for r in ranks for end in (F.floor, F.ceil)]))
+    held = F.filter(wanted, lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_size")))
+    targets = starts.select("_k", "_b", "_n", "_start", held.alias("_ranks")).where(F.size("_ranks") > 0)
+
+    inside = Window.partitionBy("_k", "_b").orderBy("_v")
+    ranked = placed.join(targets, ["_k", "_b"]).withColumn(
+        "_first", F.col("_start") + F.sum("_w").over(inside) - F.col("_w"))
+    here = F.filter("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_first") + F.col("_w")))
+    found = ranked.select("_k", "_n", "_v", F.explode(here).alias("_r"))
+    groups = (found.groupBy("_k") if keys else found.groupBy()).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("_n"),
+        F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at"))
+
+    def at(rank):
+        return F.try_element_at("_at", rank.cast("long"))
+
+    return stored_copy(groups.select(
+        *[F.col("_k")[k].alias(k) for k in keys], F.col("_n").alias("n"),
+        *[(at(F.floor(r)) + (r - F.floor(r)) * (at(F.ceil(r)) - at(F.floor(r)))).alias(f"q{i}")
+          for i, r in enumerate(ranks)]), "quantiles")
 
 
 def mode_value(df: DataFrame, value: str):
@@ -215,45 +133,42 @@ def mode_value(df: DataFrame, value: str):
 
 
 def capped_histogram(values: DataFrame, value: str, bins: int, cap_p: float,
-                     count_name: str = "count", extra_stats: dict | None = None) -> DataFrame:
+                     count_name: str = "count", mean: bool = False, median: bool = False) -> DataFrame:
     """Equal-width histogram of ``value`` after capping at its ``cap_p`` quantile.
 
     Values above the cap are moved to it. Bins span [min, cap], are
     left-closed and the last bin also holds the cap; when min equals the cap
     there is one bin. Every bin is returned, empty ones with count 0, with
-    columns ``bin, lower, upper, <count_name>`` plus any ``extra_stats``
-    (name -> aggregate over the uncapped values) repeated on every row.
+    columns ``bin, lower, upper, <count_name>`` and, on request, the
+    ``mean_uncapped`` and ``median_uncapped`` of the values, repeated on every row.
     """
     spark = values.sparkSession
     v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    q = exact_quantiles(v, "_v", [cap_p]).first()
-    extras = extra_stats or {}
-    agg_row = v.agg(F.min("_v").alias("_mn"), *[e.alias(k) for k, e in extras.items()]).first()
-    if q is None or q["n"] in (None, 0):
+    q = exact_quantiles(v, "_v", [0.0, 0.5, cap_p]).first()
+    extras = {}
+    if mean:
+        extras["mean_uncapped"] = v.agg(F.avg("_v")).first()[0]
+    if median:
+        extras["median_uncapped"] = q["q1"]
+    if not q["n"]:
         schema = f"bin int, lower double, upper double, {count_name} long" + "".join(
             f", {k} double" for k in extras)
         return spark.createDataFrame([], schema)
-    cap = float(q["q0"])
-    lo = float(agg_row["_mn"])
+    lo, cap = float(q["q0"]), float(q["q2"])
     nbins = bins if cap > lo else 1
-    width = (cap - lo) / nbins if cap > lo else 0.0
+    width = (cap - lo) / nbins
     capped = F.least(F.col("_v"), F.lit(cap))
-    if cap > lo:
-        idx = F.least(F.floor((capped - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(nbins))
-    else:
-        idx = F.lit(1)
+    idx = F.least(F.floor((capped - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(nbins)) if cap > lo else F.lit(1)
     counts = v.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
     grid = spark.range(1, nbins + 1).select(F.col("id").cast("int").alias("bin"))
-    out = (grid.join(F.broadcast(counts), "bin", "left")
-           .select("bin",
-                   (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-                   F.when(F.col("bin") == nbins, F.lit(cap))
-                    .otherwise(F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
-                   F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
-    for k in extras:
-        val = agg_row[k]
-        out = out.withColumn(k, F.lit(None if val is None else float(val)).cast("double"))
-    return out.orderBy("bin")
+    return (grid.join(counts, "bin", "left")
+            .select("bin",
+                    (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                    F.when(F.col("bin") == nbins, F.lit(cap))
+                     .otherwise(F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
+                    F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
+                    *[F.lit(x).cast("double").alias(k) for k, x in extras.items()])
+            .orderBy("bin"))
 
 
 def box_stats(df: DataFrame, value: str, by) -> DataFrame:
@@ -294,8 +209,6 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
     Only the per-partition counts (one row per partition) go through the
     driver; no task ever holds more than one range of rows.
     """
-    from kirana.session import cut_lineage
-
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = cut_lineage(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))

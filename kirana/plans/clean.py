@@ -9,16 +9,14 @@ Order of work (it matters):
 3. Repair list prices per category (lost decimal point, then extreme values).
 4. Normalise payment methods; derive calendar parts and amounts.
 
-The de-duplicated rows are checkpointed to the shared checkpoint folder, so
-the category statistics of step 3 and the final table read them back
-instead of repeating the shuffle, and a lost executor costs no recompute of
-earlier stages. Statistics reach the row plan as literals or as small
-broadcast tables whose size has been checked.
+Raw rows are parsed once: the parsed rows are stored in the shared checkpoint
+folder, and the fill values, the quality report and the clean table all read
+that copy. So are the de-duplicated rows, which the category statistics of
+step 3 read. A lost executor costs no recompute of earlier stages.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -31,16 +29,16 @@ from kirana.functions.parsers import (parse_delivery_days, parse_flag,
                                       parse_order_date, parse_price,
                                       parse_rating, strip_price_text)
 from kirana.functions.text import norm_key, strip_ws
-from kirana.operators.cleaning import (DEFAULT_FILL_DATE, FLAG_COLUMNS,
-                                       Dictionaries, FillValues,
+from kirana.operators.cleaning import (FLAG_COLUMNS, Dictionaries, FillValues,
                                        amount_column, calendar_columns,
                                        discount_column, filled_date,
                                        filled_delivery, filled_price,
-                                       filled_rating, rating_fill_value)
+                                       filled_rating, fit_date_fill,
+                                       rating_fill_value)
 from kirana.operators.dedup import (data_columns, flag_bulk_orders,
                                     keep_first)
 from kirana.operators.outliers import fix_decimal_shift, replace_price_outliers
-from kirana.operators.stats import weighted_quantiles
+from kirana.operators.stats import value_counts, weighted_quantiles
 from kirana.schema import CLEAN_COLUMNS
 from kirana.session import stored_copy
 
@@ -94,87 +92,43 @@ def parse_raw(raw: DataFrame, dicts: Dictionaries, substring: bool = True) -> Da
     return raw.withColumns(keys).withColumns(out).drop(*keys)
 
 
-_EPOCH = "1970-01-01"
+def parse_profile(parsed: DataFrame) -> dict:
+    """Counts for the quality report, taken from all parsed rows.
 
-# Profile kinds whose values feed the fill statistics.
-VALUE_KINDS = ["date", "price", "rating", "delivery"]
-
-
-def profile_pairs(parsed: DataFrame) -> DataFrame:
-    """One (kind, label, value) pair per row and profiled column.
-
-    Value kinds carry the parsed date (days since 1970), price, rating and
-    delivery time; the other kinds carry a label: each parse status, each
-    standardisation and flag outcome, and each canonical city and category.
+    Maps (status column, status), ("true:" + flag, "true") and ("total", "")
+    to rows, and ("distinct", column) to the number of canonical labels.
     """
-    cols = parsed.columns
-    parts = [("total", F.lit(""), None)]
-    if "order_date" in cols:
-        parts.append(("date", None, F.datediff(F.col("order_date"), F.lit(_EPOCH).cast("date"))))
-    for kind, col in (("price", "original_price_inr"), ("rating", "product_rating"),
-                      ("delivery", "delivery_days")):
-        if col in cols:
-            parts.append((kind, None, F.col(col)))
-    for st in ("_st_date", "_st_price", "_st_rating", "_st_delivery", "_std_city", "_std_category"):
-        if st in cols:
-            parts.append((st, F.col(st).cast("string"), None))
-    for flag in FLAG_COLUMNS:
-        if flag in cols:
-            parts.append((f"true:{flag}", F.col(flag).cast("string"), None))
+    statuses = {"_st_date": DATE_STATUSES, "_st_price": PRICE_STATUSES, "_st_rating": RATING_STATUSES,
+                "_st_delivery": DELIVERY_STATUSES}
+    wanted = {("total", ""): F.count(F.lit(1))}
+    for col, labels in statuses.items():
+        if col in parsed.columns:
+            wanted |= {(col, label): F.count_if(F.col(col) == label) for label in labels}
+    wanted |= {(col, "true"): F.count_if(F.col(col)) for col in ("_std_city", "_std_category") if col in parsed.columns}
+    wanted |= {(f"true:{flag}", "true"): F.count_if(F.col(flag)) for flag in FLAG_COLUMNS if flag in parsed.columns}
+    profile = dict(zip(wanted, parsed.agg(*wanted.values()).first()))
     for col in ("customer_city", "category"):
-        if col in cols:
-            parts.append((f"unique:{col}", F.col(col), None))
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("kind"),
-                 (label if label is not None else F.lit(None)).cast("string").alias("label"),
-                 (value if value is not None else F.lit(None)).cast("double").alias("_v"))
-        for k, label, value in parts])).alias("_p")
-    return parsed.select(pairs).select("_p.*")
-
-
-def profile_counts(parsed: DataFrame) -> DataFrame:
-    """(kind, label, ``_v``, ``_w``): the profile pairs counted map-side."""
-    return profile_pairs(parsed).groupBy("kind", "label", "_v").agg(F.count(F.lit(1)).alias("_w"))
-
-
-def fit_fills(parsed: DataFrame, fill: bool = True):
-    """Fill values and the parse profile over all parsed rows, from one pass.
-
-    Every row contributes its profile pairs, reduced map-side to a small
-    (kind, label, value, count) table. The most frequent date and the
-    medians are read from that table, and so are the counts the quality
-    report needs, so the raw rows are parsed once for all of them.
-    Returns ``(FillValues, profile)`` where ``profile`` maps (kind, label)
-    to a count, and ("distinct", column) to the number of distinct values.
-    """
-    from pyspark.storagelevel import StorageLevel
+        if col in parsed.columns:
+            profile[("distinct", col)] = parsed.select(col).distinct().count()
+    return profile
+
 
+def fit_fills(parsed: DataFrame) -> FillValues:
+    """The most frequent date and the median price, rating and delivery time of all parsed rows."""
+    kinds = {"original_price_inr": "price_median", "product_rating": "rating_median", "delivery_days": "delivery_median"}
     fills = FillValues()
-    cols = parsed.columns
-    counts = profile_counts(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        labelled = (counts.where(~F.col("kind").isin(*VALUE_KINDS) & ~F.col("kind").startswith("unique:"))
-                    .select("kind", "label", "_w").collect())
-        profile = {(r["kind"], r["label"]): r["_w"] for r in labelled}
-        for r in (counts.where(F.col("kind").startswith("unique:")).groupBy("kind")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()):
-            profile[("distinct", r["kind"].split(":", 1)[1])] = r["n"]
-        if fill:
-            values = counts.where(F.col("kind").isin(*VALUE_KINDS) & F.col("_v").isNotNull())
-            if "order_date" in cols:
-                top = (values.where(F.col("kind") == "date").orderBy(F.desc("_w"), F.asc("_v"))
-                       .limit(1).collect())
-                fills.modal_date = (dt.date(1970, 1, 1) + dt.timedelta(days=int(top[0]["_v"]))
-                                    if top else DEFAULT_FILL_DATE)
-            medians = {r["kind"]: r["q0"] for r in weighted_quantiles(
-                values.where(F.col("kind") != "date").select("kind", "_v", "_w"), [0.5], "kind").collect()}
-            fills.price_median = medians.get("price")
-            if "product_rating" in cols:
-                fills.rating_median = rating_fill_value(medians.get("rating"))
-            fills.delivery_median = medians.get("delivery")
-    finally:
-        counts.unpersist()
-    return fills, profile
+    if "order_date" in parsed.columns:
+        fills.modal_date = fit_date_fill(parsed, "order_date")
+    counts = None
+    for col, name in kinds.items():
+        if col in parsed.columns:
+            part = value_counts(parsed, col).select(F.lit(name).alias("kind"), "_v", "_w")
+            counts = part if counts is None else counts.unionByName(part)
+    if counts is not None:
+        for row in weighted_quantiles(counts, [0.5], "kind").collect():
+            setattr(fills, row["kind"], row["q0"])
+    fills.rating_median = rating_fill_value(fills.rating_median)
+    return fills
 
 
 def apply_fills(parsed: DataFrame, fills: FillValues) -> DataFrame:
@@ -241,9 +195,11 @@ def clean_transactions_run(raw: DataFrame, alias_map: DataFrame, substring: bool
                            fill: bool = True, checkpoint: bool = True) -> CleaningRun:
     """Run the cleaning job and keep its intermediate tables for reporting."""
     dicts = Dictionaries.from_table(alias_map)
-    raw = spread(raw)
-    parsed = parse_raw(raw, dicts, substring)
-    fills, profile = fit_fills(parsed, fill)
+    parsed = parse_raw(spread(raw), dicts, substring)
+    if checkpoint:
+        parsed = stored_copy(parsed, "parsed")
+    profile = parse_profile(parsed)
+    fills = fit_fills(parsed) if fill else FillValues()
     filled = apply_fills(parsed, fills)
     # The earliest arrival per id also survives exact de-duplication (its
     # exact repeats share the id and arrive no earlier), so one keep-first

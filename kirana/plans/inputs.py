@@ -1,7 +1,8 @@
 """Inputs shared by the analyses: the clean table, cleaned once per session.
 
 Analyses read clean order lines. Cleaning is the expensive part (parsing,
-fill statistics, de-duplication), so a session cleans a landing folder once,
+fill statistics, de-duplication), so a session cleans the files of a landing
+folder once, and again when they have changed. It
 stores the result as a Parquet table partitioned by order year in the shared
 checkpoint folder and lets every analysis read that copy, as a nightly job
 that writes the clean table would: each analysis reads only its columns.
@@ -9,26 +10,30 @@ that writes the clean table would: each analysis reads only its columns.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kirana.plans.clean import CleaningRun, clean_transactions_run
 from kirana.session import stored_copy
 from kirana.sources import (read_alias_map, read_catalog, read_city_geo,
                             read_festival_calendar, read_txn_raw)
+from kirana.sources.tables import landing_state, table_path
 
 _LOCK = threading.Lock()
 _RUNS: dict = {}
 
 
 def _key(spark: SparkSession, base: str):
-    return (spark.sparkContext.applicationId, id(spark), os.path.abspath(base))
+    """The session, the folder, and a digest of the files there as they are now."""
+    files = landing_state(spark, table_path(base, "txn_raw"), table_path(base, "alias_map"))
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return (spark.sparkContext.applicationId, id(spark), base, tuple(state))
 
 
 def cleaning_run(spark: SparkSession, base: str) -> CleaningRun:
-    """The cleaning run for landing folder ``base`` (computed once per session)."""
+    """The cleaning run for landing folder ``base`` (computed once for each state of its files)."""
     key = _key(spark, base)
     with _LOCK:
         run = _RUNS.get(key)

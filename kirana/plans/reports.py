@@ -11,12 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from kirana.operators import customers as U
 from kirana.operators import operations as O
 from kirana.operators import products as P
 from kirana.operators import revenue as R
 from kirana.operators.enrich import filter_transactions
+from kirana.session import stored_copy
 from kirana.sources.sinks import write_parquet
 
 
@@ -54,24 +56,53 @@ PAGES = {
         "category_yearly_revenue": P.category_yearly_revenue(c), "festival_vs_regular": R.festival_vs_regular(c),
         "month_profile": R.month_profile(c, fm), "discount_effectiveness": R.discount_effectiveness(c)},
     "customers": lambda c, fm: {
-        "tier_revenue": U.tier_revenue(c), "rfm_rule_segments": U.rfm_rule_segments(U.rfm_metrics(c))
-        .groupBy("segment").count(), "prime_comparison": U.prime_comparison(c),
-        "prime_trend": U.prime_trend(c), "cohort_order_value": U.cohort_order_value(c),
-        "age_behavior": U.age_behavior(c)},
+        "tier_revenue": U.tier_revenue(c), "rfm_scatter": U.rfm_scatter(U.rfm_metrics(c)),
+        "prime_comparison": U.prime_comparison(c), "prime_trend": U.prime_trend(c),
+        "cohort_order_value": U.cohort_order_value(c), "age_behavior": U.age_behavior(c)},
     "products": lambda c, fm: {
-        "top_products": P.top_products(c), "top_brands": P.top_brands(c, 12),
-        "rating_box_stats": P.rating_box_stats(c), "category_lifecycle": P.category_lifecycle(c),
+        "top_products": P.top_products(c), "top_brands": P.top_brands(c, 10),
+        "rating_box_stats": P.rating_box_stats(c), "category_lifecycle": P.category_lifecycle(c, zero_rows=False),
         "price_demand": P.price_demand(c)},
     "operations": lambda c, fm: {
-        "delivery_distribution": O.delivery_distribution(c, 30), "fastest_cities": O.fastest_cities(c),
-        "top_payment_shares": O.top_payment_shares(c, 5), "returns_by_category": O.returns_by_category(c),
-        "free_vs_paid_delivery": O.free_vs_paid_delivery(c)},
+        "delivery_distribution_30": O.delivery_distribution(c, 30), "fastest_cities": O.fastest_cities(c),
+        "payment_leaders_by_orders": O.payment_leaders_by_orders(c),
+        "returns_by_category": O.returns_by_category(c).where("total > 50"),
+        "free_vs_paid_delivery": O.free_vs_paid_delivery(c), "rating_vs_delivery": O.rating_by_delivery(c)},
     "advanced": lambda c, fm: {
         "revenue_forecast": R.revenue_forecast(c), "digital_payment_adoption": O.digital_payment_adoption(c),
         "category_correlation": P.category_correlation(c), "top_states": O.top_states(c),
         "yearly_scorecard": R.yearly_scorecard(c)},
 }
 
+# Chart tables whose rows are known by their first two columns; one does for the others.
+TWO_KEYS = {"quarterly_revenue", "monthly_revenue", "category_yearly_revenue", "prime_trend", "rfm_scatter",
+            "category_lifecycle", "payment_leaders_by_orders", "rating_vs_delivery", "digital_payment_adoption",
+            "category_correlation"}
+
+
+def as_measures(charts: dict) -> DataFrame:
+    """Union of chart tables as (chart, key1, key2, measure, value).
+
+    One row for each number or flag of a table row; flags are 1 and 0.
+    """
+    out = None
+    for name, df in charts.items():
+        keys = df.columns[:2 if name in TWO_KEYS else 1]
+        texts = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")]
+        measures = [f.name for f in df.schema.fields
+                    if f.name not in keys and isinstance(f.dataType, (NumericType, BooleanType))]
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        part = df.select(F.lit(name).alias("chart"), texts[0].alias("key1"), texts[1].alias("key2"), F.inline(pairs))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def dashboard_page(clean: DataFrame, festival_months: list[int], page: str, year_from=None, year_to=None,
+                   category=None, membership: str = "all") -> DataFrame:
+    """Every chart table of ``page`` over the user's filtered rows, in long form."""
+    filtered = stored_copy(filter_transactions(clean, year_from, year_to, category, membership), "filtered")
+    return as_measures(PAGES[page](filtered, festival_months))
+
 
 def dashboard_session(clean: DataFrame, festival_months: list[int], page: str = "executive",
                       year_from=None, year_to=None, category=None, membership: str = "all") -> DataFrame:
@@ -81,8 +112,6 @@ def dashboard_session(clean: DataFrame, festival_months: list[int], page: str =
     folder) so the page's charts read them instead of re-filtering the whole
     table per chart.
     """
-    from kirana.session import stored_copy
-
     if page not in PAGES:
         raise ValueError(f"unknown page {page!r}; pages: {sorted(PAGES)}")
     filtered = stored_copy(filter_transactions(clean, year_from, year_to, category, membership), "filtered")
@@ -92,7 +121,9 @@ def dashboard_session(clean: DataFrame, festival_months: list[int], page: str =
 def refresh_analytics(spark: SparkSession, clean: DataFrame, festival_months: list[int],
                       root: str) -> DataFrame:
     """Store every analysis table under ``root``; return (table, rows, path)."""
-    tables = {}
+    metrics = U.rfm_metrics(clean)
+    segments = U.rfm_quantile_segments(metrics)
+    tables = {"rfm_metrics": metrics, "rfm_quantile_segments": segments, "rfm_segment_mix": U.rfm_segment_mix(segments)}
     for page in PAGES.values():
         tables.update(page(clean, festival_months))
     tables.update({

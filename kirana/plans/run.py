@@ -2,9 +2,9 @@
 
 ``folder`` holds the landing tables (``txn_raw``, ``catalog``,
 ``alias_map``, ``city_geo``, ``festival_calendar``, one Parquet each).
-Analyses read the clean order lines, cleaned once per session (see
-:mod:`kirana.plans.inputs`). Jobs that store tables write them under the
-session's warehouse folder (:mod:`kirana.plans.storage`).
+Analyses read the clean order lines, cleaned once per session and state of
+the landing files (see :mod:`kirana.plans.inputs`). Jobs that store tables write them under the
+warehouse folder (:mod:`kirana.plans.storage`).
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from kirana.operators import warehouse as W
 from kirana.plans import reports
 from kirana.plans import warehouse as WH
 from kirana.plans.inputs import clean_rows, cleaning_run
-from kirana.plans.storage import table_folder
+from kirana.plans.storage import growing_folder, table_folder
 from kirana.sources import (read_alias_map, read_catalog, read_city_geo,
                             read_festival_calendar, read_txn_raw)
 from kirana.sources.sinks import write_csv, write_parquet
@@ -270,6 +270,14 @@ def run_rating_box_stats(spark: SparkSession, base: str) -> DataFrame:
     return P.rating_box_stats(clean_rows(spark, base))
 
 
+def run_product_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    return P.product_sales(clean_rows(spark, base), W.products_table(read_catalog(spark, base)))
+
+
+def run_price_against_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return P.price_against_catalog(clean_rows(spark, base), read_catalog(spark, base))
+
+
 # ------------------------------------------------------------ customers
 
 def run_rfm_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -280,6 +288,10 @@ def run_rfm_quantile_segments(spark: SparkSession, base: str) -> DataFrame:
     return U.rfm_quantile_segments(U.rfm_metrics(clean_rows(spark, base)))
 
 
+def run_rfm_quantile_segments_inverted(spark: SparkSession, base: str) -> DataFrame:
+    return U.rfm_quantile_segments(U.rfm_metrics(clean_rows(spark, base)), inverted=True)
+
+
 def run_rfm_rule_segments(spark: SparkSession, base: str) -> DataFrame:
     return U.rfm_rule_segments(U.rfm_metrics(clean_rows(spark, base)))
 
@@ -296,6 +308,24 @@ def run_cohort_order_value(spark: SparkSession, base: str) -> DataFrame:
     return U.cohort_order_value(clean_rows(spark, base))
 
 
+def run_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return U.cohort_retention(clean_rows(spark, base))
+
+
+def run_customer_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Store the customer table and the segmentation tables; return the customer table."""
+    clean = clean_rows(spark, base)
+    root = table_folder(spark, "customer_profiles", base, "")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_parquet(df, os.path.join(root, name)))
+
+    metrics = stored(U.rfm_metrics(clean), "rfm_metrics")
+    segments = stored(U.rfm_quantile_segments(metrics), "rfm_quantile_segments")
+    stored(U.rfm_segment_mix(segments), "rfm_segment_mix")
+    return stored(U.customer_profiles(clean, segments), "customers")
+
+
 def run_clv_distribution(spark: SparkSession, base: str) -> DataFrame:
     return U.clv_distribution(clean_rows(spark, base))
 
@@ -346,6 +376,18 @@ def run_delivery_distribution(spark: SparkSession, base: str) -> DataFrame:
     return O.delivery_distribution(clean_rows(spark, base), 35)
 
 
+def run_delivery_distribution_30(spark: SparkSession, base: str) -> DataFrame:
+    return O.delivery_distribution(clean_rows(spark, base), 30)
+
+
+def run_returns_by_category_contains(spark: SparkSession, base: str) -> DataFrame:
+    return O.returns_by_category_contains(clean_rows(spark, base))
+
+
+def run_payment_leaders_by_orders(spark: SparkSession, base: str) -> DataFrame:
+    return O.payment_leaders_by_orders(clean_rows(spark, base))
+
+
 def run_returns_by_category(spark: SparkSession, base: str) -> DataFrame:
     return O.returns_by_category(clean_rows(spark, base))
 
@@ -422,7 +464,7 @@ def run_load_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
-    path = table_folder(spark, "upsert_catalog", base, "products")
+    path = os.path.join(growing_folder(spark, "upsert_catalog", base, "catalog"), "products")
     return WH.upsert_catalog(spark, read_catalog(spark, base), path)
 
 
@@ -457,10 +499,30 @@ def run_dashboard_session(spark: SparkSession, base: str) -> DataFrame:
                                      2019, 2023, None, "all")
 
 
+def run_dashboard_revenue_page(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dashboard_page(clean_rows(spark, base), _fest(spark, base), "revenue", 2019, 2023)
+
+
+def run_dashboard_customers_page(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dashboard_page(clean_rows(spark, base), _fest(spark, base), "customers", 2019, 2023)
+
+
+def run_dashboard_products_page(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dashboard_page(clean_rows(spark, base), _fest(spark, base), "products", 2019, 2023)
+
+
+def run_dashboard_operations_page(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dashboard_page(clean_rows(spark, base), _fest(spark, base), "operations", 2019, 2023)
+
+
+def run_dashboard_advanced_page(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dashboard_page(clean_rows(spark, base), _fest(spark, base), "advanced", 2019, 2023)
+
+
 # ------------------------------------------------------------ streaming
 
 def run_stream_ingest_transactions(spark: SparkSession, base: str) -> DataFrame:
-    root = table_folder(spark, "stream_ingest", base, "")
+    root = growing_folder(spark, "stream_ingest", base, "txn_raw")
     table = os.path.join(root, "clean")
     ingest.ingest_stream(spark, base, read_alias_map(spark, base), table, os.path.join(root, "_checkpoint"))
     ingest.compact_ingested(spark, table)
@@ -468,14 +530,12 @@ def run_stream_ingest_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    root = table_folder(spark, "stream_daily", base, "")
+    root = growing_folder(spark, "stream_daily", base, "txn_raw")
     return daily.run_daily_revenue(spark, base, read_alias_map(spark, base), os.path.join(root, "ingested"),
                                    os.path.join(root, "daily"), os.path.join(root, "_checkpoint"))
 
 
 def run_late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
-    root = table_folder(spark, "late_arrivals", base, "")
+    root = growing_folder(spark, "late_arrivals", base, "txn_raw")
     return late.run_late_arrival_report(spark, base, os.path.join(root, "report"),
                                         os.path.join(root, "_checkpoint"))
-
-

@@ -28,11 +28,11 @@ def write_partitioned(df: DataFrame, path: str, by: str | list[str]) -> str:
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> str:
     """Replace the CSV folder at ``path`` with ``df``, one header per file.
 
-    Surrounding white space is kept as it is; nulls are written as
+    Surrounding white space is kept as it is and quotes are doubled; nulls are written as
     ``null_value`` (empty by default), so a marker such as ``\\N`` keeps
     empty text and null apart.
     """
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", null_value).csv(path))
+     .option("nullValue", null_value).option("escape", '"').csv(path))
     return path

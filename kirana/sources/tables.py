@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import os
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kirana.schema import (ALIAS_SCHEMA, CATALOG_SCHEMA, CITY_GEO_SCHEMA,
                            FESTIVAL_SCHEMA, RAW_TXN_SCHEMA)
+from kirana.session import stored_copy
 
 
 def table_path(base: str, name: str) -> str:
@@ -22,8 +26,14 @@ def _read(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
 
 
 def read_txn_raw(spark: SparkSession, base: str) -> DataFrame:
-    """Raw order lines; every dirty column is text."""
-    return _read(spark, base, "txn_raw", RAW_TXN_SCHEMA)
+    """Raw order lines; every dirty column is text.
+
+    Known columns have their type from :data:`RAW_TXN_SCHEMA`. Columns that
+    the files hold beside them are kept, and those that they lack stay absent.
+    """
+    known = {field.name: field for field in RAW_TXN_SCHEMA.fields}
+    stored = spark.read.option("mergeSchema", True).parquet(table_path(base, "txn_raw")).schema
+    return _read(spark, base, "txn_raw", StructType([known.get(field.name, field) for field in stored.fields]))
 
 
 def read_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -46,33 +56,56 @@ def read_festival_calendar(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, base, "festival_calendar", FESTIVAL_SCHEMA)
 
 
-def read_raw_csv(spark: SparkSession, paths: str | list[str], null_value: str = "") -> DataFrame:
-    """Read landing CSV files (with a header) as raw order lines.
+def landing_state(spark: SparkSession, *paths: str) -> DataFrame:
+    """Path, length and modification time of every file under ``paths``; no contents are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:
+    """CSV files of a folder, each read by its own header, with ``src_file`` and ``src_row``.
 
-    Every column is read as text and then cast to the raw schema, so a file
-    whose header lists the columns in another order, or lacks some, still
-    lines up by name. Each row keeps its file and its line position within
-    that file, which later decide which of two repeated rows came first.
-    Surrounding white space is kept (it is part of the dirt the cleaners
-    measure); fields equal to ``null_value`` are null.
+    Fields belong to columns by name, so files may order their columns as
+    they like; a column that a file lacks is null, one that ``schema`` lacks is
+    kept as text. Quotes inside a field are doubled, and a field may hold line
+    breaks. Text equal to ``null_value`` is null; white space is kept.
+    ``src_file`` is the file's path and ``src_row`` the record's place in it,
+    from 1, unless the file has columns of these names.
     """
-    text = (spark.read.option("header", True).option("multiLine", False)
-            .option("mode", "PERMISSIVE").option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", null_value).csv(paths))
-    cols = []
-    for field in RAW_TXN_SCHEMA.fields:
-        if field.name in text.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        elif field.name == "src_file":
-            cols.append(F.input_file_name().alias("src_file"))
-        elif field.name == "src_row":
-            cols.append(F.lit(None).cast("bigint").alias("src_row"))
-        elif field.name == "loaded_at":
-            cols.append(F.current_timestamp().alias("loaded_at"))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+    file = F.col("_metadata.file_path")
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", file.alias("file"), place.alias("place"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "place").alias("head"))
+    layouts = heads.groupBy("head").agg(F.collect_list("file").alias("files")).collect()
+    rows = spark.createDataFrame([], "_file string, _id long")
+    for layout in layouts:
+        names = next(csv.reader([layout["head"].lstrip("\ufeff")]))
+        text = (spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+                .option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", null_value)
+                .csv([unquote(name) for name in layout["files"]]))
+        part = text.select(*[F.nullif(F.col(f"`{name}`"), F.lit(null_value)).alias(name) for name in names],
+                           file.alias("_file"), F.monotonically_increasing_id().alias("_id"))
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    # A file is read whole by one task, so its ids rise by one a record; storing the rows settles them.
+    rows = stored_copy(rows, "csv-rows")
+    firsts = rows.groupBy("_file").agg(F.min("_id").alias("_first"))
+    typed = [(F.col(f.name).try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+             for f in schema.fields if f.name not in ("src_file", "src_row") or f.name in rows.columns]
+    known = {f.name for f in schema.fields} | {"_file", "_id"}
+    extra = [F.col(f"`{name}`") for name in rows.columns if name not in known]
+    landed = {"src_file": F.col("_file"), "src_row": F.col("_id") - F.col("_first") + 1}
+    return rows.join(firsts, "_file").select(
+        *typed, *extra, *[value.alias(name) for name, value in landed.items() if name not in rows.columns])
+
+
+def read_catalog_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """Catalog CSV files of a folder as a product change feed; see :func:`read_csv_by_header`."""
+    return read_csv_by_header(spark, path, CATALOG_SCHEMA, null_value).drop("src_file", "src_row")
+
+
+def read_raw_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """Landing CSV files of a folder as raw order lines; see :func:`read_csv_by_header`."""
+    return read_csv_by_header(spark, path, RAW_TXN_SCHEMA, null_value)
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:

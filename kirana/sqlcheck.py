@@ -104,6 +104,14 @@ _CLEAN_QUERIES = {
     "digital_payment_adoption": O.DIGITAL_PAYMENT_ADOPTION_SQL,
     "payment_revenue": O.PAYMENT_REVENUE_SQL,
     "free_vs_paid_delivery": O.FREE_VS_PAID_DELIVERY_SQL,
+    "delivery_distribution_30": O.DELIVERY_DISTRIBUTION_30_SQL,
+    "returns_by_category_contains": O.RETURNS_BY_CATEGORY_CONTAINS_SQL,
+    "payment_leaders_by_orders": O.PAYMENT_LEADERS_BY_ORDERS_SQL,
+    "rfm_quantile_segments_inverted": U.RFM_QUANTILE_SEGMENTS_INVERTED_SQL,
+    "cohort_retention": U.COHORT_RETENTION_SQL,
+    "customer_profiles": U.CUSTOMER_PROFILES_SQL,
+    "product_sales_report": P.PRODUCT_SALES_REPORT_SQL,
+    "price_against_catalog": P.PRICE_AGAINST_CATALOG_SQL,
     "conform_transactions": W.CONFORM_TRANSACTIONS_SQL,
 }
 

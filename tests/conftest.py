@@ -31,6 +31,7 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("kirana-tests")
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
+    builder = builder.config("kirana.warehouse.dir", tempfile.mkdtemp(prefix="kirana-test-tables-"))
     session = builder.config("spark.sql.shuffle.partitions", "4").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

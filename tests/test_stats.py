@@ -20,11 +20,8 @@ def values(spark):
     return rows, spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("forced", [False, True])
-def test_exact_quantiles_grouped(values, monkeypatch, forced):
+def test_exact_quantiles_grouped(values):
     rows, df = values
-    if forced:
-        monkeypatch.setattr(S, "IN_MEMORY_DISTINCT", 0)  # exercise the ranked path
     out = {r["g"]: r for r in S.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.92, 1.0], "g").collect()}
     for g in {g for g, _ in rows}:
         vals = [v for gg, v in rows if gg == g and v is not None]
@@ -34,11 +31,8 @@ def test_exact_quantiles_grouped(values, monkeypatch, forced):
         assert out[g]["n"] == len(vals)
 
 
-@pytest.mark.parametrize("forced", [False, True])
-def test_exact_quantiles_global_and_empty(values, spark, monkeypatch, forced):
+def test_exact_quantiles_global_and_empty(values, spark):
     rows, df = values
-    if forced:
-        monkeypatch.setattr(S, "IN_MEMORY_DISTINCT", 0)
     r = S.exact_quantiles(df, "v", [0.5, 0.95]).collect()[0]
     vals = [v for _, v in rows if v is not None]
     assert [r["q0"], r["q1"]] == pytest.approx(list(np.quantile(vals, [0.5, 0.95])))
@@ -46,6 +40,11 @@ def test_exact_quantiles_global_and_empty(values, spark, monkeypatch, forced):
     assert len(empty) == 1 and empty[0]["q0"] is None and empty[0]["n"] == 0
 
 
+def test_a_null_group_has_quantiles(spark):
+    df = spark.createDataFrame([(None, 5.0), (None, 7.0), ("a", 1.0), ("b", None)], "g string, v double")
+    assert {r["g"]: r["q0"] for r in S.exact_quantiles(df, "v", [0.5], "g").collect()} == {None: 6.0, "a": 1.0}
+
+
 def test_global_rank_matches_sort(spark, values):
     rows, df = values
     ids = spark.createDataFrame([(f"c{i:04d}", v) for i, (_, v) in enumerate(rows) if v is not None],
