@@ -1,9 +1,10 @@
 """Sharding by a k-d tree: equal bytes in each shard, like documents together.
 
 Documents are points whose coordinates are metadata: language, length and a
-hash of the text, all of which copies have in common. Each node of the tree is split at the weighted median of its widest
-dimension, the one with most distinct values relative to the table's, until
-every leaf is one shard. All nodes of a level are split at once.
+hash of the text, all of which copies have in common. Each node of the tree is
+split at the weighted median of its widest dimension, the one with most
+distinct values relative to the table's, until every leaf is one shard. All
+nodes of a level are split at once.
 
 A median is found by descent over the digits of a 192-bit order key:
 coordinate, text hash and document. Each pass adds up the bytes by digit, so
@@ -128,8 +129,10 @@ def kd_tree_shards(docs: DataFrame, n_shards: int = 16, dimensions: tuple[str, .
         key = F.lit(0).cast("long")
         for node, name in axis.items():
             key = F.when(F.col("node") == node, F.col(name)).otherwise(key)
-        halves = {node: leaves[node] // 2 for node in axis if leaves[node] > 1}
-        cuts = medians(nodes.withColumn("k0", key), {node: half / leaves[node] for node, half in halves.items()},
+        halves = {node: n // 2 for node, n in leaves.items() if n > 1}
+        # a node without documents needs no cut
+        cuts = medians(nodes.withColumn("k0", key),
+                       {node: half / leaves[node] for node, half in halves.items() if node in axis},
                        GROUP_SLACK * (total["bytes"] or 0) / n_shards)
         moved = F.lit(0)
         for node, cut in cuts.items():

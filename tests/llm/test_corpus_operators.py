@@ -201,6 +201,8 @@ def test_shards_are_even_and_gapless(spark, no_docs):
     assert max(sizes.values()) - min(sizes.values()) < 0.1 * sum(sizes.values()) / 4
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert shards.kd_tree_shards(no_docs, 4).count() == 0
+    few = shards.kd_tree_shards(docs.where("doc_id in (1, 2)"), 8).collect()
+    assert len(few) == 2 and all(0 <= row["shard"] < 8 for row in few)
 
 
 def test_quality_counts_match_brute_force(docs, no_docs):
