@@ -82,5 +82,5 @@ def stored_copy(df: DataFrame, name: str, partition_by: str | None = None) -> Da
         df = df.sortWithinPartitions(partition_by)
         writer = df.write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(path)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    # the schema is given, as an empty partitioned table has no file to take it from
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
