@@ -95,6 +95,25 @@ def top_brands(clean: DataFrame, n: int = 15) -> DataFrame:
         "brand", "revenue", "orders", "avg_rating")
 
 
+def brand_cross_sell(clean: DataFrame) -> DataFrame:
+    """Pairs of brands that the same customers buy, and how much more often than by chance.
+
+    A customer counts once for each brand. Pairs come from these distinct
+    purchases, so a shared account with many orders adds each pair once.
+    """
+    everyone = clean.agg(F.countDistinct("customer_id")).first()[0]
+    bought = stored_copy(clean.select("customer_id", "brand").dropna().distinct(), "customer-brands")
+    sizes = bought.groupBy("brand").agg(F.count(F.lit(1)).alias("_n"))
+    a, b = (bought.select("customer_id", F.col("brand").alias(f"brand_{side}")) for side in "ab")
+    both = (a.join(b, "customer_id").where("brand_a < brand_b").groupBy("brand_a", "brand_b")
+            .agg(F.count(F.lit(1)).alias("customers_both")))
+    for side in "ab":
+        both = both.join(sizes.toDF(f"brand_{side}", f"customers_{side}"), f"brand_{side}")
+    lift = (F.col("customers_both").cast("double") * F.lit(everyone)
+            / (F.col("customers_a").cast("double") * F.col("customers_b")))
+    return both.select("brand_a", "brand_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))
+
+
 def top_products(clean: DataFrame, n: int = 15) -> DataFrame:
     """Top product names by revenue (grouped by name, not id)."""
     return top_by_revenue(clean, "product_name", n, (orders(),)).select("product_name", "revenue", "orders")
@@ -240,6 +259,16 @@ SELECT brand, sum(final_amount_inr) AS revenue, count(*) AS orders, avg(product_
 FROM clean GROUP BY brand ORDER BY revenue DESC NULLS LAST, brand NULLS LAST LIMIT 15
 """
 
+BRAND_CROSS_SELL_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, brand FROM clean WHERE customer_id IS NOT NULL AND brand IS NOT NULL),
+n AS (SELECT brand, count(*) AS n FROM b GROUP BY brand),
+p AS (SELECT x.brand AS brand_a, y.brand AS brand_b, count(*) AS customers_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.brand < y.brand GROUP BY ALL)
+SELECT brand_a, brand_b, customers_both, na.n AS customers_a, nb.n AS customers_b,
+  CAST(customers_both AS DOUBLE) * (SELECT count(DISTINCT customer_id) FROM clean) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.brand = brand_a JOIN n nb ON nb.brand = brand_b
+"""
+
 TOP_PRODUCTS_SQL = """
 SELECT product_name, sum(final_amount_inr) AS revenue, count(*) AS orders
 FROM clean GROUP BY product_name ORDER BY revenue DESC NULLS LAST, product_name NULLS LAST LIMIT 15

@@ -250,6 +250,10 @@ def run_top_brands(spark: SparkSession, base: str) -> DataFrame:
     return P.top_brands(clean_rows(spark, base), 15)
 
 
+def run_brand_cross_sell(spark: SparkSession, base: str) -> DataFrame:
+    return P.brand_cross_sell(clean_rows(spark, base))
+
+
 def run_top_products(spark: SparkSession, base: str) -> DataFrame:
     return P.top_products(clean_rows(spark, base), 15)
 

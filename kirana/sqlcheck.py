@@ -74,6 +74,7 @@ _CLEAN_QUERIES = {
     "category_lifecycle": P.CATEGORY_LIFECYCLE_SQL,
     "category_correlation": P.CATEGORY_CORRELATION_SQL,
     "top_brands": P.TOP_BRANDS_SQL,
+    "brand_cross_sell": P.BRAND_CROSS_SELL_SQL,
     "top_products": P.TOP_PRODUCTS_SQL,
     "price_demand": P.PRICE_DEMAND_SQL,
     "rating_impact": P.RATING_IMPACT_SQL,

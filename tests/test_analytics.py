@@ -12,6 +12,7 @@ from kirana.operators import enrich as E
 from kirana.operators import operations as O
 from kirana.operators import products as P
 from kirana.operators import revenue as R
+from kirana.session import stored_copy
 
 
 def test_kpis(spark):
@@ -86,6 +87,17 @@ def test_quintile_distinct_edges(spark):
     assert [bins[f"C{i}"] for i in range(10)] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
+def test_brands_bought_by_the_same_customers(spark):
+    bought = [("A", "x"), ("A", "x"), ("A", "y"), ("B", "x"), ("B", "y"), ("C", "x"), ("D", None), (None, "y"), ("C", "z")]
+    rows = P.brand_cross_sell(clean_table(spark, [{"customer_id": c, "brand": b} for c, b in bought])).collect()
+    assert {tuple(r) for r in rows} == {("x", "y", 2, 3, 2, 4 / 3), ("x", "z", 1, 3, 1, 4 / 3)}
+
+
+def test_stored_copy_of_an_empty_partitioned_table(spark):
+    empty = stored_copy(four_orders(spark).limit(0), "empty", partition_by="order_year")
+    assert empty.count() == 0 and empty.columns == four_orders(spark).columns
+
+
 def test_zero_filled_lifecycle_and_shares(spark):
     rows = P.category_lifecycle(four_orders(spark)).collect()
     assert {(r["order_year"], r["revenue"]) for r in rows} == {(2023, 100.0), (2024, 200.0), (2025, 300.0)}
