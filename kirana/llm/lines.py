@@ -3,6 +3,7 @@
 Every unit of every text is normalised and hashed. Of units with equal digests
 the one in the smallest document, earliest there, stays; the others are
 removed, and each removal keeps the place that it had in the original text.
+A short unit that repeats alone stays; a passage of them goes as a whole.
 """
 
 from __future__ import annotations
@@ -12,37 +13,47 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.texts import column_bytes
 from kirana.session import stored_copy
 
 UNITS = {"line": re.compile(rb"[^\n]+"), "paragraph": re.compile(rb"(?:[^\n]|\n(?!\s*\n))+")}
-#: Bytes of the shortest unit that is removed. Headings, greetings and other
-#: short lines repeat by nature and stay.
+#: Bytes of the shortest passage that is removed: repeated units with none between
+#: them that stays. Headings, greetings and other lone short lines repeat by nature.
 MIN_BYTES = 100
 
 
-def unit_digests(docs: DataFrame, unit: str, min_bytes: int) -> DataFrame:
-    """doc_id, start and end in bytes, and a 128-bit digest of each unit of ``docs``."""
+def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
+    """Each unit of ``docs`` that has words, with a 128-bit digest.
+
+    Returns doc_id, a hash of the whole text, the unit's number there, start
+    and end in bytes, and low and high, which count the bytes of the normalised
+    units before it and up to its own end.
+    """
     pattern = UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("digest", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int64()), ("number", pa.int64()), ("start", pa.int64()),
+                        ("end", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("digest", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), column_bytes(batch.column(1))):
+                own = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True)
+                number = low = 0
                 for found in pattern.finditer(text):
-                    words = found[0].lower().split()
-                    normal = b" ".join(words)
-                    if len(normal) >= min_bytes:
-                        rows.append((doc_id, found.start(), found.end(), hashlib.blake2b(normal, digest_size=16).digest()))
-            columns = zip(*rows) if rows else [()] * 4
+                    normal = b" ".join(found[0].lower().split())
+                    if normal:
+                        high = low + len(normal)
+                        rows.append((doc_id, own, number, found.start(), found.end(), low, high,
+                                     hashlib.blake2b(normal, digest_size=16).digest()))
+                        number, low = number + 1, high
+            columns = zip(*rows) if rows else [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(x), f.type) for x, f in zip(columns, schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, end long, digest binary")
+        run, "doc_id long, text long, number long, start long, end long, low long, high long, digest binary")
 
 
 def repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -50,15 +61,21 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = MIN_BYT
 
     Returns doc_id, start and end (bytes in the original text), and the place
     of the occurrence that stays: first_doc_id and first_start. Units are equal
-    if their words are, A-Z in lower case. Null and empty texts have no units.
+    if their words are, A-Z in lower case. Repeated units that follow each other
+    are removed if they have ``min_bytes`` together. Null and empty texts have no units.
     Rows that repeat a doc_id with the same text count as one document.
     """
-    units = stored_copy(unit_digests(docs, unit, min_bytes), "units")
+    units = stored_copy(unit_digests(docs, unit), "units")
     place = F.struct("doc_id", "start")
     firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first <> last").select("digest", "first"))
     # stored, so that Spark can split the rows of a very common unit in the join
     firsts = stored_copy(firsts, "repeated")
-    return (units.join(firsts, "digest").where(place != F.col("first"))
+    repeated = units.join(firsts, "digest").where(place != F.col("first"))
+    # numbers that follow each other are as far from their ranks; equal rows share a rank
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "text").orderBy("number"))
+    passage = Window.partitionBy("doc_id", "text", "passage")
+    return (repeated.withColumn("passage", F.col("number") - rank)
+            .withColumn("size", F.max("high").over(passage) - F.min("low").over(passage)).where(F.col("size") >= min_bytes)
             .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))

@@ -121,6 +121,20 @@ def test_repeated_units_keep_the_first(docs, no_docs):
     assert repeated_units(no_docs).count() == 0
 
 
+def test_passages_of_short_lines_are_removed_and_lone_ones_stay(spark):
+    lines = [words(seed, 8) for seed in range(20, 26)]
+    passage = "\n\n".join(lines)
+    rows = [(1, "Contents\n" + passage), (2, f"{words(30, 9)}\n{passage}\n{words(31, 9)}\nContents"),
+            (3, f"{lines[0]}\n{words(32, 9)}\n{lines[1]}"), (4, passage), (4, passage)]
+    found = repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(line) < 100 for line in lines)
+    assert Counter(row["doc_id"] for row in found) == {2: 6, 4: 12}
+    assert {rows[1][1][row["start"]:row["end"]] for row in found if row["doc_id"] == 2} == set(lines)
+    # each half has too few bytes, also if its row comes twice
+    half = [(1, lines[0]), (2, lines[0]), (2, lines[0])]
+    assert repeated_units(spark.createDataFrame(half, "doc_id long, text string")).count() == 0
+
+
 def test_longest_url_rule_wins(spark):
     rows = [(1, "http://a.Example.NET/en/x?q"), (2, "http://example.net/de/"), (3, "http://net"), (4, None), (5, "net/"),
             (6, "http://notexample.com/de/"), (7, "ftp://example.com/de/#x"), (8, "http://x.org/fr/1"), (8, "http://x.org/fr/1")]
