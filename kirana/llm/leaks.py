@@ -1,12 +1,9 @@
 """Benchmark decontamination: documents that hold a benchmark item, edited or not.
 
-1. An item is cut into seeds of 12 bytes. Where a document holds one, the
-   window of the item's size that has the seed in the same place is a candidate.
-2. The CGK random walk reads a text and, at each step, writes the current byte
-   and moves on or stays as that byte's random bit says. Texts within a few
-   edits soon fall back into step, so edit distance becomes Hamming distance.
-   Repeated samples of the written bytes serve as LSH: a candidate goes on if
-   one sample equals the item's.
+1. An item is cut into seeds of 6 bytes, one from every third byte on. Each place
+   where a document holds a seed tells where the item would start there.
+2. Edits move these starts by no more than their number. A window is a candidate
+   if as many seeds as typos leave whole agree on its start to that degree.
 3. The exact edit distance between the item and the best-fitting part of the
    document decides.
 
@@ -26,70 +23,57 @@ from pyspark.sql import functions as F
 
 from kirana.llm.texts import column_bytes
 
-SEED_BYTES = 12
+SEED_BYTES, SEED_STEP = 6, 3
 #: Most edits in proportion to an item's bytes: a similarity of 0.8.
 MOST_EDITS = 0.2
 #: Items of fewer words are too short to tell a leak from chance.
 MIN_WORDS = 5
 #: Items that are compared at once, and bytes that one of them may have to share a block.
 BLOCK_ITEMS = 5_000
-#: Samples of an embedding, and bytes in each. At an embedded distance of one
-#: half, 64 samples of 3 miss a pair once in 5,000 times.
-SAMPLES, SAMPLE_BYTES = 64, 3
-#: Bytes of documents that are searched at once.
-CHUNK = 4 << 20
+#: Bytes of documents that are searched at once, and the same times the number of
+#: seeds, which bounds the places found.
+CHUNK, CHUNK_SEEDS = 4 << 20, 60_000_000_000
 
 LEAKS = "doc_id long, item_id long, start long, end long, edits long"
-_M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_M1 = np.uint64(0x9E3779B97F4A7C15)
 
 
 def seed_hashes(data: bytes) -> np.ndarray:
-    """A hash of the 12 bytes from each byte on."""
+    """A hash of the seed from each byte on."""
     count = len(data) - SEED_BYTES + 1
     if count <= 0:
         return np.array([], np.uint64)
-    low = np.ndarray((count,), "<u8", data, strides=(1,)) * _M1
-    low += np.ndarray((count,), "<u8", data, offset=SEED_BYTES - 8, strides=(1,)) * _M2
-    low ^= low >> np.uint64(32)
-    low *= _M1
-    return low
+    # eight bytes are read at each place, and those behind the seed shifted out
+    return (np.ndarray((count,), "<u8", data + bytes(8 - SEED_BYTES), strides=(1,)) << np.uint64(64 - 8 * SEED_BYTES)) * _M1
+
+
+def least_seeds(size: int) -> int:
+    """Seeds of an item that must be in a window: fewer than random typos in a fifth of its bytes leave whole."""
+    return max(1, (size - 40) // 15)
 
 
 class Items:
     """A block of items, prepared for the search."""
 
-    def __init__(self, items: list[tuple[int, bytes]], seed: int = 5) -> None:
+    def __init__(self, items: list[tuple[int, bytes]], most_edits: float) -> None:
         self.ids = [item_id for item_id, _ in items]
         self.texts = [text for _, text in items]
         self.sizes = np.array(list(map(len, self.texts)))
-        rng = np.random.default_rng(seed)
-        self.steps = rng.integers(0, 2, (2 * int(self.sizes.max()), 256), np.int64)
-        self.sampled = rng.random(SAMPLES * SAMPLE_BYTES)
+        self.different = [{text[at:at + SEED_BYTES] for at in range(0, len(text) - SEED_BYTES + 1, SEED_STEP)}
+                          for text in self.texts]
+        self.slack = (most_edits * self.sizes).astype(np.int64)
+        self.least = np.array([least_seeds(size) for size in self.sizes.tolist()])
         seeds = [(value, i, at) for i, text in enumerate(self.texts)
-                 for at, value in zip(range(0, len(text), SEED_BYTES), seed_hashes(text)[::SEED_BYTES].tolist())]
+                 for at, value in zip(range(0, len(text), SEED_STEP), seed_hashes(text)[::SEED_STEP].tolist())]
         seeds.sort()
         self.seeds = np.array([value for value, _, _ in seeds], np.uint64)
         self.seed_item = np.array([i for _, i, _ in seeds])
         self.seed_at = np.array([at for _, _, at in seeds])
+        self.chunk = min(CHUNK, CHUNK_SEEDS // max(1, len(seeds)))
         # a small table tells most places at once that they start no seed
         self.shift = np.uint64(64 - max(16, min(26, int(len(seeds) * 64).bit_length())))
         self.table = np.zeros(1 << (64 - int(self.shift)), bool)
         self.table[(self.seeds >> self.shift).astype(np.int64)] = True
-        data = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.samples = self.embed(data, np.cumsum(self.sizes) - self.sizes, np.arange(len(items)))
-
-    def embed(self, data: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """The samples of the random walks over windows of the items' sizes."""
-        size = self.sizes[item]
-        at, steps = np.zeros(len(start), np.int64), 2 * int(size.max())
-        walk = np.zeros((steps, len(start)), np.uint8)
-        for step in range(steps):
-            place = start + at
-            byte = np.where((at < size) & (place >= 0) & (place < len(data)), data[np.clip(place, 0, len(data) - 1)], 0)
-            walk[step] = byte
-            at += self.steps[step, byte]
-        places = (self.sampled[:, None] * 2 * size).astype(np.int64)
-        return walk[places, np.arange(len(start))].T.reshape(len(start), SAMPLES, SAMPLE_BYTES)
 
     def candidates(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Windows of ``data`` that may hold an item: start, which may be below 0, and item."""
@@ -99,15 +83,25 @@ class Items:
         count = high - low
         seed = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
         start, item = np.repeat(place, count) - self.seed_at[seed], self.seed_item[seed]
-        found = np.unique(np.stack([item, start]), axis=1)
-        item, start = found
-        array, kept = np.frombuffer(data, np.uint8), []
-        for block in range(0, len(start), 2048):
-            own = slice(block, block + 2048)
-            walks = self.embed(array, start[own], item[own])
-            kept.append((walks == self.samples[item[own]]).all(axis=2).any(axis=1))
-        keep = np.concatenate([np.array([], bool), *kept])
-        return start[keep], item[keep]
+        # sorted by item and start; no start lies further below 0 than the longest item
+        low, span = int(self.sizes.max()), len(data) + int(self.sizes.max())
+        item, start = np.divmod(np.sort(item * span + start + low), span)
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        close = (item[last] == item[inside]) & (start[last] - start[inside] <= self.slack[item[inside]])
+        kept = inside[close]
+        return start[kept] - low, item[kept]
+
+    def may_fit(self, item: int, text: bytes) -> bool:
+        """Whether ``text`` holds enough different seeds of an item, and three-byte pieces for its edits."""
+        own = self.texts[item]
+        seeds = self.different[item]
+        # a seed that repeats counts once, so an item of few different ones needs fewer
+        if sum([seed in text for seed in seeds]) < min(self.least[item], len(seeds) // 4 + 1):
+            return False
+        # an edit changes three pieces at most
+        return sum([own[at:at + 3] in text for at in range(len(own) - 2)]) >= len(own) - 2 - 3 * self.slack[item]
 
 
 def best_fit(item: bytes, text: bytes, anchored: bool = False) -> tuple[int, int]:
@@ -121,27 +115,31 @@ def best_fit(item: bytes, text: bytes, anchored: bool = False) -> tuple[int, int
     for i, byte in enumerate(item):
         masks[byte] = masks.get(byte, 0) | 1 << i
     plus, minus, edits = full, 0, len(item)
-    best = (edits, 0)
+    fewest, stop = edits, 0
     for end, byte in enumerate(text, 1):
         match = masks.get(byte, 0)
         down = match | minus
         across = (((match & plus) + plus) ^ plus) | match
         up, less = minus | ~(across | plus) & full, plus & across
-        edits += bool(up & high) - bool(less & high)
+        if up & high:
+            edits += 1
+        elif less & high:
+            edits -= 1
+            if edits < fewest:
+                fewest, stop = edits, end
         up, less = (up << 1 | anchored) & full, less << 1 & full
         plus, minus = less | ~(down | up) & full, up & down
-        best = min(best, (edits, end))
-    return best
+    return fewest, stop
 
 
-def search(items: Items, batch: pa.RecordBatch, most_edits: float) -> Iterator[tuple[int, int, int, int, int]]:
+def search(items: Items, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int]]:
     """The leaks of a batch: doc_id, item_id, start, end and edits."""
     texts = [text.lower() for text in column_bytes(batch.column(1))]
     ids = batch.column(0).to_pylist()
     start = 0
     while start < len(texts):
         end, size = start, 0
-        while end < len(texts) and (end == start or size + len(texts[end]) < CHUNK):
+        while end < len(texts) and (end == start or size + len(texts[end]) < items.chunk):
             size += len(texts[end]) + 1
             end += 1
         chunk = b"\0".join(texts[start:end])
@@ -153,13 +151,16 @@ def search(items: Items, batch: pa.RecordBatch, most_edits: float) -> Iterator[t
         tried: dict[tuple[int, int], int] = {}
         for i, which, window in sorted(zip(doc.tolist(), item.tolist(), (windows - begins[doc]).tolist())):
             text, wanted = texts[start + i], items.texts[which]
-            slack = int(most_edits * len(wanted))
+            slack = int(items.slack[which])
             # a window beside one that was compared lies in the same slack
             if window <= tried.get((i, which), -len(chunk)) or best.get((i, which), (1,))[0] == 0:
                 continue
             tried[i, which] = window + slack // 2
             low = max(0, window - slack)
-            edits, stop = best_fit(wanted, text[low:window + len(wanted) + 2 * slack])
+            part = text[low:window + len(wanted) + 2 * slack + slack // 2]
+            if not items.may_fit(which, part):
+                continue
+            edits, stop = best_fit(wanted, part)
             if edits <= slack:
                 _, length = best_fit(wanted[::-1], text[low:low + stop][::-1], anchored=True)
                 best[i, which] = min(best.get((i, which), (edits + 1,)), (edits, low + stop - length, low + stop))
@@ -195,9 +196,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items(shared.value)
+            items = Items(shared.value, most_edits)
             for batch in batches:
-                rows = zip(*search(items, batch, most_edits))
+                rows = zip(*search(items, batch))
                 columns = [pa.array(column, pa.int64()) for column in rows] or [pa.array([], pa.int64())] * len(names)
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 

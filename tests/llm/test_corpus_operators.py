@@ -176,6 +176,22 @@ def test_leaks_are_found_despite_edits(spark, docs, no_docs):
     assert leaks.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_up_to_a_fifth_of_edits(spark):
+    r = random.Random(6)
+    items = [words(seed, 15 + seed % 50) for seed in range(1000, 1150)]
+    rows = []
+    for i, item in enumerate(items):
+        # typos made up for the test
+        text = list(item)
+        for _ in range(int((0.1, 0.15, 0.2)[i % 3] * len(item))):
+            at = r.randrange(len(text))
+            text[at:at + 1] = r.choice(["", "x", text[at] + "x"])
+        rows.append((i, words(i, 60) + " " + "".join(text) + " " + words(i + 500, 60)))
+    found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(i, i) for i in range(len(items))}
+
+
 def test_best_fit_is_the_edit_distance():
     def slow(item: bytes, text: bytes) -> int:
         row = [0] * (len(text) + 1)
