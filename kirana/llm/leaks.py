@@ -26,8 +26,9 @@ from kirana.llm.texts import column_bytes
 SEED_BYTES, SEED_STEP = 6, 3
 #: Most edits in proportion to an item's bytes: a similarity of 0.8.
 MOST_EDITS = 0.2
-#: Items of fewer words are too short to tell a leak from chance.
-MIN_WORDS = 5
+#: Items of fewer words and bytes are too short to tell a leak from chance. Bytes
+#: count for languages that put no spaces between words.
+MIN_WORDS, MIN_BYTES = 5, 30
 #: Items that are compared at once, and bytes that one of them may have to share a block.
 BLOCK_ITEMS = 5_000
 #: Bytes of documents that are searched at once, and the same times the number of
@@ -170,22 +171,22 @@ def search(items: Items, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int,
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS,
-                 min_words: int = MIN_WORDS) -> DataFrame:
+                 min_words: int = MIN_WORDS, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) in it.
 
     An item is found if some part of the document is at most ``most_edits``
     edits per byte away from it, A-Z in lower case. Returns doc_id, item_id,
     start and end of the closest part in bytes, and edits; one row for each
     pair, repeated if the document's row is. Null and empty texts, and items of
-    fewer than ``min_words`` words, are in no pair.
+    fewer than ``min_words`` words and ``min_bytes`` bytes, are in no pair.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     names = [part.split(" ")[0] for part in LEAKS.split(", ")]
     usable = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    rows = ((row["item_id"], row["text"].lower().encode()) for row in usable.toLocalIterator())
+    rows = ((row["item_id"], row["text"].encode().lower()) for row in usable.toLocalIterator())
     blocks, block = [], []
     for item in rows:
-        if len(item[1].split()) >= min_words:
+        if len(item[1].split()) >= min_words or len(item[1]) >= min_bytes:
             block.append(item)
         if len(block) == BLOCK_ITEMS:
             blocks.append(block)

@@ -192,6 +192,14 @@ def test_leaks_are_found_up_to_a_fifth_of_edits(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(i, i) for i in range(len(items))}
 
 
+def test_leaks_without_spaces_or_in_other_capitals_are_found(spark):
+    items = ["水の沸点は標高が高くなるとどう変わりますか", "ΠΟΙΑ ΕΙΝΑΙ Η ΠΡΩΤΕΥΟΥΣΑ ΤΗΣ ΕΛΛΑΔΑΣ ΣΗΜΕΡΑ", "КАКАЯ РЕКА В ЕВРОПЕ САМАЯ ДЛИННАЯ"]
+    rows = [(i, f"{words(i, 40)} {item} {words(i + 9, 40)}") for i, item in enumerate(items)]
+    found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(row["doc_id"], row["item_id"], row["edits"]) for row in found.collect()} == {(i, i, 0) for i in range(3)}
+
+
 def test_best_fit_is_the_edit_distance():
     def slow(item: bytes, text: bytes) -> int:
         row = [0] * (len(text) + 1)
