@@ -175,7 +175,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) in it.
 
     An item is found if some part of the document is at most ``most_edits``
-    edits per byte away from it, A-Z in lower case. Returns doc_id, item_id,
+    edits per byte away from it, A-Z in lower case, and the edits leave enough
+    seeds whole. Random typos nearly always do; evenly spaced ones may not. Returns doc_id, item_id,
     start and end of the closest part in bytes, and edits; one row for each
     pair, repeated if the document's row is. Null and empty texts, and items of
     fewer than ``min_words`` words and ``min_bytes`` bytes, are in no pair.
