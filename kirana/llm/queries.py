@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kirana.llm.bpe import encode_documents
 from kirana.llm.leaks import leaked_items
 from kirana.llm.lines import repeated_units
+from kirana.llm.mixing import mix_sources, words_taken
+from kirana.llm.phrases import collocations
 from kirana.llm.quality import quality_rules
 from kirana.llm.shards import kd_tree_shards
 from kirana.llm.simhash import simhash_groups
@@ -28,6 +30,8 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
              ("org", "/fr/", "allow")]
 TOXIC_FROM = 0.3
 SHARDS = 16
+#: Weights of the sources of a mix, in turn.
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def tokenizer_path() -> str:
@@ -102,3 +106,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each text, and whether it is kept."""
     return quality_rules(read_documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, 2,000 for each language."""
+    return collocations(read_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of each document."""
+    mix = mix_sources(read_documents(spark, folder), SOURCE_WEIGHTS)
+    return words_taken(mix).select("doc_id", "size", "source_size", "target", "taken")
