@@ -29,10 +29,13 @@ from kirana.session import stored_copy
 
 #: One word in so many starts a new chunk, on average.
 CHUNK_WORDS = 64
-#: Words that a task counts at once.
-BLOCK_WORDS = 1 << 20
+#: Bytes of chunks that a task counts at once.
+BLOCK_BYTES = 8 << 20
 #: Bits of the table that tells which phrases may be frequent.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
+HASH_FACTOR = 1_000_003
+#: Parts of a language that are ranked by themselves first.
+RANK_PARTS = 64
 #: A-Z in lower case, and all that ends a piece as a full stop.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 BREAK = b"."
@@ -42,7 +45,7 @@ PHRASES = "lang string, phrase string, words int, count long"
 
 
 def text_chunks(text: bytes, shared: int) -> Iterator[bytes]:
-    """The chunks of a text: its words and breaks, with ``shared`` of them common to neighbours.
+    """The chunks of a text: its words and breaks, a space behind each, ``shared`` of them common to neighbours.
 
     The first chunk begins with as many breaks, so that phrases count from there on in every chunk.
     """
@@ -55,7 +58,7 @@ def text_chunks(text: bytes, shared: int) -> Iterator[bytes]:
     starts = [0, *(cut for cut in cuts if cut > 0)]
     for start, end in zip(starts, [*(cut + shared for cut in starts[1:]), len(words)]):
         if end > start + shared:
-            yield b" ".join(words[start:end])
+            yield b" ".join([*words[start:end], b""])
 
 
 def chunk_counts(docs: DataFrame, shared: int) -> DataFrame:
@@ -74,28 +77,33 @@ def chunk_counts(docs: DataFrame, shared: int) -> DataFrame:
     return found.groupBy("lang", "chunk").agg(F.sum("count").alias("count"))
 
 
+def word_hashes(before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of phrases that go on with the words of the given ``codes``; see filter_bits."""
+    return (before * HASH_FACTOR + codes) % FILTER_BITS
+
+
 class Phrases:
     """Distinct phrases of one length in a block of chunks, and where they end.
 
-    ``at`` has the phrase that ends at each word of the block, or -1; ``lang`` and
-    ``text`` describe the distinct ones.
+    ``at`` has the phrase that ends at each word of the block, or -1. The distinct ones have a
+    language, the numbers of their words (one array for each place) and a hash.
     """
 
-    def __init__(self, at: np.ndarray, lang: np.ndarray, text: pa.Array) -> None:
-        self.at, self.lang, self.text = at, lang, text
+    def __init__(self, at: np.ndarray, lang: np.ndarray, words: list[np.ndarray], hashes: np.ndarray) -> None:
+        self.at, self.lang, self.words, self.hashes = at, lang, words, hashes
 
-    def longer(self, words: np.ndarray, names: pa.Array, often: np.ndarray) -> Phrases:
-        """The phrases with one word more of which both parts are among those ``often`` marks."""
+    def longer(self, word: np.ndarray, codes: np.ndarray, often: np.ndarray) -> Phrases:
+        """The phrases with one ``word`` more of which both parts are among those ``often`` marks."""
         before = np.concatenate(([-1], self.at[:-1]))
         # the entry added at the end is for places where no phrase ends
         often = np.append(often, False)
         wanted = often[before] & often[self.at]
-        codes, different = pd.factorize(before[wanted] * len(names) + words[wanted])
-        at = np.full(len(words), -1)
-        at[wanted] = codes
-        before, last = np.divmod(different, len(names))
-        text = pc.binary_join_element_wise(self.text.take(pa.array(before)), names.take(pa.array(last)), b" ")
-        return Phrases(at, self.lang[before], text)
+        found, different = pd.factorize(before[wanted] * len(codes) + word[wanted])
+        at = np.full(len(word), -1)
+        at[wanted] = found
+        before, last = np.divmod(different, len(codes))
+        return Phrases(at, self.lang[before], [own[before] for own in self.words] + [last],
+                       word_hashes(self.hashes[before], codes[last]))
 
 
 def count_phrases(chunks: DataFrame, lengths: Sequence[int], shared: int, frequent: Sequence[np.ndarray] = ()) -> DataFrame:
@@ -106,54 +114,52 @@ def count_phrases(chunks: DataFrame, lengths: Sequence[int], shared: int, freque
     """
     bits = chunks.sparkSession.sparkContext.broadcast(list(frequent))
 
-    def count(langs: list[str], texts: list[bytes], weights: list[int]) -> Iterator[pa.RecordBatch]:
-        split = [text.split() for text in texts]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        coded = pa.array([word for words in split for word in words], pa.binary()).dictionary_encode()
-        words, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-        lang_codes, lang_names = pd.factorize(np.array(langs, object))
-        lang, weight = np.repeat(lang_codes, sizes), np.repeat(np.array(weights), sizes)
-        counted = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= shared
-        is_word = words != pc.index(names, BREAK).as_py()
-
-        codes, different = pd.factorize(lang * len(names) + words)
-        phrases = Phrases(np.where(is_word, codes, -1), different // len(names), names.take(pa.array(different % len(names))))
-        everywhere = Phrases(np.where(is_word, lang, -1), np.arange(len(lang_names)), pa.array([b""] * len(lang_names)))
+    def count(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        texts = block["chunk"].to_pylist()
+        data = b"".join(texts)
+        # each word goes up to the space behind it, so the words need no copy
+        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1
+        coded = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+            None, pa.py_buffer(np.concatenate(([0], ends))), pa.py_buffer(data)]).dictionary_encode()
+        word, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        codes = np.fromiter(map(zlib.crc32, names), np.int64, len(names))
+        sizes = np.diff(np.searchsorted(ends, np.cumsum([0, *map(len, texts)]), "right"))
+        lang_codes, lang_names = pd.factorize(block["lang"].to_numpy())
+        lang, weight = np.repeat(lang_codes, sizes), np.repeat(block["count"].to_numpy(), sizes)
+        counted = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= shared
+        is_word = word != names.index(BREAK + b" ")
+        plain = pa.array([name[:-1] for name in names], pa.string())
+
+        seeds = np.array([zlib.crc32(name.encode()) for name in lang_names])
+        found = Phrases(np.where(is_word, lang, -1), np.arange(len(lang_names)), [], seeds)
         for length in range(max(lengths) + 1):
-            if length == 0:
-                current = everywhere
-            elif length == 1:
-                current = phrases
-            else:
-                prefixes = [zlib.crc32(name.encode() + b"\0") for name in lang_names]
-                hashes = np.fromiter((zlib.crc32(text, prefixes[i]) for i, text in zip(
-                    phrases.lang.tolist(), phrases.text.to_pylist())), np.int64, len(phrases.text)) % FILTER_BITS
-                often = (bits.value[length - 2][hashes >> 3] >> (hashes & 7).astype(np.uint8)) & 1 == 1
-                current = phrases = phrases.longer(words, names, often)
+            if length == 1:
+                at, different = pd.factorize(lang * len(names) + word)
+                langs, words = np.divmod(different, len(names))
+                found = Phrases(np.where(is_word, at, -1), langs, [words], word_hashes(seeds[langs], codes[words]))
+            elif length > 1:
+                often = bits.value[length - 2][found.hashes >> 3] >> (found.hashes & 7).astype(np.uint8) & 1 == 1
+                found = found.longer(word, codes, often)
             if length in lengths:
-                here = counted & (current.at >= 0)
+                here = counted & (found.at >= 0)
                 # sums of whole numbers, exact as doubles up to 2 ** 53
-                total = np.bincount(current.at[here], weight[here], len(current.text)).astype(np.int64)
+                total = np.bincount(found.at[here], weight[here], len(found.lang)).astype(np.int64)
                 kept = np.flatnonzero(total)
+                parts = [plain.take(pa.array(own[kept])) for own in found.words] or [pa.array([""] * len(kept), pa.string())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lang_names[current.lang[kept]], pa.string()),
-                     current.text.take(pa.array(kept)).cast(pa.string()),
+                    [pa.array(lang_names[found.lang[kept]], pa.string()), pc.binary_join_element_wise(*parts, " "),
                      pa.array(np.full(len(kept), length, np.int32)), pa.array(total[kept])],
                     names=["lang", "phrase", "words", "count"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: tuple[list, list, list] = ([], [], [])
-        size = 0
+        block: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                for values, value in zip(block, row):
-                    values.append(value)
-                size += row[1].count(b" ") + 1
-                if size >= BLOCK_WORDS:
-                    yield from count(*block)
-                    block, size = ([], [], []), 0
-        if size:
-            yield from count(*block)
+            block += [batch] if batch.num_rows else []
+            if sum(part.nbytes for part in block) >= BLOCK_BYTES:
+                yield from count(pa.Table.from_batches(block))
+                block = []
+        if block:
+            yield from count(pa.Table.from_batches(block))
 
     found = chunks.select("lang", "chunk", "count").mapInArrow(run, PHRASES)
     return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
@@ -161,11 +167,12 @@ def count_phrases(chunks: DataFrame, lengths: Sequence[int], shared: int, freque
 
 def filter_bits(phrases: DataFrame) -> np.ndarray:
     """A table with the bit of every phrase of ``phrases`` set; its size does not depend on theirs."""
-    place = F.crc32(F.concat("lang", F.lit("\0"), "phrase").cast("binary")) % FILTER_BITS
+    place = F.aggregate(F.split("phrase", " "), F.crc32(F.col("lang").cast("binary")), lambda before, word: (
+        before * HASH_FACTOR + F.crc32(F.concat(word, F.lit(" ")).cast("binary"))) % FILTER_BITS)
     cells = (phrases.select(place.alias("place")).groupBy(F.floor(F.col("place") / 32).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 AS int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 AS int))")).alias("bits")).toArrow())
     table = np.zeros(FILTER_BITS // 32, "<u4")
-    table[cells["cell"]] = cells["bits"]
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return table.view(np.uint8)
 
 
@@ -220,8 +227,12 @@ def collocations(docs: DataFrame, most_words: int = 3, least_count: int = 10, co
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # the best of each part of a language come first, so that no task sorts all its phrases
+    order = F.desc("best.score"), F.desc("a"), F.col("phrase")
+    in_part = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
+    ranked = (kept.withColumn("part", F.crc32(F.col("phrase").cast("binary")) % RANK_PARTS)
+              .withColumn("rank", in_part).where(F.col("rank") <= top)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top))
     totals = counts.where("words = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "best.l", "best.r", "n",
                                               "best.score")
