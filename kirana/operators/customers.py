@@ -132,6 +132,31 @@ def rfm_rule_segments(metrics: DataFrame) -> DataFrame:
     return _with_rule_scores(metrics).select("customer_id", "r_score", "f_score", "m_score", "total", "segment")
 
 
+def segment_migration(clean: DataFrame) -> DataFrame:
+    """How many customers went from one rule-based segment to another in each year.
+
+    A customer's segment of a year rests on all its orders up to the year's end. Orders
+    are summed per customer and year first; running sums over these few rows then give
+    the measures at the end of every year since its first one.
+    """
+    yearly = clean.where("order_year IS NOT NULL").groupBy("customer_id", "order_year").agg(
+        F.max("order_date").alias("last"), F.count("*").alias("orders"), F.sum(AMOUNT).cast("double").alias("spent"))
+    yearly = stored_copy(yearly, "customer-years")
+    years = F.lit([r[0] for r in yearly.select("order_year").distinct().orderBy("order_year").collect()] or None).cast("array<int>")
+    first = yearly.groupBy("customer_id").agg(F.min("order_year").alias("first"))
+    since = first.select("customer_id", F.explode(F.filter(years, lambda y: y >= F.col("first"))).alias("order_year"))
+    so_far = Window.partitionBy("customer_id").orderBy("order_year")
+    end = F.make_date("order_year", F.lit(12), F.lit(31))
+    measured = since.join(yearly, ["customer_id", "order_year"], "left").select(
+        "customer_id", "order_year", F.datediff(end, F.max("last").over(so_far)).alias("recency"),
+        F.sum("orders").over(so_far).alias("frequency"), F.sum("spent").over(so_far).alias("monetary"))
+    moved = _with_rule_scores(measured).select(
+        "order_year", F.lag("segment").over(so_far).alias("from_segment"), F.col("segment").alias("to_segment"))
+    counts = moved.groupBy("order_year", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
+    all_from = F.sum("customers").over(Window.partitionBy("order_year", "from_segment"))
+    return counts.withColumn("pct", F.col("customers") * 100.0 / all_from)
+
+
 def rfm_scatter(metrics: DataFrame) -> DataFrame:
     """Customers and their mean spend per rule-based segment and number of orders."""
     return _with_rule_scores(metrics).groupBy("segment", "frequency").agg(
@@ -421,3 +446,19 @@ SELECT h.*, cat.category AS top_category, pay.payment_method AS top_payment, las
   last.is_prime_member AS is_member, seg.segment
 FROM h JOIN cat USING (customer_id) JOIN pay USING (customer_id) JOIN last USING (customer_id) JOIN seg USING (customer_id)
 """
+
+SEGMENT_MIGRATION_SQL = """
+WITH years AS (SELECT order_year AS y, row_number() OVER (ORDER BY order_year) AS i FROM (SELECT DISTINCT order_year FROM clean)),
+m AS (SELECT y, i, customer_id, date_diff('day', max(order_date), make_date(y, 12, 31)) AS recency, count(*) AS frequency,
+        sum(final_amount_inr) AS monetary
+      FROM clean JOIN years ON order_year <= y GROUP BY y, i, customer_id),
+s AS (SELECT y, i, customer_id,
+  CASE WHEN recency < 200 THEN 3 WHEN recency < 400 THEN 2 ELSE 1 END
+  + CASE WHEN frequency >= 4 THEN 3 WHEN frequency >= 2 THEN 2 ELSE 1 END
+  + CASE WHEN monetary > 10000 THEN 3 WHEN monetary > 3000 THEN 2 ELSE 1 END AS total FROM m),
+g AS (SELECT *, CASE WHEN total = 9 THEN 'Champions' WHEN total >= 7 THEN 'Loyal' WHEN total >= 5 THEN 'At Risk'
+                ELSE 'Dormant' END AS segment FROM s),
+c AS (SELECT b.y AS order_year, a.segment AS from_segment, b.segment AS to_segment, count(*) AS customers
+      FROM g b LEFT JOIN g a ON a.customer_id = b.customer_id AND a.i = b.i - 1 GROUP BY ALL)
+SELECT *, customers * 100.0 / sum(customers) OVER (PARTITION BY order_year, from_segment) AS pct FROM c
+"""

@@ -209,6 +209,26 @@ def price_against_catalog(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         F.try_divide(off * 100.0, F.col("catalog_price")).alias("deviation_pct"))
 
 
+def _same_name(name: str) -> F.Column:
+    """A product name in lower case with single spaces; null if nothing else is left."""
+    spaces = F.regexp_replace(name, r"[\s\x85\p{Z}]+", " ")
+    return F.nullif(F.lower(F.trim(spaces)), F.lit(""))
+
+
+def link_unknown_products(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales whose product id ``products`` lacks, linked to the product of the same name.
+
+    ``matches`` counts the products of that name; only a single one is linked.
+    """
+    known = products.select("product_id").distinct()
+    unknown = clean.select("transaction_id", "product_id", "product_name", AMOUNT).join(known, "product_id", "left_anti")
+    names = products.groupBy(_same_name("product_name").alias("_name")).agg(
+        F.count("*").alias("matches"), F.min("product_id").alias("_id")).where("_name IS NOT NULL")
+    return unknown.withColumn("_name", _same_name("product_name")).join(names, "_name", "left").select(
+        "transaction_id", "product_id", "product_name", AMOUNT, F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
+        F.when(F.col("matches") == 1, F.col("_id")).alias("linked_product_id"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL over the clean table ``clean``, used to check the Spark results.
 
@@ -349,3 +369,14 @@ j AS (SELECT c.transaction_id, c.product_id, c.order_date, c.original_price_inr,
       QUALIFY row_number() OVER (PARTITION BY c.transaction_id ORDER BY v.updated_at DESC NULLS LAST) = 1)
 SELECT *, 100.0 * (original_price_inr - catalog_price) / nullif(catalog_price, 0) AS deviation_pct FROM j
 """
+
+LINK_UNKNOWN_PRODUCTS_SQL = r"""
+WITH products AS (SELECT product_id, nullif(trim(regexp_replace(lower(product_name), '[\s\x85\pZ]+', ' ', 'g')), '') AS name
+  FROM catalog QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, base_price_2015 DESC NULLS LAST,
+    rating DESC NULLS LAST, product_name) = 1),
+names AS (SELECT name, count(*) AS n, min(product_id) AS id FROM products WHERE name IS NOT NULL GROUP BY name)
+SELECT c.transaction_id, c.product_id, c.product_name, c.final_amount_inr, coalesce(n.n, 0) AS matches,
+  CASE WHEN n.n = 1 THEN n.id END AS linked_product_id
+FROM clean c LEFT JOIN names n ON n.name = trim(regexp_replace(lower(c.product_name), '[\s\x85\pZ]+', ' ', 'g'))
+WHERE c.product_id IS NULL OR c.product_id NOT IN (SELECT product_id FROM catalog)
+"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kirana.functions.aliases import (city_key, clean_category_value,
@@ -29,16 +29,16 @@ from kirana.functions.parsers import (parse_delivery_days, parse_flag,
                                       parse_order_date, parse_price,
                                       parse_rating, strip_price_text)
 from kirana.functions.text import norm_key, strip_ws
-from kirana.operators.cleaning import (FLAG_COLUMNS, Dictionaries, FillValues,
+from kirana.operators.cleaning import (DEFAULT_FILL_DATE, FLAG_COLUMNS,
+                                       Dictionaries, FillValues,
                                        amount_column, calendar_columns,
                                        discount_column, filled_date,
                                        filled_delivery, filled_price,
-                                       filled_rating, fit_date_fill,
-                                       rating_fill_value)
+                                       filled_rating, rating_fill_value)
 from kirana.operators.dedup import (data_columns, flag_bulk_orders,
                                     keep_first)
 from kirana.operators.outliers import fix_decimal_shift, replace_price_outliers
-from kirana.operators.stats import value_counts, weighted_quantiles
+from kirana.operators.stats import weighted_quantiles
 from kirana.schema import CLEAN_COLUMNS
 from kirana.session import stored_copy
 
@@ -48,6 +48,9 @@ PRICE_STATUSES = ["numeric", "symbol_stripped", "text_fallback"]
 RATING_STATUSES = ["direct_float", "stars_format", "fraction_format", "invalid", "null"]
 DELIVERY_STATUSES = ["numeric", "same_day", "range", "invalid"]
 
+# Marks rows whose order date was read and not filled, until the clean table is stored.
+DATE_KNOWN = "_date_known"
+
 
 def parse_raw(raw: DataFrame, dicts: Dictionaries, substring: bool = True) -> DataFrame:
     """Raw rows with dirty columns replaced by parsed, unfilled values.
@@ -92,41 +95,48 @@ def parse_raw(raw: DataFrame, dicts: Dictionaries, substring: bool = True) -> Da
     return raw.withColumns(keys).withColumns(out).drop(*keys)
 
 
-def parse_profile(parsed: DataFrame) -> dict:
-    """Counts for the quality report, taken from all parsed rows.
+def parse_metrics(columns: list[str]) -> dict:
+    """What the quality report counts in parsed rows with these ``columns``, by name.
 
-    Maps (status column, status), ("true:" + flag, "true") and ("total", "")
-    to rows, and ("distinct", column) to the number of canonical labels.
+    The counts are observed while the parsed rows are written, so they take no pass of
+    their own: ``<status column>:<status>``, ``true:<flag or status column>`` and ``total``.
     """
     statuses = {"_st_date": DATE_STATUSES, "_st_price": PRICE_STATUSES, "_st_rating": RATING_STATUSES,
                 "_st_delivery": DELIVERY_STATUSES}
-    wanted = {("total", ""): F.count(F.lit(1))}
+    wanted = {"total": F.count(F.lit(1))}
     for col, labels in statuses.items():
-        if col in parsed.columns:
-            wanted |= {(col, label): F.count_if(F.col(col) == label) for label in labels}
-    wanted |= {(col, "true"): F.count_if(F.col(col)) for col in ("_std_city", "_std_category") if col in parsed.columns}
-    wanted |= {(f"true:{flag}", "true"): F.count_if(F.col(flag)) for flag in FLAG_COLUMNS if flag in parsed.columns}
-    profile = dict(zip(wanted, parsed.agg(*wanted.values()).first()))
-    for col in ("customer_city", "category"):
-        if col in parsed.columns:
-            profile[("distinct", col)] = parsed.select(col).distinct().count()
-    return profile
-
-
-def fit_fills(parsed: DataFrame) -> FillValues:
-    """The most frequent date and the median price, rating and delivery time of all parsed rows."""
-    kinds = {"original_price_inr": "price_median", "product_rating": "rating_median", "delivery_days": "delivery_median"}
+        if col in columns:
+            wanted |= {f"{col}:{label}": F.count_if(F.col(col) == label) for label in labels}
+    return wanted | {f"true:{col}": F.count_if(F.col(col)) for col in ("_std_city", "_std_category", *FLAG_COLUMNS)
+                     if col in columns}
+
+
+def fill_counts(parsed: DataFrame) -> DataFrame:
+    """How often each value occurs in the columns that are filled: kind, ``_v`` and ``_w``.
+
+    Dates count as days since 1970. Counts of several loads add up, so a later load need not read
+    the rows of those before it.
+    """
+    values = [F.struct(F.lit(kind).alias("kind"), value.cast("double").alias("_v")) for kind, col, value in (
+        ("modal_date", "order_date", F.unix_date("order_date")),
+        ("price_median", "original_price_inr", F.col("original_price_inr")),
+        ("rating_median", "product_rating", F.col("product_rating")),
+        ("delivery_median", "delivery_days", F.col("delivery_days"))) if col in parsed.columns]
+    if not values:
+        return parsed.sparkSession.createDataFrame([], "kind string, _v double, _w long")
+    return (parsed.select(F.inline(F.array(*values))).groupBy("kind", "_v").agg(F.count("_v").alias("_w"))
+            .where(F.col("_w") > 0))
+
+
+def fit_fills(counts: DataFrame, columns: list[str]) -> FillValues:
+    """The most frequent date and the median price, rating and delivery time, from value counts."""
     fills = FillValues()
-    if "order_date" in parsed.columns:
-        fills.modal_date = fit_date_fill(parsed, "order_date")
-    counts = None
-    for col, name in kinds.items():
-        if col in parsed.columns:
-            part = value_counts(parsed, col).select(F.lit(name).alias("kind"), "_v", "_w")
-            counts = part if counts is None else counts.unionByName(part)
-    if counts is not None:
-        for row in weighted_quantiles(counts, [0.5], "kind").collect():
-            setattr(fills, row["kind"], row["q0"])
+    is_date = F.col("kind") == "modal_date"
+    if "order_date" in columns:
+        modal = counts.where(is_date).orderBy(F.desc("_w"), "_v").select(F.date_from_unix_date(F.col("_v").cast("int"))).first()
+        fills.modal_date = modal[0] if modal else DEFAULT_FILL_DATE
+    for row in weighted_quantiles(counts.where(~is_date), [0.5], "kind").collect():
+        setattr(fills, row["kind"], row["q0"])
     fills.rating_median = rating_fill_value(fills.rating_median)
     return fills
 
@@ -154,23 +164,32 @@ def _report_columns(df: DataFrame) -> list[str]:
 class CleaningRun:
     """Everything one cleaning run produced.
 
-    ``clean`` is the final table. ``filled`` is every raw row after the
-    column cleaners (before de-duplication), ``deduped`` the checkpointed
-    rows that survived de-duplication, ``repaired`` the rows with price
-    repair flags, and ``fills`` the fill values that were used.
+    ``marked`` is the final table with a mark for known order dates, and ``clean``
+    the table itself. ``filled`` is every raw row after the column cleaners
+    (before de-duplication), ``deduped`` the checkpointed rows that survived
+    de-duplication, ``repaired`` the rows with price repair flags, and
+    ``fills`` the fill values that were used.
     """
 
-    raw: DataFrame
     filled: DataFrame
     deduped: DataFrame
     repaired: DataFrame
-    clean: DataFrame
+    marked: DataFrame
     fills: FillValues
     dicts: Dictionaries
     profile: dict = field(default_factory=dict)
     substring: bool = True
     _report: DataFrame | None = field(default=None, repr=False)
 
+    @property
+    def clean(self) -> DataFrame:
+        """The clean table."""
+        return self.marked.drop(DATE_KNOWN)
+
+    def dated(self) -> DataFrame:
+        """The clean rows whose order date was read, not filled."""
+        return self.marked.where(DATE_KNOWN).drop(DATE_KNOWN)
+
     def report(self) -> DataFrame:
         """The quality report (built on first use)."""
         if self._report is None:
@@ -196,25 +215,37 @@ def clean_transactions_run(raw: DataFrame, alias_map: DataFrame, substring: bool
     """Run the cleaning job and keep its intermediate tables for reporting."""
     dicts = Dictionaries.from_table(alias_map)
     parsed = parse_raw(spread(raw), dicts, substring)
+    metrics = parse_metrics(parsed.columns)
     if checkpoint:
-        parsed = stored_copy(parsed, "parsed")
-    profile = parse_profile(parsed)
-    fills = fit_fills(parsed) if fill else FillValues()
+        counted = Observation()
+        parsed = stored_copy(parsed.observe(counted, *[count.alias(name) for name, count in metrics.items()]), "parsed")
+        profile = counted.get
+    else:
+        profile = parsed.agg(*[count.alias(name) for name, count in metrics.items()]).first().asDict()
+    fills = fit_fills(stored_copy(fill_counts(parsed), "fill-counts"), parsed.columns) if fill else FillValues()
+    return clean_parsed(parsed, dicts, fills, profile, substring, checkpoint)
+
+
+def clean_parsed(parsed: DataFrame, dicts: Dictionaries, fills: FillValues, profile: dict | None = None,
+                 substring: bool = True, checkpoint: bool = True) -> CleaningRun:
+    """All steps after parsing: fills, duplicates, bulk orders, prices, payments and derived columns."""
     filled = apply_fills(parsed, fills)
+    if "order_date" in parsed.columns:
+        filled = filled.withColumn(DATE_KNOWN, ~F.col("_st_date").isin("invalid", "null"))
     # The earliest arrival per id also survives exact de-duplication (its
     # exact repeats share the id and arrive no earlier), so one keep-first
     # per id gives the result of both steps.
     deduped = keep_first(filled.drop(*_report_columns(filled)), ["transaction_id"])
     if checkpoint:
         deduped = stored_copy(deduped, "deduped")
-    bulk = flag_bulk_orders(deduped)
-    if "original_price_inr" in bulk.columns:
-        repaired = replace_price_outliers(fix_decimal_shift(bulk))
+    # Prices are repaired first, so that their statistics do not repeat the search for bulk orders.
+    if "original_price_inr" in deduped.columns:
+        repaired = replace_price_outliers(fix_decimal_shift(deduped))
     else:
-        repaired = bulk.withColumn("shifted", F.lit(False)).withColumn("capped", F.lit(False))
-    clean = finish(repaired, dicts, substring)
-    return CleaningRun(raw=raw, filled=filled, deduped=deduped, repaired=repaired,
-                       clean=clean, fills=fills, dicts=dicts, profile=profile, substring=substring)
+        repaired = deduped.withColumn("shifted", F.lit(False)).withColumn("capped", F.lit(False))
+    repaired = flag_bulk_orders(repaired)
+    return CleaningRun(filled=filled, deduped=deduped, repaired=repaired, marked=finish(repaired, dicts, substring),
+                       fills=fills, dicts=dicts, profile=profile or {}, substring=substring)
 
 
 def finish(repaired: DataFrame, dicts: Dictionaries, substring: bool = True) -> DataFrame:
@@ -249,29 +280,18 @@ def _rows(step, column, metrics):
 def quality_report(run: CleaningRun) -> DataFrame:
     """Per-step parse outcomes, fill values, duplicate and outlier counts.
 
-    Long form: (step, column_name, metric, value, text_value). Parse counts
+    Long form: (step, column_name, metric, value, text_value); numbers are in value,
+    texts in text_value, and column_name is null for duplicates. Parse counts
     come from the profile taken with the fill statistics; duplicates need one
     distinct count of the data columns and outliers one pass over the
     repaired rows.
     """
-    spark = run.raw.sparkSession
+    spark = run.filled.sparkSession
     cols = run.filled.columns
-    prof = run.profile
-
-    class _Counts(dict):
-        def __missing__(self, key):
-            return 0
-
-    a = _Counts()
-    for (kind, label), n in prof.items():
-        if kind.startswith("_std_"):
-            if label == "true":
-                a[kind] = n
-        elif kind.startswith("_st_"):
-            a[f"{kind}:{label}"] = n
-        elif kind.startswith("true:") and label == "true":
-            a[kind] = n
-    total = prof.get(("total", ""), 0)
+    a = run.profile
+    total = a["total"]
+    labels = [c for c in ("customer_city", "category") if c in cols]
+    unique = run.filled.agg(F.lit(0), *[F.countDistinct(c).alias(c) for c in labels]).first()
     f = run.fills
     rows = []
     if "_st_date" in cols:
@@ -292,17 +312,17 @@ def quality_report(run: CleaningRun) -> DataFrame:
         rows += _rows("ratings", "product_rating", counts + [
             ("total", total, None), ("null_filled", filled, None), ("fill_value", f.rating_median, None)])
     if "_std_city" in cols:
-        rows += _rows("cities", "customer_city", [
-            ("total", total, None), ("standardized", a["_std_city"], None),
-            ("unique_after", prof.get(("distinct", "customer_city"), 0), None)])
+        rows += _rows("city", "customer_city", [
+            ("total", total, None), ("standardized", a["true:_std_city"], None),
+            ("unique_after", unique["customer_city"], None)])
     flags = [c for c in FLAG_COLUMNS if c in cols]
     for c in flags:
-        rows += _rows("booleans", c, [("true_count", a[f"true:{c}"], None),
+        rows += _rows("flags", c, [("true_count", a[f"true:{c}"], None),
                                       ("false_count", total - a[f"true:{c}"], None)])
     if "_std_category" in cols:
-        rows += _rows("categories", "category", [
-            ("total", total, None), ("standardized", a["_std_category"], None),
-            ("unique_after", prof.get(("distinct", "category"), 0), None)])
+        rows += _rows("category", "category", [
+            ("total", total, None), ("standardized", a["true:_std_category"], None),
+            ("unique_after", unique["category"], None)])
     if "_st_delivery" in cols:
         counts = [(s, a[f"_st_delivery:{s}"], None) for s in DELIVERY_STATUSES]
         med = f.delivery_median
@@ -322,7 +342,7 @@ def quality_report(run: CleaningRun) -> DataFrame:
     # and payment figures: grouped by canonical payment method (a handful of
     # groups), summed here.
     repaired = run.repaired
-    has_pay = "payment_method" in run.raw.columns
+    has_pay = "payment_method" in cols
     if has_pay:
         pay_value, pay_std = clean_payment_value(F.col("payment_method"), run.dicts.payment, run.substring)
     else:
@@ -334,19 +354,19 @@ def quality_report(run: CleaningRun) -> DataFrame:
                                 F.count_if(F.col("capped")).alias("capped"))
               .collect())
     r = {k: sum(g[k] for g in groups) for k in ("n", "s", "bulk", "shifted", "capped")}
-    rows += _rows("duplicates", "transaction_id", [
+    rows += _rows("duplicates", None, [
         ("before", total, None), ("exact_removed", total - distinct_data, None),
         ("txnid_removed", distinct_data - r["n"], None),
         ("bulk_orders_flagged", r["bulk"], None), ("final_rows", r["n"], None)])
-    if "original_price_inr" in run.raw.columns:
+    if "original_price_inr" in cols:
         rows += _rows("outliers", "original_price_inr", [
             ("decimal_shift_corrected", r["shifted"], None), ("extreme_capped", r["capped"], None),
             ("total_corrected", r["shifted"] + r["capped"], None)])
     if has_pay:
-        rows += _rows("payments", "payment_method", [
+        rows += _rows("payment", "payment_method", [
             ("total", r["n"], None), ("standardized", r["s"], None), ("unique_after", len(groups), None)])
-        rows += _rows("payments", "payment_method",
-                      [(f"distribution:{g['m']}", g["n"], g["m"]) for g in sorted(groups, key=lambda g: g["m"])])
+        rows += _rows("payment", "payment_method",
+                      [(f"distribution:{g['m']}", g["n"], None) for g in sorted(groups, key=lambda g: g["m"])])
     schema = "step string, column_name string, metric string, value double, text_value string"
     return spark.createDataFrame(rows, schema)
 

@@ -39,7 +39,7 @@ def cleaning_run(spark: SparkSession, base: str) -> CleaningRun:
         run = _RUNS.get(key)
         if run is None:
             run = clean_transactions_run(read_txn_raw(spark, base), read_alias_map(spark, base))
-            run.clean = stored_copy(run.clean, "clean", partition_by="order_year")
+            run.marked = stored_copy(run.marked, "clean", partition_by="order_year")
             _RUNS[key] = run
         return run
 
@@ -49,6 +49,11 @@ def clean_rows(spark: SparkSession, base: str) -> DataFrame:
     return cleaning_run(spark, base).clean
 
 
+def dated_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Clean order lines for ``base`` whose order date was read, not filled."""
+    return cleaning_run(spark, base).dated()
+
+
 def forget(spark: SparkSession | None = None) -> None:
     """Drop remembered cleaning runs (all, or those of one session)."""
     with _LOCK:
@@ -57,5 +62,5 @@ def forget(spark: SparkSession | None = None) -> None:
                 del _RUNS[key]
 
 
-__all__ = ["clean_rows", "cleaning_run", "forget", "read_alias_map", "read_catalog",
+__all__ = ["clean_rows", "cleaning_run", "dated_rows", "forget", "read_alias_map", "read_catalog",
            "read_city_geo", "read_festival_calendar", "read_txn_raw"]

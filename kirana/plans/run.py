@@ -9,6 +9,7 @@ warehouse folder (:mod:`kirana.plans.storage`).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,30 @@ from pyspark.sql import functions as F
 
 from kirana.operators import approx as A
 from kirana.operators import cleaning as K
+from kirana.operators import cube
 from kirana.operators import customers as U
 from kirana.operators import dedup as D
 from kirana.operators import enrich as E
+from kirana.operators import forecast
 from kirana.operators import operations as O
 from kirana.operators import outliers as X
 from kirana.operators import products as P
 from kirana.operators import revenue as R
 from kirana.operators import warehouse as W
-from kirana.plans import reports
+from kirana.plans import arrivals, reports
 from kirana.plans import warehouse as WH
-from kirana.plans.inputs import clean_rows, cleaning_run
+from kirana.plans.inputs import clean_rows, cleaning_run, dated_rows
 from kirana.plans.storage import growing_folder, table_folder
 from kirana.sources import (read_alias_map, read_catalog, read_city_geo,
                             read_festival_calendar, read_txn_raw)
 from kirana.sources.sinks import write_csv, write_parquet
 from kirana.streaming import daily, ingest, late
 
+#: Forecasts are made for the year from this day on, from what was sold before.
+FIRST_FORECAST_DAY = dt.date(2025, 1, 1)
+#: Rows that arrived from then on (UTC) are brought in as a second load.
+NEW_SINCE = "2025-10-01 00:00:00+00:00"
+
 
 def _raw(spark, base):
     return read_txn_raw(spark, base)
@@ -134,6 +142,16 @@ def run_clean_transactions(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "clean"))
 
 
+def run_load_new_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Store the clean table of the older rows, bring in the new ones, and list what this changed."""
+    root = table_folder(spark, "load_new_arrivals", base, "")
+    raw, aliases = read_txn_raw(spark, base), read_alias_map(spark, base)
+    is_new = F.col("loaded_at") >= F.lit(NEW_SINCE).cast("timestamp")
+    old = arrivals.load_arrivals(raw.where(~is_new), aliases, root, 0)
+    new = arrivals.load_arrivals(raw.where(is_new), aliases, root, 1)
+    return spark.read.parquet(write_parquet(arrivals.changed_rows(old, new), os.path.join(root, "changes")))
+
+
 # ------------------------------------------------------ rows and labels
 
 def run_filter_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -224,6 +242,16 @@ def run_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
     return R.revenue_forecast(clean_rows(spark, base))
 
 
+def run_category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.category_demand(dated_rows(spark, base), FIRST_FORECAST_DAY)
+
+
+def run_dashboard_filter_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Store the figures of every dashboard filter, for the dashboard to look up."""
+    path = table_folder(spark, "dashboard_filter_cube", base, "figures")
+    return spark.read.parquet(write_parquet(cube.filter_cube(clean_rows(spark, base)), path))
+
+
 # ----------------------------------------------------- categories, prices
 
 def run_category_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -282,6 +310,10 @@ def run_price_against_catalog(spark: SparkSession, base: str) -> DataFrame:
     return P.price_against_catalog(clean_rows(spark, base), read_catalog(spark, base))
 
 
+def run_link_unknown_products(spark: SparkSession, base: str) -> DataFrame:
+    return P.link_unknown_products(clean_rows(spark, base), W.products_table(read_catalog(spark, base)))
+
+
 # ------------------------------------------------------------ customers
 
 def run_rfm_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -316,6 +348,18 @@ def run_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return U.cohort_retention(clean_rows(spark, base))
 
 
+def run_segment_migration(spark: SparkSession, base: str) -> DataFrame:
+    return U.segment_migration(clean_rows(spark, base))
+
+
+def run_repurchase_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.repurchase_chances(dated_rows(spark, base), FIRST_FORECAST_DAY)
+
+
+def run_recommend_products(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.suggested_products(dated_rows(spark, base), W.products_table(read_catalog(spark, base)), FIRST_FORECAST_DAY)
+
+
 def run_customer_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Store the customer table and the segmentation tables; return the customer table."""
     clean = clean_rows(spark, base)
@@ -448,8 +492,8 @@ def run_conform_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def run_check_keys(spark: SparkSession, base: str) -> DataFrame:
     out = W.check_keys({
-        "txn_raw": (read_txn_raw(spark, base), "transaction_id", ["customer_id"]),
-        "catalog": (read_catalog(spark, base), "product_id", []),
+        "txn_raw": (read_txn_raw(spark, base), ["transaction_id"], ["customer_id"]),
+        "catalog": (read_catalog(spark, base), ["product_id", "updated_at"], []),
     })
     path = write_parquet(out, table_folder(spark, "check_keys", base, "violations"))
     return spark.read.parquet(path)

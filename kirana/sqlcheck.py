@@ -9,6 +9,7 @@ job returns, used by the test suite to check the jobs.
 from __future__ import annotations
 
 from kirana.operators import cleaning as K
+from kirana.operators import cube
 from kirana.operators import customers as U
 from kirana.operators import enrich as E
 from kirana.operators import operations as O
@@ -113,6 +114,9 @@ _CLEAN_QUERIES = {
     "customer_profiles": U.CUSTOMER_PROFILES_SQL,
     "product_sales_report": P.PRODUCT_SALES_REPORT_SQL,
     "price_against_catalog": P.PRICE_AGAINST_CATALOG_SQL,
+    "dashboard_filter_cube": cube.FILTER_CUBE_SQL,
+    "segment_migration": U.SEGMENT_MIGRATION_SQL,
+    "link_unknown_products": P.LINK_UNKNOWN_PRODUCTS_SQL,
     "conform_transactions": W.CONFORM_TRANSACTIONS_SQL,
 }
 

@@ -35,3 +35,17 @@ def test_report_counts(spark, data_root):
             == raw_rows - final)
     assert report[("outliers", "total_corrected")] == (report[("outliers", "decimal_shift_corrected")]
                                                        + report[("outliers", "extreme_capped")])
+
+
+def test_report_form(spark, data_root):
+    rows = cleaning_run(spark, os.path.join(data_root, "odd")).report().collect()
+    assert all((r["value"] is None) != (r["text_value"] is None) for r in rows)
+    columns = {(r["step"], r["column_name"]) for r in rows}
+    assert columns == {("dates", "order_date"), ("prices", "original_price_inr"), ("ratings", "product_rating"),
+                       ("city", "customer_city"), ("flags", "is_prime_member"), ("flags", "is_prime_eligible"),
+                       ("flags", "is_festival_sale"), ("category", "category"), ("delivery", "delivery_days"),
+                       ("duplicates", None), ("outliers", "original_price_inr"), ("payment", "payment_method")}
+    values = {(r["step"], r["column_name"], r["metric"]): r["value"] for r in rows}
+    methods = {metric: v for (step, _, metric), v in values.items() if metric.startswith("distribution:")}
+    assert "distribution:Other" in methods and sum(methods.values()) == values["payment", "payment_method", "total"]
+    assert len(methods) == values["payment", "payment_method", "unique_after"]

@@ -87,3 +87,12 @@ def test_csv_landing_round_trip(spark, data_root, scratch):
     b = sorted((tuple(r) for r in back.select(*cols).collect()), key=str)
     assert len(a) == len(b) and key
     assert sum(1 for x, y in zip(a, b) if x != y) == 0
+
+
+def test_repeats_agree_in_every_key_column(spark):
+    from kirana.operators.warehouse import check_keys
+
+    feed = spark.createDataFrame([("p", 1), ("p", 2), ("p", 2), ("q", 1), ("q", 1), ("q", 3), ("q", 3), ("Q", 1), (None, 1), ("r", None)],
+                                 "id string, version int")
+    assert sorted(map(tuple, check_keys({"feed": (feed, ["id", "version"], [])}).collect()), key=repr) == [
+        ("feed", "duplicate_key", "p", 2), ("feed", "duplicate_key", "q", 4), ("feed", "null_key", None, 2)]
