@@ -1,6 +1,7 @@
 """Substring dedup by line or paragraph hashing.
 
-Every unit of every text is normalised and hashed. Of units with equal digests
+Every unit of every text is normalised and hashed. Passages are often quoted inside lines
+that differ elsewhere, so a line is cut into its clauses first. Of units with equal digests
 the one in the smallest document, earliest there, stays; the others are
 removed, and each removal keeps the place that it had in the original text.
 A short unit that repeats alone stays; a passage of them goes as a whole.
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from kirana.llm.texts import column_bytes
 from kirana.session import stored_copy
 
-UNITS = {"line": re.compile(rb"[^\n]+"), "paragraph": re.compile(rb"(?:[^\n]|\n(?!\s*\n))+")}
+#: The group holds what is compared: a clause is the same whatever mark ends it.
+UNITS = {"clause": re.compile(rb"([^\n.,;:!?]+)[.,;:!?]*"), "line": re.compile(rb"([^\n]+)"),
+         "paragraph": re.compile(rb"((?:[^\n]|\n(?!\s*\n))+)")}
 #: Bytes of the shortest passage that is removed: repeated units with none between
 #: them that stays. Headings, greetings and other lone short lines repeat by nature.
 MIN_BYTES = 100
@@ -33,8 +36,8 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
     units before it and up to its own end.
     """
     pattern = UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int64()), ("number", pa.int64()), ("start", pa.int64()),
-                        ("end", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("digest", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int64()), ("number", pa.int32()), ("start", pa.int32()),
+                        ("end", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("digest", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,7 +46,7 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
                 own = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True)
                 number = low = 0
                 for found in pattern.finditer(text):
-                    normal = b" ".join(found[0].lower().split())
+                    normal = b" ".join(found[1].lower().split())
                     if normal:
                         high = low + len(normal)
                         rows.append((doc_id, own, number, found.start(), found.end(), low, high,
@@ -53,10 +56,10 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(x), f.type) for x, f in zip(columns, schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text long, number long, start long, end long, low long, high long, digest binary")
+        run, "doc_id long, text long, number int, start int, end int, low int, high int, digest binary")
 
 
-def repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = MIN_BYTES) -> DataFrame:
+def repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = MIN_BYTES) -> DataFrame:
     """The units of ``docs`` (doc_id, text) to remove, one row for each.
 
     Returns doc_id, start and end (bytes in the original text), and the place
@@ -77,5 +80,5 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_bytes: int = MIN_BYT
     passage = Window.partitionBy("doc_id", "text", "passage")
     return (repeated.withColumn("passage", F.col("number") - rank)
             .withColumn("size", F.max("high").over(passage) - F.min("low").over(passage)).where(F.col("size") >= min_bytes)
-            .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
-                    F.col("first.start").alias("first_start")))
+            .select("doc_id", F.col("start").cast("long"), F.col("end").cast("long"),
+                    F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").cast("long").alias("first_start")))

@@ -64,7 +64,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines to remove since they occur earlier in the corpus, with their places."""
+    """The parts of lines to remove since they occur earlier in the corpus, with their places."""
     return repeated_units(read_documents(spark, folder))
 
 
