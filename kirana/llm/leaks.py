@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from kirana.llm.texts import column_bytes
 
 SEED_BYTES, SEED_STEP = 6, 3
+#: Bytes of the smaller pieces that a window is tried by before it is compared.
+PIECE_BYTES = 3
 #: Most edits in proportion to an item's bytes: a similarity of 0.8.
 MOST_EDITS = 0.2
 #: Items of fewer words and bytes are too short to tell a leak from chance. Bytes
@@ -48,6 +50,13 @@ def seed_hashes(data: bytes) -> np.ndarray:
     return (np.ndarray((count,), "<u8", data + bytes(8 - SEED_BYTES), strides=(1,)) << np.uint64(64 - 8 * SEED_BYTES)) * _M1
 
 
+def piece_codes(data: bytes) -> np.ndarray:
+    """A number below 2 ** 24 for the piece from each byte on; equal pieces have equal ones."""
+    count = max(0, len(data) - PIECE_BYTES + 1)
+    # four bytes are read at each place, and the last one is cut off
+    return (np.ndarray((count,), "<u4", data + b"\0", strides=(1,)) & np.uint32((1 << 24) - 1)).astype(np.int32)
+
+
 def least_seeds(size: int) -> int:
     """Seeds of an item that must be in a window: fewer than random typos in a fifth of its bytes leave whole."""
     return max(1, (size - 40) // 15)
@@ -62,12 +71,16 @@ class Items:
         self.sizes = np.array(list(map(len, self.texts)))
         self.different = [{text[at:at + SEED_BYTES] for at in range(0, len(text) - SEED_BYTES + 1, SEED_STEP)}
                           for text in self.texts]
+        self.pieces = [piece_codes(text) for text in self.texts]
+        self.masks = [byte_masks(text) for text in self.texts]
+        self.present = np.zeros(1 << 24, bool)
         self.slack = (most_edits * self.sizes).astype(np.int64)
         self.least = np.array([least_seeds(size) for size in self.sizes.tolist()])
         seeds = [(value, i, at) for i, text in enumerate(self.texts)
                  for at, value in zip(range(0, len(text), SEED_STEP), seed_hashes(text)[::SEED_STEP].tolist())]
         seeds.sort()
         self.seeds = np.array([value for value, _, _ in seeds], np.uint64)
+        self.values, self.first, self.count = np.unique(self.seeds, return_index=True, return_counts=True)
         self.seed_item = np.array([i for _, i, _ in seeds])
         self.seed_at = np.array([at for _, _, at in seeds])
         self.chunk = min(CHUNK, CHUNK_SEEDS // max(1, len(seeds)))
@@ -80,8 +93,9 @@ class Items:
         """Windows of ``data`` that may hold an item: start, which may be below 0, and item."""
         hashes = seed_hashes(data)
         place = np.flatnonzero(self.table[(hashes >> self.shift).astype(np.int64)])
-        low, high = (np.searchsorted(self.seeds, hashes[place], side) for side in ("left", "right"))
-        count = high - low
+        found = np.searchsorted(self.values, hashes[place])
+        known = np.flatnonzero(self.values[np.minimum(found, len(self.values) - 1)] == hashes[place])
+        place, low, count = place[known], self.first[found[known]], self.count[found[known]]
         seed = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
         start, item = np.repeat(place, count) - self.seed_at[seed], self.seed_item[seed]
         # sorted by item and start; no start lies further below 0 than the longest item
@@ -94,31 +108,40 @@ class Items:
         kept = inside[close]
         return start[kept] - low, item[kept]
 
-    def may_fit(self, item: int, text: bytes) -> bool:
-        """Whether ``text`` holds enough different seeds of an item, and three-byte pieces for its edits."""
-        own = self.texts[item]
+    def may_fit(self, item: int, text: bytes, pieces: np.ndarray) -> bool:
+        """Whether ``text`` with its ``pieces`` holds enough pieces of an item for its edits, and different seeds."""
+        own = self.pieces[item]
+        self.present[pieces] = True
+        shared = np.count_nonzero(self.present[own])
+        self.present[pieces] = False
+        # an edit changes as many pieces as a piece has bytes, at most
+        if shared < len(own) - PIECE_BYTES * self.slack[item]:
+            return False
         seeds = self.different[item]
         # a seed that repeats counts once, so an item of few different ones needs fewer
-        if sum([seed in text for seed in seeds]) < min(self.least[item], len(seeds) // 4 + 1):
-            return False
-        # an edit changes three pieces at most
-        return sum([own[at:at + 3] in text for at in range(len(own) - 2)]) >= len(own) - 2 - 3 * self.slack[item]
+        return sum([seed in text for seed in seeds]) >= min(self.least[item], len(seeds) // 4 + 1)
 
 
-def best_fit(item: bytes, text: bytes, anchored: bool = False) -> tuple[int, int]:
+def byte_masks(item: bytes) -> list[int]:
+    """For each byte value, the places where ``item`` has it, as bits."""
+    masks = [0] * 256
+    for i, byte in enumerate(item):
+        masks[byte] |= 1 << i
+    return masks
+
+
+def best_fit(item: bytes, text: bytes, anchored: bool = False, masks: list[int] | None = None) -> tuple[int, int]:
     """Fewest edits between ``item`` and a part of ``text``, and where that part ends.
 
-    Bit-parallel dynamic programming; with ``anchored`` the part starts where
-    ``text`` does.
+    Bit-parallel dynamic programming over the item's ``byte_masks``, which may be given;
+    with ``anchored`` the part starts where ``text`` does.
     """
+    masks = masks or byte_masks(item)
     full, high = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    masks: dict[int, int] = {}
-    for i, byte in enumerate(item):
-        masks[byte] = masks.get(byte, 0) | 1 << i
     plus, minus, edits = full, 0, len(item)
     fewest, stop = edits, 0
     for end, byte in enumerate(text, 1):
-        match = masks.get(byte, 0)
+        match = masks[byte]
         down = match | minus
         across = (((match & plus) + plus) ^ plus) | match
         up, less = minus | ~(across | plus) & full, plus & across
@@ -146,6 +169,7 @@ def search(items: Items, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int,
         chunk = b"\0".join(texts[start:end])
         begins = np.cumsum([0, *(len(text) + 1 for text in texts[start:end - 1])])
         windows, item = items.candidates(chunk)
+        pieces = piece_codes(chunk)
         # the middle of a window lies in its document, even if an edit moved its ends
         doc = np.searchsorted(begins, windows + items.sizes[item] // 2, "right") - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -159,9 +183,10 @@ def search(items: Items, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int,
             tried[i, which] = window + slack // 2
             low = max(0, window - slack)
             part = text[low:window + len(wanted) + 2 * slack + slack // 2]
-            if not items.may_fit(which, part):
+            place = begins[i] + low
+            if not items.may_fit(which, part, pieces[place:place + len(part) - PIECE_BYTES + 1]):
                 continue
-            edits, stop = best_fit(wanted, part)
+            edits, stop = best_fit(wanted, part, masks=items.masks[which])
             if edits <= slack:
                 _, length = best_fit(wanted[::-1], text[low:low + stop][::-1], anchored=True)
                 best[i, which] = min(best.get((i, which), (edits + 1,)), (edits, low + stop - length, low + stop))
