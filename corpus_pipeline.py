@@ -2,7 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and works on all of
 them. Between stages the documents are written as Parquet and read again, so a
-lost executor never costs more than one stage.
+lost executor never costs more than one stage. Every row counts for itself, also if its
+doc_id is null or repeated.
 """
 
 from __future__ import annotations
@@ -20,34 +21,52 @@ from kirana.llm.texts import read_documents
 from kirana.session import stored_copy
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number for each row, and the numbers with the texts, as operators take them.
+
+    The numbers stand in for doc_id, which may be null or repeated, and the rows are kept
+    whole in one column, so that no name among theirs matters. Storing the rows settles the numbers.
+    """
+    rows = stored_copy(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    return rows, rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    kept = quality_rules(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that the quality rules reject, those without words among them."""
+    rows, texts = numbered(docs)
+    kept = quality_rules(texts).where("kept").select(F.col("doc_id").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest doc_id."""
-    firsts = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first row of each group of near-duplicates. Rows without words are one group."""
+    rows, texts = numbered(docs)
+    firsts = simhash_groups(texts).where("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(firsts, "number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus out of the texts."""
-    kept = remove_repeats(docs, characters=True).where(F.size("spans") > 0).select("doc_id", F.col("kept").cast("string").alias("cut"))
-    text = F.coalesce("cut", "text")
-    joined = docs.join(kept, "doc_id", "left").withColumn("text", text)
+    """Cut passages that occur in an earlier row, or earlier in the same one, out of the texts.
+
+    Rows stay even if nothing is left of their text. A column n_chars follows the text; other columns,
+    null texts and texts without such passages stay as they are.
+    """
+    rows, texts = numbered(docs)
+    cut = remove_repeats(texts, characters=True).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias("number"), F.col("kept").cast("string").alias("text"))
+    changed = {"text": F.coalesce("text", "row.text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        joined = joined.withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text")).cast(kind))
-    return joined.select(docs.columns)
+        changed["n_chars"] = F.when(F.col("text").isNull(), F.col("row.n_chars")).otherwise(F.length("text").cast(kind))
+    return rows.join(cut, "number", "left").select(
+        *[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = numbered(docs)
+    leaks = leaked_items(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("number"))
+    return rows.join(leaks.distinct(), "number", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
