@@ -36,14 +36,14 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
     units before it and up to its own end.
     """
     pattern = UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int64()), ("number", pa.int32()), ("start", pa.int32()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int32()), ("number", pa.int32()), ("start", pa.int32()),
                         ("end", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("digest", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), column_bytes(batch.column(1))):
-                own = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True)
+                own = int.from_bytes(hashlib.blake2b(text, digest_size=4).digest(), signed=True)
                 number = low = 0
                 for found in pattern.finditer(text):
                     normal = b" ".join(found[1].lower().split())
@@ -56,7 +56,7 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(x), f.type) for x, f in zip(columns, schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text long, number int, start int, end int, low int, high int, digest binary")
+        run, "doc_id long, text int, number int, start int, end int, low int, high int, digest binary")
 
 
 def repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -70,8 +70,8 @@ def repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = MIN_B
     """
     units = stored_copy(unit_digests(docs, unit), "units")
     place = F.struct("doc_id", "start")
-    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first <> last").select("digest", "first"))
+    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("found"))
+              .where("found > 1").select("digest", "first"))
     # stored, so that Spark can split the rows of a very common unit in the join
     firsts = stored_copy(firsts, "repeated")
     repeated = units.join(firsts, "digest").where(place != F.col("first"))
