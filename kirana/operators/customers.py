@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kirana.operators.measures import (AMOUNT, aov, customers, mean,
                                        orders, revenue, zero_filled_grid)
 from kirana.operators.stats import (capped_histogram, exact_quantiles,
-                                    global_rank, join_stats)
+                                    global_rank, join_stats, value_counts,
+                                    weighted_quantiles)
 from kirana.session import stored_copy
 
 
@@ -51,7 +52,7 @@ def quantile_bins(metrics: DataFrame, value: str, name: str, n_bins: int = 5) ->
             .select("customer_id", F.col("_bin").alias(name), F.lit(top).alias(f"{name}_top")))
 
 
-def _bin_plan(metrics: DataFrame, value: str, n_bins: int = 5):
+def _bin_plan(metrics: DataFrame, value: str, n_bins: int = 5, quantiles=None):
     """How to bin ``value``: (bin column, top bin, ranked table or None).
 
     With distinct quantile edges the bin is 1 plus the number of inner edges
@@ -59,10 +60,10 @@ def _bin_plan(metrics: DataFrame, value: str, n_bins: int = 5):
     k = min(n_bins, distinct values) and the bin is
     max(1, ceil((r - 1) * k / (n - 1))) for the rank r by (value,
     customer_id); that rank is computed across tasks and returned as a
-    (customer_id, ``_bin``) table.
+    (customer_id, ``_bin``) table. ``quantiles`` may hold the edges.
     """
     probs = [i / n_bins for i in range(n_bins + 1)]
-    q = exact_quantiles(metrics, value, probs).first()
+    q = quantiles or exact_quantiles(metrics, value, probs).first()
     n = q["n"] or 0
     edges = [q[f"q{i}"] for i in range(len(probs))]
     v = F.col(value)
@@ -88,15 +89,19 @@ def rfm_quantile_segments(metrics: DataFrame, inverted: bool = False) -> DataFra
     With ``inverted``, every score is turned round: long absent, rare and
     low-spending customers score high. A customer without any amount has spent 0.
 
-    The per-customer metrics are stored once (columnar) and read by each
-    measure's quantiles. Bins are column expressions on that table; only a
+    The per-customer metrics are stored once (columnar), and one job finds the quantiles
+    of all three measures. Bins are column expressions on that table; only a
     measure whose quantile edges repeat needs its ranked bins joined back.
     """
     spend = F.coalesce("monetary", F.lit(0.0)).alias("monetary")
     metrics = stored_copy(metrics.select("customer_id", "recency", "frequency", spend), "rfm")
-    scored = metrics
-    for measure, name in (("recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        bin_col, top, ranked = _bin_plan(metrics, measure)
+    scored, measures = metrics, {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
+    values = metrics.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])).alias("m")).select("m.*")
+    edges = {row["measure"]: row for row in weighted_quantiles(
+        value_counts(values, "v", "measure"), [i / 5 for i in range(6)], "measure").collect()}
+    for measure, name in measures.items():
+        bin_col, top, ranked = _bin_plan(metrics, measure, quantiles=edges.get(measure))
         if ranked is None:
             scored = scored.withColumn(name, bin_col)
         else:
@@ -188,12 +193,32 @@ def cohort_clv(clean: DataFrame) -> DataFrame:
             .orderBy("cohort"))
 
 
+#: A customer with a greater share of all rows than this is joined by itself; at most 1,000 can be.
+HOT_SHARE = 0.001
+
+
+def with_cohort(clean: DataFrame) -> DataFrame:
+    """Add ``cohort``, the first order year of the row's customer.
+
+    A shared account may hold a large part of all rows, which a join by customer would send to
+    one task. The few customers with that many rows are joined where the rows are.
+    """
+    customers = stored_copy(clean.groupBy("customer_id").agg(
+        F.min("order_year").alias("cohort"), F.count(F.lit(1)).alias("_rows")), "cohorts")
+    limit = (customers.agg(F.sum("_rows")).first()[0] or 0) * HOT_SHARE
+    hot = F.broadcast(customers.where(F.col("_rows") > limit).drop("_rows"))
+    others = customers.where(F.col("_rows") <= limit).drop("_rows")
+    return clean.join(hot, "customer_id").unionByName(clean.join(hot, "customer_id", "left_anti").join(others, "customer_id"))
+
+
 def cohort_order_value(clean: DataFrame) -> DataFrame:
     """Per cohort: orders, mean and median order amount of its customers' orders."""
-    cohorts = clean.groupBy("customer_id").agg(F.min("order_year").alias("cohort"))
-    tagged = clean.select("customer_id", AMOUNT).join(cohorts, "customer_id")
-    stats = tagged.groupBy("cohort").agg(orders(), F.avg(AMOUNT).alias("avg_order"))
-    med = exact_quantiles(tagged, AMOUNT, [0.5], "cohort").select("cohort", F.col("q0").alias("median_order"))
+    tagged = with_cohort(clean.select("customer_id", "order_year", F.col(AMOUNT).cast("double").alias("_v")))
+    counts = stored_copy(tagged.groupBy("cohort", "_v").agg(F.count(F.lit(1)).alias("_w")), "cohort-amounts")
+    amounts = F.when(F.col("_v").isNotNull(), F.col("_w"))
+    stats = counts.groupBy("cohort").agg(F.sum("_w").alias("orders"),
+                                         F.try_divide(F.sum(F.col("_v") * F.col("_w")), F.sum(amounts).cast("double")).alias("avg_order"))
+    med = weighted_quantiles(counts.where("_v IS NOT NULL"), [0.5], "cohort").select("cohort", F.col("q0").alias("median_order"))
     return (join_stats(stats, med, "cohort", "left")
             .select(F.col("cohort").cast("int"), F.col("orders").cast("long"), "avg_order", "median_order")
             .orderBy("cohort"))

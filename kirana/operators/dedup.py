@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators.stats import join_stats
 from kirana.schema import ARRIVAL_ORDER, DATA_COLUMNS
+from kirana.session import stored_copy
 
 # Columns that identify a bulk order: the same customer buying the same
 # product on the same day for the same amount.
@@ -43,17 +44,24 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Drop rows whose data columns equal an earlier row's (nulls equal).
 
     The landing columns are not compared; the kept row is the earliest
-    arrival of its group. Grouping by the data columns combines repeats
-    map-side before the shuffle.
+    arrival of its group. A digest of each row tells which may have an equal;
+    only these, normally few, are grouped by all their columns. The others
+    pass without being sorted or compared.
     """
     cols = data_columns(df)
     order = [c for c in ARRIVAL_ORDER if c in df.columns]
     extra = [c for c in df.columns if c not in cols and c not in order]
     if not order:
         return df.dropDuplicates(cols)
+    # a hash passes over nulls, so their places are hashed too
+    digest = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
+    rows = df.withColumn("_digest", digest)
+    repeated = rows.groupBy("_digest").agg(F.count("*").alias("_rows")).where("_rows > 1").select("_digest")
+    repeated = stored_copy(repeated, "repeated-digests")
     packed = F.struct(*[F.col(c) for c in order + extra])
-    kept = df.groupBy(*cols).agg(F.min(packed).alias("_first"))
-    return kept.select(*cols, *[F.col(f"_first.{c}").alias(c) for c in order + extra]).select(*df.columns)
+    kept = rows.join(repeated, "_digest", "left_semi").groupBy(*cols).agg(F.min(packed).alias("_first"))
+    firsts = kept.select(*cols, *[F.col(f"_first.{c}").alias(c) for c in order + extra]).select(*df.columns)
+    return rows.join(repeated, "_digest", "left_anti").select(*df.columns).unionByName(firsts)
 
 
 def drop_duplicate_ids(df: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -13,23 +13,21 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kirana.plans.clean import CleaningRun, clean_transactions_run
 from kirana.session import stored_copy
 from kirana.sources import (read_alias_map, read_catalog, read_city_geo,
                             read_festival_calendar, read_txn_raw)
-from kirana.sources.tables import landing_state, table_path
+from kirana.sources.tables import landed_files, table_path
 
 _LOCK = threading.Lock()
 _RUNS: dict = {}
 
 
 def _key(spark: SparkSession, base: str):
-    """The session, the folder, and a digest of the files there as they are now."""
-    files = landing_state(spark, table_path(base, "txn_raw"), table_path(base, "alias_map"))
-    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return (spark.sparkContext.applicationId, id(spark), base, tuple(state))
+    """The session, the folder, and the files there as they are now."""
+    files = landed_files(spark, table_path(base, "txn_raw"), table_path(base, "alias_map"))
+    return (spark.sparkContext.applicationId, id(spark), base, files)
 
 
 def cleaning_run(spark: SparkSession, base: str) -> CleaningRun:

@@ -62,6 +62,18 @@ def landing_state(spark: SparkSession, *paths: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
+def landed_files(spark: SparkSession, *paths: str) -> tuple:
+    """Path, length and modification time of every file under ``paths``, listed without a Spark job."""
+    found, hadoop = [], spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(hadoop).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:
     """CSV files of a folder, each read by its own header, with ``src_file`` and ``src_row``.
 
