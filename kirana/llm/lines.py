@@ -31,12 +31,12 @@ MIN_BYTES = 100
 def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
     """Each unit of ``docs`` that has words, with a 128-bit digest.
 
-    Returns doc_id, a hash of the whole text, the unit's number there, start
-    and end in bytes, and low and high, which count the bytes of the normalised
-    units before it and up to its own end.
+    Returns doc_id, a hash of the whole text, start and end in bytes, and low
+    and high, which count the bytes of the normalised units before it and up to
+    its own end.
     """
     pattern = UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int32()), ("number", pa.int32()), ("start", pa.int32()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.int32()), ("start", pa.int32()),
                         ("end", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("digest", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,19 +44,19 @@ def unit_digests(docs: DataFrame, unit: str) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), column_bytes(batch.column(1))):
                 own = int.from_bytes(hashlib.blake2b(text, digest_size=4).digest(), signed=True)
-                number = low = 0
+                low = 0
                 for found in pattern.finditer(text):
                     normal = b" ".join(found[1].lower().split())
                     if normal:
                         high = low + len(normal)
-                        rows.append((doc_id, own, number, found.start(), found.end(), low, high,
+                        rows.append((doc_id, own, found.start(), found.end(), low, high,
                                      hashlib.blake2b(normal, digest_size=16).digest()))
-                        number, low = number + 1, high
+                        low = high
             columns = zip(*rows) if rows else [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(x), f.type) for x, f in zip(columns, schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text int, number int, start int, end int, low int, high int, digest binary")
+        run, "doc_id long, text int, start int, end int, low int, high int, digest binary")
 
 
 def repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -75,10 +75,12 @@ def repeated_units(docs: DataFrame, unit: str = "clause", min_bytes: int = MIN_B
     # stored, so that Spark can split the rows of a very common unit in the join
     firsts = stored_copy(firsts, "repeated")
     repeated = units.join(firsts, "digest").where(place != F.col("first"))
-    # numbers that follow each other are as far from their ranks; equal rows share a rank
-    rank = F.dense_rank().over(Window.partitionBy("doc_id", "text").orderBy("number"))
+    # a passage begins where units that stay lie before it
+    text = Window.partitionBy("doc_id", "text").orderBy("low")
+    before = F.max("high").over(text.rangeBetween(Window.unboundedPreceding, -1))
     passage = Window.partitionBy("doc_id", "text", "passage")
-    return (repeated.withColumn("passage", F.col("number") - rank)
+    return (repeated.withColumn("begin", F.when(before.isNull() | (before < F.col("low")), F.col("low")))
+            .withColumn("passage", F.max("begin").over(text))
             .withColumn("size", F.max("high").over(passage) - F.min("low").over(passage)).where(F.col("size") >= min_bytes)
             .select("doc_id", F.col("start").cast("long"), F.col("end").cast("long"),
                     F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").cast("long").alias("first_start")))
