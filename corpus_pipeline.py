@@ -2,8 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and works on all of
 them. Between stages the documents are written as Parquet and read again, so a
-lost executor never costs more than one stage. Every row counts for itself, also if its
-doc_id is null or repeated.
+lost executor never costs more than one stage. Rows of one doc_id with
+different texts, and rows without doc_id, are documents of their own.
 """
 
 from __future__ import annotations
@@ -24,10 +24,15 @@ from kirana.session import stored_copy
 def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``docs`` with a number for each row, and the numbers with the texts, as operators take them.
 
-    The numbers stand in for doc_id, which may be null or repeated, and the rows are kept
-    whole in one column, so that no name among theirs matters. Storing the rows settles the numbers.
+    The numbers stand in for doc_id, which may be null or repeated. They follow its order (up to
+    2 ** 42; rows without doc_id come last) and end in 20 bits of the text's hash, which tell rows of
+    one doc_id apart; rows equal in both are one document. The rows are kept whole in one column, so
+    that no name among theirs matters.
     """
-    rows = stored_copy(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    text_hash = F.xxhash64("row.text")
+    order = F.coalesce(F.col("row.doc_id").cast("long"), F.shiftrightunsigned(text_hash, 23) + F.lit(1 << 42))
+    number = F.shiftleft(order, 20).bitwiseOR(text_hash.bitwiseAND(F.lit((1 << 20) - 1)))
+    rows = docs.select(F.struct("*").alias("row")).select(number.alias("number"), "row")
     return rows, rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
 
 
@@ -39,7 +44,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first row of each group of near-duplicates. Rows without words are one group."""
+    """Keep the first document of each group of near-duplicates. Those without words are one group."""
     rows, texts = numbered(docs)
     firsts = simhash_groups(texts).where("doc_id = component_id").select(F.col("doc_id").alias("number"))
     return rows.join(firsts, "number", "left_semi").select("row.*")
@@ -53,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     rows, texts = numbered(docs)
     cut = remove_repeats(texts, characters=True).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("number"), F.col("kept").cast("string").alias("text"))
+        F.col("doc_id").alias("number"), F.col("kept").cast("string").alias("text")).dropDuplicates(["number"])
     changed = {"text": F.coalesce("text", "row.text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
