@@ -40,11 +40,12 @@ def test_each_row_counts_for_itself(spark, folder):
              (None, words(6, 200)), (7, words(6, 200)), (8, words(7, 50) + " " + words(1, 40) + " " + words(8, 50)),
              (9, None), (10, ""), (11, "too short")]
     rows = [(i, text, 5, len(text or ""), "clash", 3, None) for i, text in texts]
+    # of a copy without doc_id and one with it, the latter comes first and stays
     good, single, cut, clean, encoded = run_stages(spark, spark.createDataFrame(rows, SCHEMA).coalesce(1), folder)
     assert good.count() == 6 and single.count() == 5
     assert sorted((r["doc_id"] or 0, r["n_chars"] == len(r["text"]), passage in r["text"], r["cut"]) for r in cut.collect()) == [
-        (0, True, False, 5), (0, True, False, 5), (1, True, False, 5), (1, True, True, 5), (8, True, False, 5)]
-    assert sorted(r["doc_id"] or 0 for r in clean.collect()) == [0, 0, 1, 1] and encoded.count() == 4
+        (0, True, False, 5), (1, True, False, 5), (1, True, True, 5), (7, True, False, 5), (8, True, False, 5)]
+    assert sorted(r["doc_id"] or 0 for r in clean.collect()) == [0, 1, 1, 7] and encoded.count() == 4
 
 
 def test_no_documents(spark, folder):
