@@ -3,16 +3,16 @@
 The dictionary is a small table of (domain, alias, canonical, priority). A
 value is trimmed and lower-cased; an exact alias hit gives its canonical
 name, otherwise the first alias by priority that occurs anywhere in the value
-wins. The dictionary, kept by hand and so small beside the data, goes into the
-plan as two constants, a map and an ordered list. The plan is the same however
-many aliases there are, and matching stays a JVM expression with no join.
+wins. The aliases form a trie, so a look-up costs as much with six thousand of
+them as with sixty. Orders repeat few spellings, so each one is looked up once
+for every batch of rows, with no join or shuffle.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +55,54 @@ def load_dictionaries(alias_map: DataFrame, domains) -> dict:
     return out
 
 
+def alias_trie(aliases: list[str]) -> dict:
+    """Nested characters of the aliases; the key ``""`` holds the place of an alias that ends there."""
+    root = {}
+    for place, alias in enumerate(aliases):
+        node = root
+        for char in alias:
+            node = node.setdefault(char, {})
+        node.setdefault("", place)
+    return root
+
+
+def first_alias_within(text: str, trie: dict) -> int | None:
+    """The lowest place of an alias that occurs anywhere in ``text``."""
+    found = [trie[""]] if "" in trie else []
+    for start in range(len(text)):
+        node = trie
+        for char in text[start:]:
+            node = node.get(char)
+            if node is None:
+                break
+            if "" in node:
+                found.append(node[""])
+    return min(found, default=None)
+
+
 def canonicalize(key: Column, aliases: AliasDictionary, substring: bool = True):
     """Return ``(canonical, hit)`` for a normalised lower-case ``key`` column.
 
     ``hit`` is ``'exact'``, ``'substring'`` or null when nothing matched.
     """
-    exact_map = F.from_json(F.lit(json.dumps(dict(aliases.entries))), "map<string,string>")
-    canonical = exact = F.try_element_at(exact_map, key)
-    hit = F.when(exact.isNotNull(), F.lit("exact"))
-    if substring:
-        ordered = F.from_json(F.lit(json.dumps(aliases.entries)), "array<array<string>>")
-        found = F.get(F.get(F.filter(ordered, lambda entry: key.contains(entry[0])), F.lit(0)), F.lit(1))
-        canonical = F.coalesce(exact, found)
-        hit = hit.when(found.isNotNull(), F.lit("substring"))
-    return canonical, hit
+    exact, names = dict(aliases.entries), [canonical for _, canonical in aliases.entries]
+    trie = alias_trie(list(exact)) if substring else {}
+
+    def look_up(text: str | None) -> dict:
+        if text in exact:
+            return {"canonical": exact[text], "hit": "exact"}
+        place = None if text is None else first_alias_within(text, trie)
+        return {"canonical": None, "hit": None} if place is None else {"canonical": names[place], "hit": "substring"}
+
+    @F.arrow_udf("canonical string, hit string")
+    def match(keys: pa.Array) -> pa.Array:
+        spellings = keys.dictionary_encode("encode")
+        found = pa.array([look_up(text) for text in spellings.dictionary.to_pylist()],
+                         pa.struct([("canonical", pa.string()), ("hit", pa.string())]))
+        return found.take(spellings.indices)
+
+    found = match(key)
+    return found["canonical"], found["hit"]
 
 
 def city_key(raw: Column) -> Column:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kirana.functions.aliases import AliasDictionary, clean_city_value
+from kirana.functions.aliases import AliasDictionary, canonicalize, clean_city_value
 from kirana.operators.customers import age_category_mix
 from kirana.operators.products import category_correlation
 from kirana.plans import run
@@ -64,6 +65,26 @@ def test_six_thousand_aliases(spark):
         ("City 5999", True), ("City 0042", True), ("Nowhere", False), ("Unknown", False)]
 
 
+def test_aliases_match_as_a_scan_of_the_whole_list_does(spark):
+    # short made-up spellings, so that aliases overlap, nest and repeat
+    random = Random(7)
+    spell = lambda least, most: "".join(random.choices("abé ", k=random.randint(least, most)))
+    aliases = AliasDictionary.from_rows("city", [(spell(2, 6), f"City {i}", random.randrange(50)) for i in range(300)])
+    texts = [None, "", *(spell(0, 9) for _ in range(2000))]
+
+    def scan(text):
+        if text is None:
+            return None, None
+        exact = [(name, "exact") for alias, name in aliases.entries if alias == text]
+        return (exact + [(name, "substring") for alias, name in aliases.entries if alias in text] + [(None, None)])[0]
+
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = df.select("text", *canonicalize(F.col("text"), aliases)).collect()
+    assert [tuple(row) for row in rows] == [(text, *scan(text)) for text in texts]
+    exact = df.select("text", *canonicalize(F.col("text"), aliases, substring=False)).collect()
+    assert [tuple(row) for row in exact] == [(text, *(scan(text) if scan(text)[1] == "exact" else (None, None))) for text in texts]
+
+
 def test_fifteen_hundred_categories(spark):
     # Category 0 sells in both years, each other one in a single year.
     clean = spark.range(1500).select(
