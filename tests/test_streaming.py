@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kirana.plans import run
 from kirana.sources import read_alias_map
 from kirana.streaming import daily, ingest, late
 
@@ -70,6 +71,21 @@ def test_restart_after_new_files_arrive(spark, data_root, scratch):
             assert got[day][1] == pytest.approx(revenue, rel=1e-9, abs=1e-6)
 
 
+@pytest.fixture()
+def table_folder(data_root, scratch):
+    """A landing folder whose raw table is a folder of two files, with the rows of ``odd``."""
+    land, folder = _landing(data_root, scratch, 2), os.path.join(scratch, "folder")
+    shutil.copytree(land, os.path.join(folder, "txn_raw.parquet"), ignore=shutil.ignore_patterns("alias_map*"),
+                    copy_function=lambda src, dst: shutil.copy(src, dst.replace("txn_raw_", "part-")))
+    shutil.copy(os.path.join(land, "alias_map.parquet"), folder)
+    return folder
+
+
+def test_late_report_reads_a_table_stored_as_a_folder(spark, data_root, table_folder):
+    got = _rows(run.run_late_arrival_report(spark, table_folder))
+    assert got and got == _rows(run.run_late_arrival_report(spark, os.path.join(data_root, "odd")))
+
+
 def test_late_report_counts_every_raw_row(spark, data_root, scratch):
     land = _landing(data_root, scratch, 2)
     out = late.run_late_arrival_report(spark, land, os.path.join(scratch, "r"), os.path.join(scratch, "ck"))
