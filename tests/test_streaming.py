@@ -91,6 +91,12 @@ def test_ingest_reads_a_table_stored_as_a_folder(spark, data_root, table_folder)
     assert got and got == _rows(run.run_stream_ingest_transactions(spark, os.path.join(data_root, "odd")))
 
 
+def test_daily_revenue_reads_a_table_stored_as_a_folder(spark, data_root, table_folder):
+    counts = ["order_date", "orders", "late_rows"]
+    got = _rows(run.run_stream_daily_revenue(spark, table_folder).select(counts))
+    assert got and got == _rows(run.run_stream_daily_revenue(spark, os.path.join(data_root, "odd")).select(counts))
+
+
 def test_late_report_counts_every_raw_row(spark, data_root, scratch):
     land = _landing(data_root, scratch, 2)
     out = late.run_late_arrival_report(spark, land, os.path.join(scratch, "r"), os.path.join(scratch, "ck"))
