@@ -185,3 +185,15 @@ def test_a_batch_is_shuffled_once(spark, data_root, scratch):
     batch = spark.read.schema(RAW_TXN_SCHEMA).parquet(os.path.join(land, "txn_raw_000.parquet"))
     firsts = ingest.clean_firsts(batch, Dictionaries.from_table(aliases))
     assert firsts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_compacted_rows_are_read_without_a_shuffle(spark, data_root, scratch):
+    land = _landing(data_root, scratch, 2)
+    aliases = read_alias_map(spark, land)
+    table = os.path.join(scratch, "t")
+    ingest.ingest_stream(spark, land, aliases, table, os.path.join(scratch, "ck"))
+    before = _rows(ingest.read_ingested(spark, table))
+    ingest.compact_ingested(spark, table)
+    compacted = ingest.read_ingested(spark, table)
+    assert _rows(compacted) == before
+    assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
