@@ -45,3 +45,16 @@ def test_refresh_stores_every_table(spark, clean, scratch):
     assert len(out) >= 40
     for r in out:
         assert spark.read.parquet(r["path"]).count() == r["rows"]
+
+
+def test_segments_are_made_from_the_stored_metrics(spark, clean, scratch, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def segments(metrics):
+        raise Seen(metrics.inputFiles())
+
+    monkeypatch.setattr(reports.U, "rfm_quantile_segments", segments)
+    with pytest.raises(Seen) as seen:
+        reports.refresh_analytics(spark, clean, [1], scratch)
+    assert seen.value.args[0] and all("/rfm_metrics/" in path for path in seen.value.args[0])
