@@ -106,3 +106,17 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     assert [(r["transaction_id"], r["customer_id"], r["product_name"], r["note"], r["src_row"]) for r in rows] == [
         ("T1", "C1", 'two\nlines, "quoted"', None, 1), ("T2", "C2", None, None, 2), ("T3", "C3", None, " padded ", 1)]
     assert [os.path.basename(r["src_file"]) for r in rows] == ["a.csv", "a.csv", "b.csv"]
+
+
+def test_csv_records_are_numbered_where_they_are(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("transaction_id\nt1\nt2\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Without size estimates, as for tables whose estimates are large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = read_raw_csv(spark, str(tmp_path))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r["transaction_id"], r["src_row"]) for r in rows.collect()) == [("t1", 1), ("t2", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
