@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -10,6 +11,7 @@ import pytest
 from kirana.operators import revenue as R
 from kirana.plans import reports
 from kirana.plans.inputs import clean_rows
+from kirana.session import stored_copy
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,21 @@ def test_segments_are_made_from_the_stored_metrics(spark, clean, scratch, monkey
     with pytest.raises(Seen) as seen:
         reports.refresh_analytics(spark, clean, [1], scratch)
     assert seen.value.args[0] and all("/rfm_metrics/" in path for path in seen.value.args[0])
+
+
+def test_a_page_reads_stored_rows_without_copying_them(spark, monkeypatch):
+    # made-up orders
+    rows = [(f"c{i % 3}", 2019 + i % 4, dt.date(2019 + i % 4, 5, 1), 10.0 * i, 4.0, i % 2 == 0, "26-35", "Budget", "Books") for i in range(12)]
+    clean = stored_copy(spark.createDataFrame(
+        rows, "customer_id string, order_year int, order_date date, final_amount_inr double, customer_rating double, "
+        "is_prime_member boolean, age_group string, customer_spending_tier string, category string"), "orders", "order_year")
+
+    def copied(df, name, *args, **kwargs):
+        raise AssertionError(f"{name} was copied")
+
+    monkeypatch.setattr(reports, "stored_copy", copied)
+    page = {(r["chart"], r["key1"], r["measure"]): r["value"]
+            for r in reports.dashboard_page(clean, [], "customers", 2020, 2021).where("key2 is null").collect()}
+    wanted = [r for r in rows if 2020 <= r[1] <= 2021]
+    assert page["tier_revenue", "Budget", "orders"] == len(wanted) == 6
+    assert page["age_behavior", "26-35", "revenue"] == sum(r[3] for r in wanted)
